@@ -45,7 +45,8 @@ def clock_in_zone(instant: Column, zone: str) -> Column:
     """``HH:mm`` wall-clock time of an instant in ``zone``."""
     shifted = F.unix_seconds(F.from_utc_timestamp(instant, zone))
     seconds_of_day = F.pmod(shifted, F.lit(SECONDS_PER_DAY))
-    return F.format_string("%02d:%02d", (seconds_of_day / 3600).cast("int"), ((seconds_of_day % 3600) / 60).cast("int"))
+    hhmm = F.format_string("%02d:%02d", (seconds_of_day / 3600).cast("int"), ((seconds_of_day % 3600) / 60).cast("int"))
+    return F.when(instant.isNotNull(), hhmm)
 
 
 def utc_instant(wall: Column) -> Column:
@@ -68,8 +69,8 @@ def parse_instant(text: Column) -> Column:
 def clock_to_seconds(clock: Column) -> Column:
     """Seconds after midnight of a 12-hour ``h:mma`` clock (``12:00am`` is midnight); NULL if invalid."""
     pattern = r"^(\d{1,2}):(\d{2})\s*([AaPp][Mm])$"
-    hour12 = F.try_cast(F.regexp_extract(clock, pattern, 1), "int")
-    minute = F.try_cast(F.regexp_extract(clock, pattern, 2), "int")
+    hour12 = (F.regexp_extract(clock, pattern, 1)).try_cast("int")
+    minute = (F.regexp_extract(clock, pattern, 2)).try_cast("int")
     pm = F.upper(F.regexp_extract(clock, pattern, 3)) == "PM"
     hour24 = F.pmod(hour12, F.lit(12)) + F.when(pm, 12).otherwise(0)
     valid = clock.rlike(pattern) & hour12.between(1, 12) & minute.between(0, 59)

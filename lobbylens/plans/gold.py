@@ -193,7 +193,7 @@ def _clean_logs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFr
 
 def map_traffic_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace the gold map traffic table and export it as CSV with a header."""
-    store = TableStore.for_session(spark)
+    store = TableStore.for_source(spark, source_dir)
     stored = store.replace(map_traffic(*_clean_logs(spark, source_dir)), "gold_map_connections_count")
     stored.write.mode("overwrite").option("header", True).csv(store.table_dir("exports") + "/map_connections_count_csv")
     return stored
@@ -201,23 +201,23 @@ def map_traffic_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def game_mode_traffic_job(spark: SparkSession, source_dir: str) -> DataFrame:
     df = game_mode_traffic(*_clean_logs(spark, source_dir))
-    return TableStore.for_session(spark).replace(df, "gold_game_mode_connections_count")
+    return TableStore.for_source(spark, source_dir).replace(df, "gold_game_mode_connections_count")
 
 
 def player_traffic_job(spark: SparkSession, source_dir: str) -> DataFrame:
     df = player_traffic(*_clean_logs(spark, source_dir))
-    return TableStore.for_session(spark).replace(df, "gold_players_connections_count")
+    return TableStore.for_source(spark, source_dir).replace(df, "gold_players_connections_count")
 
 
 def connection_timeline_job(spark: SparkSession, source_dir: str) -> DataFrame:
     df = connection_timeline(*_clean_logs(spark, source_dir))
-    return TableStore.for_session(spark).replace(df, "gold_connect_disconnect")
+    return TableStore.for_source(spark, source_dir).replace(df, "gold_connect_disconnect")
 
 
 def player_names_job(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
     df = player_names(silver.player_aliases(src.player_names, src.player_unique_ids))
-    return TableStore.for_session(spark).replace(df, "gold_player_names")
+    return TableStore.for_source(spark, source_dir).replace(df, "gold_player_names")
 
 
 def daily_active_players_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -107,39 +107,39 @@ def player_aliases(names: DataFrame, unique_ids: DataFrame) -> DataFrame:
 def clean_connects_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean the connect log and replace the silver connect table."""
     df = clean_game_log(Sources(spark, source_dir).connect_events)
-    return TableStore.for_session(spark).replace(df, "silver_connect")
+    return TableStore.for_source(spark, source_dir).replace(df, "silver_connect")
 
 
 def clean_disconnects_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean the disconnect log with the connect rules and replace the silver disconnect table."""
     df = clean_game_log(Sources(spark, source_dir).disconnect_events)
-    return TableStore.for_session(spark).replace(df, "silver_disconnect")
+    return TableStore.for_source(spark, source_dir).replace(df, "silver_disconnect")
 
 
 def clean_game_chat_job(spark: SparkSession, source_dir: str) -> DataFrame:
     df = clean_game_chat(Sources(spark, source_dir).chat_events)
-    return TableStore.for_session(spark).replace(df, "silver_chat")
+    return TableStore.for_source(spark, source_dir).replace(df, "silver_chat")
 
 
 def clean_community_chat_job(spark: SparkSession, source_dir: str) -> DataFrame:
     df = clean_community_chat(Sources(spark, source_dir).channel_messages)
-    return TableStore.for_session(spark).replace(df, "silver_community_chat")
+    return TableStore.for_source(spark, source_dir).replace(df, "silver_community_chat")
 
 
 def invitation_events_job(spark: SparkSession, source_dir: str) -> DataFrame:
     df = invitation_events(Sources(spark, source_dir).channel_messages)
-    return TableStore.for_session(spark).replace(df, "silver_invitations")
+    return TableStore.for_source(spark, source_dir).replace(df, "silver_invitations")
 
 
 def player_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
     df = player_history(Sources(spark, source_dir).player_history)
-    return TableStore.for_session(spark).replace(df, "silver_player_history")
+    return TableStore.for_source(spark, source_dir).replace(df, "silver_player_history")
 
 
 def player_aliases_job(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
     df = player_aliases(src.player_names, src.player_unique_ids)
-    return TableStore.for_session(spark).replace(df, "silver_player_names")
+    return TableStore.for_source(spark, source_dir).replace(df, "silver_player_names")
 
 
 def map_name_catalog(connects: DataFrame, disconnects: DataFrame, chat: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ storage's retention policy.
 
 from __future__ import annotations
 
+import hashlib
+import re
 import time
 import uuid
 
@@ -94,12 +96,23 @@ class TableStore:
         root = spark.conf.get(STORE_DIR_CONF, None) or f"{shared_dir(spark)}/lobbylens/{namespace}"
         return cls(spark, root)
 
+    @classmethod
+    def for_source(cls, spark: SparkSession, source_dir: str) -> TableStore:
+        """The session's store for tables derived from one source folder.
+
+        Each source folder gets its own namespace, so incremental loads and
+        upserts over one source never mix with those of another.
+        """
+        tail = "-".join(p for p in source_dir.rstrip("/").split("/")[-2:] if p)
+        slug = re.sub(r"[^A-Za-z0-9_.-]", "_", tail) + "-" + hashlib.sha1(source_dir.encode()).hexdigest()[:8]
+        return cls.for_session(spark, namespace=slug)
+
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     @staticmethod
-    def _new_version() -> str:
-        return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    def _new_version(tag: str = "") -> str:
+        return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}" + (f"-{tag}" if tag else "")
 
     def versions(self, name: str) -> list[str]:
         """Committed version folders of a table, oldest first."""
@@ -149,9 +162,13 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(*paths)
 
-    def append(self, df: DataFrame, name: str) -> str:
-        """Commit ``df`` as a new batch of an append-only table; returns the batch folder."""
-        path = f"{self.table_dir(name)}/{self._new_version()}"
+    def append(self, df: DataFrame, name: str, tag: str = "") -> str:
+        """Commit ``df`` as a new batch of an append-only table; returns the batch folder.
+
+        ``tag`` ends the folder name, so metadata such as a high-water mark can be
+        read back from committed batch names without scanning data.
+        """
+        path = f"{self.table_dir(name)}/{self._new_version(tag)}"
         df.write.mode("errorifexists").parquet(path)
         return path
 
