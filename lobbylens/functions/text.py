@@ -33,10 +33,14 @@ def has_letter(text: Column) -> Column:
 
 
 def html_text(fragment: Column) -> Column:
-    """Visible text of an HTML fragment: tags removed, entities decoded, outer white space trimmed."""
-    out = F.regexp_replace(fragment, r"<[^>]*>", "")
-    out = F.regexp_replace(out, r"&nbsp;|&#160;|&#xa0;", " ")
-    for entity, char in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&apos;", "'")):
-        out = F.replace(out, F.lit(entity), F.lit(char))
-    out = F.replace(out, F.lit("&amp;"), F.lit("&"))
-    return F.regexp_replace(out, r"(?U)^\s+|\s+$", "")
+    """Visible text of an HTML fragment: tags removed, entities decoded, outer white space trimmed.
+
+    Entities are decoded by commons-text, which ships with Spark, in one call;
+    a no-break space becomes a plain space.
+    """
+    no_tags = F.regexp_replace(fragment, r"<[^>]*>", "")
+    decoded = F.when(
+        no_tags.isNotNull(),
+        F.call_function("reflect", F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), no_tags),
+    )
+    return F.regexp_replace(F.regexp_replace(decoded, "\u00a0", " "), r"(?U)^\s+|\s+$", "")
