@@ -94,3 +94,23 @@ def months_touched(as_of: str, days: int) -> Column:
     end = F.to_date(F.lit(as_of))
     start = F.date_sub(end, days - 1)
     return F.sequence(F.trunc(start, "MM"), F.trunc(end, "MM"), F.expr("INTERVAL 1 MONTH"))
+
+
+def wall_seconds(wall: Column) -> Column:
+    """Seconds since 1970-01-01 00:00 of a TIMESTAMP_NTZ, fraction included, independent of any zone."""
+    return (
+        F.unix_date(F.to_date(wall)).cast("decimal(20,6)") * SECONDS_PER_DAY
+        + F.hour(wall) * 3600
+        + F.minute(wall) * 60
+        + F.date_part(F.lit("SECOND"), wall)
+    )
+
+
+def whole_seconds_between(start: Column, end: Column) -> Column:
+    """Whole seconds from ``start`` to ``end`` (TIMESTAMP_NTZ), rounded down; NULL if either is NULL."""
+    return F.floor(wall_seconds(end) - wall_seconds(start)).cast("bigint")
+
+
+def hour_number(wall: Column) -> Column:
+    """Hours since 1970-01-01 00:00 of a TIMESTAMP_NTZ: a monotone hourly bucket."""
+    return F.unix_date(F.to_date(wall)).cast("bigint") * 24 + F.hour(wall)

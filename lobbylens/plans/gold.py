@@ -315,3 +315,25 @@ SELECT h.playerId AS player_id, n.name, count(DISTINCT h.eventTime) AS days, sum
        sum(h.kills)::BIGINT AS kills, sum(h.deaths)::BIGINT AS deaths, sum(h.skill_change)::BIGINT AS net_skill_change
 FROM player_history h LEFT JOIN names n ON h.playerId = n.player_id
 GROUP BY h.playerId, n.name"""
+
+
+def player_sessions_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pair each raw connect with the player's following disconnect on the same server."""
+    from lobbylens.operators import sessions
+
+    src = Sources(spark, source_dir)
+    return sessions.pair_sessions(src.connect_events, src.disconnect_events)
+
+
+PLAYER_SESSIONS_SQL = """
+WITH ev AS (
+  SELECT playerId, serverId, eventTime AS t, 0 AS kind, id FROM connect_events
+  UNION ALL
+  SELECT playerId, serverId, eventTime, 1, id FROM disconnect_events),
+nx AS (
+  SELECT *, lead(kind) OVER w AS next_kind, lead(t) OVER w AS next_t
+  FROM ev WINDOW w AS (PARTITION BY playerId, serverId ORDER BY t, kind, id))
+SELECT id AS connect_id, playerId AS player_id, serverId AS server_id, t AS started,
+       CASE WHEN next_kind = 1 THEN next_t END AS ended,
+       CASE WHEN next_kind = 1 THEN CAST(floor(epoch_us(next_t - t) / 1000000) AS BIGINT) END AS seconds
+FROM nx WHERE kind = 0"""

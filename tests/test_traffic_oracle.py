@@ -25,6 +25,7 @@ CASES = [
     ("events_per_game_mode", gold.events_per_game_mode_job, gold.EVENTS_PER_GAME_MODE_SQL),
     ("chat_map_counts", gold.chat_map_counts_job, gold.CHAT_MAP_COUNTS_SQL),
     ("player_playtime_summary", gold.player_playtime_summary_job, gold.PLAYER_PLAYTIME_SUMMARY_SQL),
+    ("player_sessions", gold.player_sessions_job, gold.PLAYER_SESSIONS_SQL),
 ]
 
 
@@ -33,3 +34,12 @@ CASES = [
 def test_matches_reference_sql(spark, data_root, folder, name, job, sql):
     base = f"{data_root}/{folder}"
     assert_same(job(spark, base), duck(base), sql)
+
+
+def test_sessions_do_not_depend_on_session_zone(spark, data_root):
+    base = f"{data_root}/odd"
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same(gold.player_sessions_job(spark, base), duck(base), gold.PLAYER_SESSIONS_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
