@@ -27,16 +27,53 @@ from lobbylens.functions import text
 NUM_FEATURES = 1 << 18
 
 
-def char_ngrams(value: Column, max_n: int = 3) -> Column:
-    """All character n-grams (1 <= n <= max_n) of the lower-cased text padded with spaces."""
-    padded = F.concat(F.lit(" "), F.lower(F.regexp_replace(value, r"\s+", " ")), F.lit(" "))
+def padded_text(value: Column) -> Column:
+    """Lower-cased text with runs of white space collapsed and one space at each end."""
+    return F.concat(F.lit(" "), F.lower(F.regexp_replace(value, r"\s+", " ")), F.lit(" "))
+
+
+def char_ngrams(padded: Column, max_n: int = 3) -> Column:
+    """All character n-grams (1 <= n <= max_n) of an already padded text column.
+
+    ``padded`` should be a plain column reference (see :func:`with_ngrams`):
+    the lambda reads it once per n-gram, so an expression here would be
+    re-evaluated for every character.
+    """
     grams = []
     for n in range(1, max_n + 1):
         count = F.greatest(F.length(padded) - n + 1, F.lit(1))
-        grams.append(F.transform(F.sequence(F.lit(1), count), lambda i, n=n: padded.substr(i, F.lit(n))))
+        grams.append(F.transform(F.sequence(F.lit(1), count), _substring_of(padded, n)))
     return F.concat(*grams)
 
 
+def _substring_of(padded: Column, n: int):
+    return lambda i: padded.substr(i, F.lit(n))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan gives fewer partitions.
+
+    n-gram extraction costs CPU per character; a source written as one large
+    row group would otherwise run it in a single task. Inputs already split
+    into enough partitions are left alone (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def with_ngrams(df: DataFrame, text: Column, out_col: str = "_grams") -> DataFrame:
+    """Add ``out_col``, the character n-grams of ``text``.
+
+    The padded text is computed into a column of its own first; the optimiser
+    does not fold a projection into the next one when that would repeat a
+    costly expression, so the per-character lambda reads the column.
+    """
+    padded = spread(df).withColumn("_padded", padded_text(text))
+    return padded.withColumn(out_col, char_ngrams(F.col("_padded"))).drop("_padded")
+
+
 @dataclass
 class LanguageIdentifier:
     """A fitted character n-gram naive Bayes model with its label names."""
@@ -56,9 +93,8 @@ class LanguageIdentifier:
         from pyspark.ml.classification import NaiveBayes
         from pyspark.ml.feature import StringIndexer
 
-        labelled = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(
-            char_ngrams(F.col(text_col)).alias("_grams"), F.col(lang_col).alias("_lang")
-        )
+        usable = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
+        labelled = with_ngrams(usable.select(F.col(text_col), F.col(lang_col).alias("_lang")), F.col(text_col))
         indexer = StringIndexer(inputCol="_lang", outputCol="_label", stringOrderType="alphabetAsc").fit(labelled)
         features = cls._hashing().transform(indexer.transform(labelled))
         nb = NaiveBayes(featuresCol="_features", labelCol="_label", smoothing=smoothing, modelType="multinomial",
@@ -73,7 +109,7 @@ class LanguageIdentifier:
         """
         from pyspark.ml.feature import IndexToString
 
-        grams = df.withColumn("_grams", char_ngrams(F.coalesce(F.col(text_col), F.lit(""))))
+        grams = with_ngrams(df, F.coalesce(F.col(text_col), F.lit("")))
         scored = self.nb_model.transform(self._hashing().transform(grams))
         named = IndexToString(inputCol="_pred", outputCol="_predicted_lang", labels=self.labels).transform(scored)
         language = F.col("_predicted_lang")
@@ -114,8 +150,12 @@ def common_word_language(value: Column, words: dict[str, tuple[str, ...]] = COMM
     """
     tokens = F.split(F.lower(F.coalesce(value, F.lit(""))), r"[^\p{L}]+")
     hits = [
-        F.struct(F.size(F.filter(tokens, lambda t, ws=ws: t.isin(*ws))).alias("n"), F.lit(-i).alias("order"), F.lit(code).alias("code"))
+        F.struct(F.size(F.filter(tokens, _one_of(ws))).alias("n"), F.lit(-i).alias("order"), F.lit(code).alias("code"))
         for i, (code, ws) in enumerate(words.items())
     ]
     best = F.greatest(*hits)
     return F.when(text.has_letter(value) & (best["n"] > 0), best["code"]).otherwise(F.lit(config.UNKNOWN_LANGUAGE))
+
+
+def _one_of(words: tuple[str, ...]):
+    return lambda t: t.isin(*words)

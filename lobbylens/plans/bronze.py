@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lobbylens import config
@@ -25,15 +25,14 @@ def snapshot_tables(
 ) -> DataFrame:
     """Copy each source table in full to ``bronze_<name>``, replacing earlier copies atomically.
 
-    Rows written are counted while writing (an observed metric), not by a second scan.
+    Rows written are counted from the stored copy's Parquet footers, which
+    hold each row group's row count, so counting reads no column data.
     Returns one row per table: table_name, row_count.
     """
     written = []
     for name in names:
-        observed = Observation()
-        df = read(name).observe(observed, F.count(F.lit(1)).alias("rows"))
-        store.replace(df, f"bronze_{name}")
-        written.append((name, int(observed.get["rows"])))
+        stored = store.replace(read(name), f"bronze_{name}")
+        written.append((name, stored.count()))
     return spark.createDataFrame(written, "table_name STRING, row_count BIGINT")
 
 
