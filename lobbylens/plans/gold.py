@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lobbylens.functions import calendar, maps
-from lobbylens.operators import counting
+from lobbylens.operators import counting, merge
 from lobbylens.plans import silver
 from lobbylens.sources.store import TableStore
 from lobbylens.sources.tables import Sources
@@ -337,3 +337,27 @@ SELECT id AS connect_id, playerId AS player_id, serverId AS server_id, t AS star
        CASE WHEN next_kind = 1 THEN next_t END AS ended,
        CASE WHEN next_kind = 1 THEN CAST(floor(epoch_us(next_t - t) / 1000000) AS BIGINT) END AS seconds
 FROM nx WHERE kind = 0"""
+
+
+# Player-name dimension upserts ---------------------------------------------
+
+PLAYER_NAME_DIMENSION = "gold_player_names_dimension"
+
+
+def upsert_player_names(stored: DataFrame | None, aliases: DataFrame) -> DataFrame:
+    """The stored name dimension after merging ``aliases``: per player the smallest name seen.
+
+    Taking the minimum is idempotent and order-free, so any batching of the
+    aliases, and merging the same rows twice, gives the same dimension. The
+    merge is one keyed aggregation with map-side partial minima.
+    """
+    incoming = aliases.select("player_id", "name")
+    return merge.min_value_per_key(merge.union_stored(stored, incoming), "player_id", "name")
+
+
+def player_names_upsert_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the current alias table into the stored player-name dimension and return the dimension."""
+    store = TableStore.for_source(spark, source_dir)
+    src = Sources(spark, source_dir)
+    aliases = silver.player_aliases(src.player_names, src.player_unique_ids)
+    return store.replace(upsert_player_names(store.read(PLAYER_NAME_DIMENSION), aliases), PLAYER_NAME_DIMENSION)

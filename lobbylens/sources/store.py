@@ -45,6 +45,7 @@ class _FileSystem:
 
     def __init__(self, spark: SparkSession, root: str):
         jvm = spark.sparkContext._jvm
+        self._jvm = jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -73,10 +74,7 @@ class _FileSystem:
             return None
         stream = self._fs.open(p)
         try:
-            size = self._fs.getFileStatus(p).getLen()
-            buf = bytearray(size)
-            stream.readFully(0, buf)
-            return bytes(buf).decode("utf-8")
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
 
