@@ -27,7 +27,11 @@ def daily_counts(connects: DataFrame, disconnects: DataFrame, dimension: str) ->
 
 def map_traffic(connects: DataFrame, disconnects: DataFrame) -> DataFrame:
     """Daily connects and disconnects per map and server, with weekday and weekend flag."""
-    counts = daily_counts(connects, disconnects, "map")
+    return map_traffic_rows(daily_counts(connects, disconnects, "map"))
+
+
+def map_traffic_rows(counts: DataFrame) -> DataFrame:
+    """Gold map traffic rows from per (map, day, server_id) counts: date text, weekday and weekend flag."""
     return counts.select(
         "map",
         calendar.date_text(F.col("day")).alias("event_time"),
