@@ -33,23 +33,16 @@ def padded_text(value: Column) -> Column:
 
 
 def char_ngrams(padded: Column, max_n: int = 3) -> Column:
-    """All character n-grams (1 <= n <= max_n) of an already padded text column.
+    """All overlapping character n-grams (1 <= n <= max_n) of an already padded text column.
 
-    ``padded`` should be a plain column reference (see :func:`with_ngrams`):
-    the lambda reads it once per n-gram, so an expression here would be
-    re-evaluated for every character.
+    Each order is one linear regex scan: a zero-width lookahead at every
+    position captures the next n characters, so the cost grows with the
+    text's length (positional substrings of UTF-8 text would cost its square).
     """
-    grams = []
-    for n in range(1, max_n + 1):
-        count = F.greatest(F.length(padded) - n + 1, F.lit(1))
-        grams.append(F.transform(F.sequence(F.lit(1), count), _substring_of(padded, n)))
+    grams = [F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{n}}}))"), 1) for n in range(1, max_n + 1)]
     return F.concat(*grams)
 
 
-def _substring_of(padded: Column, n: int):
-    return lambda i: padded.substr(i, F.lit(n))
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the cluster's cores when its scan gives fewer partitions.
 
@@ -66,9 +59,8 @@ def spread(df: DataFrame) -> DataFrame:
 def with_ngrams(df: DataFrame, text: Column, out_col: str = "_grams") -> DataFrame:
     """Add ``out_col``, the character n-grams of ``text``.
 
-    The padded text is computed into a column of its own first; the optimiser
-    does not fold a projection into the next one when that would repeat a
-    costly expression, so the per-character lambda reads the column.
+    The padded text is computed into a column of its own first, so the
+    n-gram scans of each order share it.
     """
     padded = spread(df).withColumn("_padded", padded_text(text))
     return padded.withColumn(out_col, char_ngrams(F.col("_padded"))).drop("_padded")
