@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 _PART = "_range_part"
 
 
-def running_totals_desc(df: DataFrame, order_col: str, value_cols: list[str], partitions: int) -> DataFrame:
+def running_totals_desc(df: DataFrame, order_col: str, value_cols: list[str], partitions: int | None = None) -> DataFrame:
     """Add ``cum_<col>``: the sum of ``col`` over rows with ``order_col`` greater than or equal to this row's.
 
     ``order_col`` must be unique per row (aggregate first). Equal keys always
     land in the same range partition, and only one row per range partition is
-    broadcast back as an offset.
+    broadcast back as an offset. ``partitions`` defaults to the session's
+    shuffle partitions, so the range cut grows with the cluster.
     """
+    partitions = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(partitions, F.col(order_col).desc()).withColumn(_PART, F.spark_partition_id())
     totals = ranged.groupBy(_PART).agg(*[F.sum(c).alias(c) for c in value_cols])
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
@@ -45,20 +47,20 @@ def score_counts(scored: DataFrame, label: str = "label", score: str = "score")
     )
 
 
-def _class_totals(counts: DataFrame) -> tuple[Column, Column]:
-    totals = counts.agg(F.sum("pos").alias("p"), F.sum("neg").alias("n"))
-    return totals.select("p").scalar(), totals.select("n").scalar()
+def _class_totals(counts: DataFrame) -> tuple[int, int]:
+    totals = counts.agg(F.sum("pos").alias("p"), F.sum("neg").alias("n")).first()
+    return totals["p"], totals["n"]
 
 
-def roc_curve(scored: DataFrame, partitions: int = 8, label: str = "label", score: str = "score") -> DataFrame:
+def roc_curve(scored: DataFrame, partitions: int | None = None, label: str = "label", score: str = "score") -> DataFrame:
     """threshold, fpr, tpr: one row per distinct score plus the starting point (NULL, 0, 0)."""
     counts = score_counts(scored, label, score).where(F.col("score").isNotNull())
     p, n = _class_totals(counts)
     cum = running_totals_desc(counts, "score", ["pos", "neg"], partitions)
     points = cum.select(
         F.col("score").cast("double").alias("threshold"),
-        F.try_divide(F.col("cum_neg").cast("double"), F.when(n > 0, n)).alias("fpr"),
-        F.try_divide(F.col("cum_pos").cast("double"), F.when(p > 0, p)).alias("tpr"),
+        F.try_divide(F.col("cum_neg").cast("double"), F.when(F.lit(n) > 0, F.lit(n))).alias("fpr"),
+        F.try_divide(F.col("cum_pos").cast("double"), F.when(F.lit(p) > 0, F.lit(p))).alias("tpr"),
     )
     start = scored.sparkSession.range(1).select(
         F.lit(None).cast("double").alias("threshold"), F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr")
@@ -66,7 +68,7 @@ def roc_curve(scored: DataFrame, partitions: int = 8, label: str = "label", scor
     return start.unionByName(points)
 
 
-def roc_auc(scored: DataFrame, partitions: int = 8, label: str = "label", score: str = "score") -> DataFrame:
+def roc_auc(scored: DataFrame, partitions: int | None = None, label: str = "label", score: str = "score") -> DataFrame:
     """Trapezoidal area under the ROC curve (ties count one half); NULL when a class is absent.
 
     For each distinct score s the curve steps from the point before s to the

@@ -15,7 +15,7 @@ from lobbylens import config
 from lobbylens.functions import calendar, lookups
 from lobbylens.operators import evaluation
 from lobbylens.plans import advertising, gold, silver
-from lobbylens.sources.store import TableStore
+from lobbylens.sources.store import TableStore, checkpointed
 from lobbylens.sources.tables import Sources
 
 MODEL_INPUT_COLUMNS = [
@@ -240,7 +240,8 @@ def connection_features_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def connection_features_encoded_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return encode_connection_features(connection_features(*_inputs(spark, source_dir)))
+    # The vocabulary pass and the encoding pass read the features once, from the checkpoint.
+    return encode_connection_features(checkpointed(connection_features(*_inputs(spark, source_dir))))
 
 
 def train_test_split_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -258,7 +259,8 @@ def majority_baseline_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _stand_in(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stand_in_scores(traffic_model_input_job(spark, source_dir))
+    # The scorer's scale, the class totals and the ROC passes all read the checkpointed input.
+    return stand_in_scores(checkpointed(traffic_model_input_job(spark, source_dir)))
 
 
 def prediction_accuracy_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -270,13 +272,11 @@ def classification_report_job(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def roc_curve_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return evaluation.roc_curve(_stand_in(spark, source_dir), partitions)
+    return evaluation.roc_curve(_stand_in(spark, source_dir))
 
 
 def roc_auc_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return evaluation.roc_auc(_stand_in(spark, source_dir), partitions)
+    return evaluation.roc_auc(_stand_in(spark, source_dir))
 
 
 def _map_days(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -40,6 +40,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, with its lineage cut.
+
+    For derived tables that several later jobs read (a model input scanned by
+    a scalar, a sampler and a final pass): they are computed once, and a lost
+    executor re-reads the checkpoint instead of recomputing from raw logs.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 class _FileSystem:
     """Hadoop file system calls for the store's own folders."""
 
