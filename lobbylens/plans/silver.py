@@ -25,7 +25,9 @@ def clean_game_log(raw: DataFrame, community: config.Community = config.DEFAULT)
     """
     name, mode = maps.normalise(F.col("map"), community)
     return (
-        raw.select(
+        # Stated apart from the mode test so the scan can skip these rows itself.
+        raw.where(F.col("map").isNotNull() & (F.col("map") != ""))
+        .select(
             F.col("eventTime").alias("event_time"),
             F.col("serverId").alias("server_id"),
             name.alias("map"),
