@@ -365,3 +365,86 @@ def player_names_upsert_job(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
     aliases = silver.player_aliases(src.player_names, src.player_unique_ids)
     return store.replace(upsert_player_names(store.read(PLAYER_NAME_DIMENSION), aliases), PLAYER_NAME_DIMENSION)
+
+
+# Engagement measures built on sessions and daily activity -------------------
+
+
+def daily_session_minutes(sessions_df: DataFrame) -> DataFrame:
+    """Per server and start day: connects, paired sessions, total and median paired session length.
+
+    Days are those of the session start. The median is exact (linear
+    interpolation between the middle lengths); Spark's percentile keeps one
+    counter per distinct length, so a busy day holds at most one entry per
+    distinct number of seconds, not one per session.
+    """
+    day = calendar.day(F.col("started"))
+    return sessions_df.groupBy("server_id", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("connects"),
+        F.count("seconds").alias("sessions"),
+        (F.sum("seconds") / 60.0).alias("session_minutes"),
+        F.percentile(F.col("seconds"), F.lit(0.5)).alias("median_session_seconds"),
+    ).select(
+        "server_id",
+        calendar.date_text(F.col("day")).alias("date"),
+        "connects",
+        "sessions",
+        F.coalesce(F.col("session_minutes"), F.lit(0.0)).alias("session_minutes"),
+        "median_session_seconds",
+    )
+
+
+def daily_session_minutes_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    from lobbylens.operators import sessions
+
+    src = Sources(spark, source_dir)
+    return daily_session_minutes(sessions.pair_sessions(src.connect_events, src.disconnect_events))
+
+
+def player_retention(connects: DataFrame, days: int = 7) -> DataFrame:
+    """Per server and day: players who connected, and how many connected again within ``days`` days.
+
+    Activity is first reduced to distinct (player, server, day) rows with
+    map-side partial aggregation, so a player's many connects of one day
+    become one row; each player's next active day then comes from a window
+    over those few rows. ``follow_up_days`` says how many later days the log
+    covers, so the last days of a log can be read as incomplete.
+    """
+    active = connects.select("player_id", "server_id", calendar.day(F.col("event_time")).alias("day")).distinct()
+    per_player = Window.partitionBy("player_id", "server_id").orderBy("day")
+    with_next = active.withColumn("next_day", F.lead("day").over(per_player))
+    returned = F.datediff(F.col("next_day"), F.col("day")) <= days
+    last_day = active.select(F.max("day")).scalar()
+    daily = with_next.groupBy("server_id", "day").agg(
+        F.count(F.lit(1)).alias("active_players"),
+        F.count_if(F.coalesce(returned, F.lit(False))).alias("returning_players"),
+    )
+    return daily.select(
+        "server_id",
+        calendar.date_text(F.col("day")).alias("date"),
+        "active_players",
+        "returning_players",
+        (F.col("returning_players") / F.col("active_players")).alias("return_rate"),
+        F.least(F.lit(days), F.datediff(last_day, F.col("day"))).alias("follow_up_days"),
+    )
+
+
+def player_retention_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return player_retention(silver.clean_game_log(Sources(spark, source_dir).connect_events))
+
+
+DAILY_SESSION_MINUTES_SQL = f"""
+SELECT server_id, strftime(started::DATE, '%Y-%m-%d') AS date, count(*) AS connects, count(seconds) AS sessions,
+       coalesce(sum(seconds) / 60.0, 0.0) AS session_minutes, quantile_cont(seconds, 0.5) AS median_session_seconds
+FROM ({PLAYER_SESSIONS_SQL}) GROUP BY server_id, started::DATE"""
+
+PLAYER_RETENTION_SQL = f"""
+WITH c AS ({silver.CLEAN_CONNECTS_SQL}),
+a AS (SELECT DISTINCT player_id, server_id, event_time::DATE AS day FROM c),
+n AS (SELECT *, lead(day) OVER (PARTITION BY player_id, server_id ORDER BY day) AS next_day FROM a),
+l AS (SELECT max(day) AS last_day FROM a)
+SELECT server_id, strftime(day, '%Y-%m-%d') AS date, count(*) AS active_players,
+       count(*) FILTER (WHERE next_day - day <= 7) AS returning_players,
+       count(*) FILTER (WHERE next_day - day <= 7) / count(*) AS return_rate,
+       least(7, max(l.last_day) - day) AS follow_up_days
+FROM n, l GROUP BY server_id, day"""

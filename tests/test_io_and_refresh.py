@@ -102,3 +102,10 @@ def test_refresh_resumes_after_a_stop(spark, sf001):
     fresh = refresh.run_refresh(spark, sf001, refresh_id="r2", store=TableStore(spark, _scratch()))
     assert sorted(resumed.collect()) == sorted(fresh.collect())
     assert [r["job"] for r in resumed.collect()] == [s.job for s in refresh.STEPS]
+
+
+def test_refresh_rows_match_reference_sql(spark, sf001):
+    from tests.oracle import assert_same, duck
+
+    report = refresh.run_refresh(spark, sf001, refresh_id="oracle", store=TableStore(spark, _scratch()))
+    assert_same(report, duck(sf001), refresh.FULL_REFRESH_SQL, columns=["job", "row_count"])

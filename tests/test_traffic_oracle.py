@@ -26,6 +26,9 @@ CASES = [
     ("chat_map_counts", gold.chat_map_counts_job, gold.CHAT_MAP_COUNTS_SQL),
     ("player_playtime_summary", gold.player_playtime_summary_job, gold.PLAYER_PLAYTIME_SUMMARY_SQL),
     ("player_sessions", gold.player_sessions_job, gold.PLAYER_SESSIONS_SQL),
+    ("daily_session_minutes", gold.daily_session_minutes_job, gold.DAILY_SESSION_MINUTES_SQL),
+    ("player_retention", gold.player_retention_job, gold.PLAYER_RETENTION_SQL),
+    ("player_names_upsert", gold.player_names_upsert_job, gold.PLAYER_NAMES_GOLD_SQL),
 ]
 
 
