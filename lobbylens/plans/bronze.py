@@ -36,6 +36,26 @@ def snapshot_tables(
     return spark.createDataFrame(written, "table_name STRING, row_count BIGINT")
 
 
+def snapshot_database(
+    spark: SparkSession,
+    url: str,
+    tables: dict[str, str | None],
+    store: TableStore,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Copy database tables in full to ``bronze_<name>``; ``tables`` maps each table to its split column.
+
+    Tables with a numeric split column (an id) are read by parallel range
+    queries; the others in one query.
+    """
+    from lobbylens.sources import jdbc
+
+    def read(name: str) -> DataFrame:
+        return jdbc.read_table(spark, url, name, properties, partition_column=tables[name])
+
+    return snapshot_tables(spark, read, tuple(tables), store)
+
+
 def bronze_snapshot_job(spark: SparkSession, source_dir: str) -> DataFrame:
     store = TableStore.for_source(spark, source_dir)
     return snapshot_tables(spark, lambda name: read_source(spark, source_dir, name), GAME_LOG_TABLES, store)

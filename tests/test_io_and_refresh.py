@@ -109,3 +109,40 @@ def test_refresh_rows_match_reference_sql(spark, sf001):
 
     report = refresh.run_refresh(spark, sf001, refresh_id="oracle", store=TableStore(spark, _scratch()))
     assert_same(report, duck(sf001), refresh.FULL_REFRESH_SQL, columns=["job", "row_count"])
+
+
+def test_database_snapshot_reads_ranges_in_parallel(spark, sf001):
+    from lobbylens.plans import bronze
+    from lobbylens.sources.tables import read_source
+
+    url = "jdbc:derby:memory:lobbylens_snapshot;create=true"
+    connects = read_source(spark, sf001, "connect_events")
+    jdbc.publish_tables(spark, {"connects_src": connects.select("id", "serverId", "map", "playerId")}, url)
+    parallel = jdbc.read_table(spark, url, "connects_src", partition_column="id", num_partitions=4)
+    assert parallel.rdd.getNumPartitions() == 4
+    store = TableStore(spark, _scratch())
+    report = bronze.snapshot_database(spark, url, {"connects_src": "id"}, store).first()
+    assert report["row_count"] == connects.count()
+    copied = store.read("bronze_connects_src")
+    want = connects.select("id", "serverId", "map", "playerId")
+    assert copied.exceptAll(want).count() == 0 and want.exceptAll(copied).count() == 0
+
+
+def test_database_dump_with_null_token(spark):
+    folder = _scratch()
+    # Made-up dump in the MySQL style: \N is NULL, "" and empty fields are empty text.
+    with open(f"{folder}/maps.csv", "w") as f:
+        f.write('map,kills\n"pl_upward",3\n\\N,4\n"",\\N\n"say ""hi""",5\n')
+    rows = files.read_csv_dump(spark, folder, "map STRING, kills BIGINT", null_marker="\\N").collect()
+    assert sorted(rows, key=str) == sorted(
+        [("pl_upward", 3), (None, 4), ("", None), ('say "hi"', 5)], key=str
+    )
+
+
+def test_publish_json_folder(spark):
+    folder = _scratch()
+    # Made-up record file.
+    with open(f"{folder}/calls.2025.json", "w") as f:
+        f.write(json.dumps({"who": "ann", "at": "2025-09-01T10:00:00Z"}) + "\n")
+    report = publishing.publish_json_folder(spark, folder, "jdbc:derby:memory:lobbylens_json;create=true").first()
+    assert report["table_name"] == "gold_calls_2025" and report["rows"] == 1
