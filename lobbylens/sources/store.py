@@ -163,6 +163,7 @@ class TableStore:
         return self.versions(name)
 
     def read_batches(self, name: str, schema=None) -> DataFrame | None:
+        """All committed batches as one table; batch folders partitioned by column keep those columns."""
         paths = self.batches(name)
         if not paths:
             return None
@@ -171,14 +172,17 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(*paths)
 
-    def append(self, df: DataFrame, name: str, tag: str = "") -> str:
+    def append(self, df: DataFrame, name: str, tag: str = "", partition_by: list[str] | None = None) -> str:
         """Commit ``df`` as a new batch of an append-only table; returns the batch folder.
 
         ``tag`` ends the folder name, so metadata such as a high-water mark can be
         read back from committed batch names without scanning data.
         """
         path = f"{self.table_dir(name)}/{self._new_version(tag)}"
-        df.write.mode("errorifexists").parquet(path)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         return path
 
     # Small text state next to the tables, such as a high-water mark.

@@ -12,8 +12,9 @@ checkpoint folder, so a stopped job restarts where it left off:
   with no watermark, so late rows always count; every batch upserts the
   changed day rows, with absolute counts, into the stored gold table, which
   makes a retried batch harmless.
-* Sessions append raw events to a stored event table and re-pair only the
-  (player, server) keys a batch touched, upserting their sessions by connect id.
+* Sessions append raw events, sorted by day, to a stored event table and
+  re-pair, for each (player, server) a batch touched, only the events from
+  the last one before the batch onward, upserting those sessions.
 
 ``trigger`` takes the keyword arguments of ``DataStreamWriter.trigger``; the
 default ``availableNow`` processes what has landed and stops, which suits
@@ -120,6 +121,41 @@ def map_traffic_stream(
 SESSION_EVENTS = "_events"
 
 
+def _as_logs(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Tagged events back in the raw logs' column names, as session pairing takes them."""
+    cols = [F.col("id"), F.col("t").alias("eventTime"), F.col("player_id").alias("playerId"), F.col("server_id").alias("serverId")]
+    return events.where(F.col("kind") == 0).select(*cols), events.where(F.col("kind") == 1).select(*cols)
+
+
+def repair_sessions(history: DataFrame, batch: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Sessions after ``batch`` (already part of ``history``) has landed.
+
+    Pairing looks only forward, so for each touched (player, server) only
+    events from the last one stored before the batch's earliest event onward
+    can change partners. Those events are paired again, and the key's stored
+    sessions that start there or later are replaced; earlier sessions stay.
+    """
+    keys = ["player_id", "server_id"]
+    earliest = batch.groupBy(*keys).agg(F.min("t").alias("_tmin"))
+    before = (
+        history.join(earliest, keys)
+        .where(F.col("t") < F.col("_tmin"))
+        .groupBy(*keys)
+        .agg(F.max("t").alias("_prev"))
+    )
+    lower = earliest.join(before, keys, "left").select(*keys, F.coalesce("_prev", "_tmin").alias("_from"))
+    # Days before the earliest re-pair point cannot hold a changed session. The bound is fetched
+    # as a value (one row from the batch's keys) so the scan can skip older row groups by it.
+    first = lower.agg(F.min("_from")).first()[0]
+    recent = history if first is None else history.where(F.col("day") >= F.lit(first.date()))
+    affected = recent.join(lower, keys).where(F.col("t") >= F.col("_from")).drop("_from")
+    fresh = sessions.pair_sessions(*_as_logs(affected))
+    if stored is None:
+        return fresh
+    kept = stored.join(lower, keys, "left").where(F.col("_from").isNull() | (F.col("started") < F.col("_from")))
+    return kept.select(*sessions.SESSION_COLUMNS).unionByName(fresh)
+
+
 def player_sessions_stream(
     raw_connects: DataFrame,
     raw_disconnects: DataFrame,
@@ -130,30 +166,23 @@ def player_sessions_stream(
 ) -> StreamingQuery:
     """Keep player sessions current as connects and disconnects land in any order.
 
-    Each batch's events are appended to ``<table>_events`` (once per batch id,
-    so a retried batch adds nothing), then the sessions of every
-    (player, server) the batch touched are paired again from their stored
-    events and replace those keys' stored sessions. A disconnect that lands
-    after its connect therefore updates the session emitted without it.
+    Each batch's events are appended to ``<table>_events``, sorted by day
+    (once per batch id, so a retried batch adds nothing); then the
+    sessions the batch can change are paired again (see
+    :func:`repair_sessions`). A disconnect that lands after its connect thus
+    updates the session emitted without it.
     """
     events = sessions.tagged_events(raw_connects, raw_disconnects)
     events_table = table + SESSION_EVENTS
-    keys = ["player_id", "server_id"]
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         tag = f"b{batch_id}"
+        dated = batch.withColumn("day", F.to_date("t"))
         if not any(v.endswith("-" + tag) for v in store.batches(events_table)):
-            store.append(batch, events_table, tag=tag)
+            # Sorted by day, each file's row groups carry narrow day ranges that filters skip by.
+            store.append(dated.sortWithinPartitions("day", "t"), events_table, tag=tag)
         history = store.read_batches(events_table)
-        touched = batch.select(*keys).distinct()
-        touched_events = history.join(touched, keys, "left_semi")
-        connects = touched_events.where(F.col("kind") == 0).select(
-            F.col("id"), F.col("t").alias("eventTime"), F.col("player_id").alias("playerId"), F.col("server_id").alias("serverId"))
-        disconnects = touched_events.where(F.col("kind") == 1).select(
-            F.col("id"), F.col("t").alias("eventTime"), F.col("player_id").alias("playerId"), F.col("server_id").alias("serverId"))
-        fresh = sessions.pair_sessions(connects, disconnects)
-        stored = store.read(table)
-        merged = fresh if stored is None else stored.join(touched, keys, "left_anti").unionByName(fresh)
+        merged = repair_sessions(history, dated, store.read(table))
         store.replace(merged.select(*sessions.SESSION_COLUMNS), table)
 
     return (
