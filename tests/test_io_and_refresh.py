@@ -146,3 +146,24 @@ def test_publish_json_folder(spark):
         f.write(json.dumps({"who": "ann", "at": "2025-09-01T10:00:00Z"}) + "\n")
     report = publishing.publish_json_folder(spark, folder, "jdbc:derby:memory:lobbylens_json;create=true").first()
     assert report["table_name"] == "gold_calls_2025" and report["rows"] == 1
+
+
+def test_message_export_lands_newest_messages_per_channel(spark):
+    from lobbylens.plans import bronze
+
+    folder = _scratch()
+    # Made-up chat export: three channels, one repeated row, one field missing.
+    rows = [
+        {"message_id": i, "channel": ch, "author": "ann", "message": f"m{i}", "posted_at": "2025-09-01 10:00:00+00:00"}
+        for i, ch in enumerate(["general", "tf2", "off-topic"] * 3)
+    ]
+    rows.append(dict(rows[0]))
+    rows.append({"message_id": 99, "channel": "general", "author": "bob", "posted_at": "2025-09-02 10:00:00+00:00"})
+    with open(f"{folder}/export.json", "w") as f:
+        f.write("\n".join(json.dumps(r) for r in rows) + "\n")
+    messages = files.read_message_export(spark, folder)
+    assert messages.count() == 11
+    landed = bronze.community_chat_bronze(messages)
+    assert landed.where(F.col("channel") == "off-topic").count() == 0
+    assert landed.where(F.col("channel") == "general").count() == 4
+    assert landed.where(F.col("message_id") == 99).first()["message"] is None
