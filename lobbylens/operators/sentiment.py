@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,7 +66,6 @@ def score_with_model(load_model: Callable[[], Callable[[list[str]], list[dict]]]
     mapping a list of texts to a list of {"positive", "neutral", "negative"}
     probabilities. Probabilities are renormalised to sum to 1.
     """
-    import pandas as pd
     from pyspark.sql.functions import pandas_udf
 
     @pandas_udf(SCORES_TYPE)

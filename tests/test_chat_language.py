@@ -72,3 +72,31 @@ def test_language_names(spark, sf001):
     langs = set(pq.read_table(f"{sf001}/documents.parquet", columns=["lang"]).column("lang").to_pylist()) - {None}
     assert set(names) == langs | {"unknown"}
     assert names["en"] == "English" and names["unknown"] == "unknown"
+
+
+def _stub_model():
+    """A made-up three-class model: longer texts lean positive; one class weight may be 0."""
+
+    def predict(texts):
+        return [{"positive": float(len(t)), "neutral": 1.0, "negative": 0.0 if t else 2.0} for t in texts]
+
+    return predict
+
+
+def test_supplied_model_runs_in_arrow_batches(spark):
+    # Made-up chat lines, including NULL and empty text.
+    df = spark.createDataFrame([("gg",), ("",), (None,), ("nice round",)], "message string").repartition(2)
+    scorer = sentiment.score_with_model(_stub_model)
+    rows = {r["message"]: r for r in sentiment.with_scores(df, "message", scorer).collect()}
+    for r in rows.values():
+        assert abs(r["positive"] + r["neutral"] + r["negative"] - 1) < 1e-9
+    assert rows["gg"]["positive"] == 2 / 3 and rows["nice round"]["positive"] == 10 / 11
+    assert rows[""]["negative"] == 2 / 3 and rows[None]["neutral"] == 1 / 3
+
+
+def test_sentiment_plan_keeps_python_to_the_model(spark):
+    df = spark.createDataFrame([("gg",)], "message string")
+    lexicon_plan = sentiment.with_scores(df, "message")._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" not in lexicon_plan and "BatchEvalPython" not in lexicon_plan
+    model_plan = sentiment.with_scores(df, "message", sentiment.score_with_model(_stub_model))._jdf.queryExecution()
+    assert "ArrowEvalPython" in model_plan.executedPlan().toString()
