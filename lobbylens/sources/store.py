@@ -51,6 +51,10 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    return _FileSystem(spark, path).exists(path)
+
+
 class _FileSystem:
     """Hadoop file system calls for the store's own folders."""
 

@@ -14,7 +14,8 @@ checkpoint folder, so a stopped job restarts where it left off:
   makes a retried batch harmless.
 * Sessions append raw events, sorted by day, to a stored event table and
   re-pair, for each (player, server) a batch touched, only the events from
-  the last one before the batch onward, upserting those sessions.
+  the last one before the batch onward, rewriting only the start days of
+  the sessions that changed.
 
 ``trigger`` takes the keyword arguments of ``DataStreamWriter.trigger``; the
 default ``availableNow`` processes what has landed and stops, which suits
@@ -29,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lobbylens.operators import sessions
 from lobbylens.plans import gold, silver
-from lobbylens.sources.store import TableStore
+from lobbylens.sources.store import TableStore, checkpointed, path_exists
 from lobbylens.sources.tables import RAW_SCHEMAS
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -127,13 +128,13 @@ def _as_logs(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     return events.where(F.col("kind") == 0).select(*cols), events.where(F.col("kind") == 1).select(*cols)
 
 
-def repair_sessions(history: DataFrame, batch: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Sessions after ``batch`` (already part of ``history``) has landed.
+def repaired_sessions(history: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Sessions that ``batch`` (already part of ``history``) can change, and where each key's change starts.
 
     Pairing looks only forward, so for each touched (player, server) only
     events from the last one stored before the batch's earliest event onward
-    can change partners. Those events are paired again, and the key's stored
-    sessions that start there or later are replaced; earlier sessions stay.
+    can change partners. Returns those events paired again, and per key the
+    time ``_from`` from which its stored sessions are replaced.
     """
     keys = ["player_id", "server_id"]
     earliest = batch.groupBy(*keys).agg(F.min("t").alias("_tmin"))
@@ -149,11 +150,42 @@ def repair_sessions(history: DataFrame, batch: DataFrame, stored: DataFrame | No
     first = lower.agg(F.min("_from")).first()[0]
     recent = history if first is None else history.where(F.col("day") >= F.lit(first.date()))
     affected = recent.join(lower, keys).where(F.col("t") >= F.col("_from")).drop("_from")
-    fresh = sessions.pair_sessions(*_as_logs(affected))
-    if stored is None:
-        return fresh
-    kept = stored.join(lower, keys, "left").where(F.col("_from").isNull() | (F.col("started") < F.col("_from")))
-    return kept.select(*sessions.SESSION_COLUMNS).unionByName(fresh)
+    return sessions.pair_sessions(*_as_logs(affected)), lower
+
+
+def upsert_session_days(spark: SparkSession, path: str, fresh: DataFrame, lower: DataFrame) -> None:
+    """Rewrite only the start-day partitions that hold re-paired sessions.
+
+    A day keeps its stored sessions except those of re-paired keys that start
+    at or after the key's ``_from``; the re-paired sessions take their place.
+    The new day rows are checkpointed before the partitions they were read
+    from are overwritten. Re-running the same batch rewrites the same days
+    with the same rows, so a retry after a stop converges.
+    """
+    keys = ["player_id", "server_id"]
+    fresh_days = fresh.withColumn("day", F.to_date("started"))
+    if not path_exists(spark, path):
+        fresh_days.write.partitionBy("day").parquet(path)
+        return
+    stored = spark.read.parquet(path)
+    days = fresh_days.select("day").distinct()
+    kept = (
+        stored.join(days, "day", "left_semi")
+        .join(lower, keys, "left")
+        .where(F.col("_from").isNull() | (F.col("started") < F.col("_from")))
+        .select(*sessions.SESSION_COLUMNS, "day")
+    )
+    staged = checkpointed(kept.unionByName(fresh_days.select(*sessions.SESSION_COLUMNS, "day")))
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+
+
+def sessions_path(store: TableStore, table: str) -> str:
+    return store.table_dir(table) + "/by_day"
+
+
+def read_sessions(spark: SparkSession, store: TableStore, table: str) -> DataFrame:
+    """The stream's current sessions, one row per connect id."""
+    return spark.read.parquet(sessions_path(store, table)).select(*sessions.SESSION_COLUMNS)
 
 
 def player_sessions_stream(
@@ -169,8 +201,10 @@ def player_sessions_stream(
     Each batch's events are appended to ``<table>_events``, sorted by day
     (once per batch id, so a retried batch adds nothing); then the
     sessions the batch can change are paired again (see
-    :func:`repair_sessions`). A disconnect that lands after its connect thus
-    updates the session emitted without it.
+    :func:`repaired_sessions`) and only their start days are rewritten in the
+    day-partitioned sessions table (see :func:`upsert_session_days`; read it
+    with :func:`read_sessions`). A disconnect that lands after its connect
+    thus updates the session emitted without it.
     """
     events = sessions.tagged_events(raw_connects, raw_disconnects)
     events_table = table + SESSION_EVENTS
@@ -181,9 +215,8 @@ def player_sessions_stream(
         if not any(v.endswith("-" + tag) for v in store.batches(events_table)):
             # Sorted by day, each file's row groups carry narrow day ranges that filters skip by.
             store.append(dated.sortWithinPartitions("day", "t"), events_table, tag=tag)
-        history = store.read_batches(events_table)
-        merged = repair_sessions(history, dated, store.read(table))
-        store.replace(merged.select(*sessions.SESSION_COLUMNS), table)
+        fresh, lower = repaired_sessions(store.read_batches(events_table), dated)
+        upsert_session_days(batch.sparkSession, sessions_path(store, table), fresh, lower)
 
     return (
         events.writeStream.outputMode("append")

@@ -52,7 +52,7 @@ def test_sessions_stream_updates_sessions_when_late_rows_land(spark):
     store = TableStore(spark, _scratch())
     lc, ld = _run_two_drops(spark, lambda c, d, ck: jobs.player_sessions_stream(c, d, store, "sessions", ck))
     want = sessions.pair_sessions(spark.read.parquet(lc), spark.read.parquet(ld))
-    got = store.read("sessions")
+    got = jobs.read_sessions(spark, store, "sessions")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     by_id = {r["connect_id"]: r for r in got.collect()}
     assert by_id[4]["ended"] == _t(1, 9, 30) and by_id[1]["ended"] == _t(1, 10, 30)
@@ -97,3 +97,25 @@ def test_clean_connects_stream_equals_batch_after_restart(spark):
     want = silver.clean_game_log(spark.read.parquet(land))
     got = spark.read.parquet(sink)
     assert got.count() == 3 and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_session_day_upsert_is_idempotent_on_retry(spark):
+    path = _scratch() + "/sessions"
+    first = sessions.tagged_events(
+        spark.createDataFrame(CONNECTS_1, RAW_SCHEMAS["connect_events"]),
+        spark.createDataFrame(DISCONNECTS_1, RAW_SCHEMAS["disconnect_events"]),
+    ).withColumn("day", F.to_date("t"))
+    second = sessions.tagged_events(
+        spark.createDataFrame(CONNECTS_2, RAW_SCHEMAS["connect_events"]),
+        spark.createDataFrame(DISCONNECTS_2, RAW_SCHEMAS["disconnect_events"]),
+    ).withColumn("day", F.to_date("t"))
+    history = first.unionByName(second)
+    jobs.upsert_session_days(spark, path, *jobs.repaired_sessions(first, first))
+    for _ in range(2):  # the second pass replays the same batch, as a retry after a stop would
+        jobs.upsert_session_days(spark, path, *jobs.repaired_sessions(history, second))
+        got = spark.read.parquet(path).select(*sessions.SESSION_COLUMNS)
+        want = sessions.pair_sessions(
+            spark.createDataFrame(CONNECTS_1 + CONNECTS_2, RAW_SCHEMAS["connect_events"]),
+            spark.createDataFrame(DISCONNECTS_1 + DISCONNECTS_2, RAW_SCHEMAS["disconnect_events"]),
+        )
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
