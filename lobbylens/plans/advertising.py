@@ -117,6 +117,52 @@ def advertisements_by_weekday_job(spark: SparkSession, source_dir: str) -> DataF
     return advertisements_by_weekday(instants_from_sources(spark, source_dir))
 
 
+# Response to calls to play ---------------------------------------------------
+
+MICROS_PER_HOUR = 3_600_000_000
+
+
+def call_response(instants: DataFrame, connects: DataFrame, hours: int = 2) -> DataFrame:
+    """Per call to play: clean connects to servers of the call's game type in the hours before and after it.
+
+    Identical calls (same type, source, author and instant) form one row with
+    their multiplicity in ``calls``. Connects count when they fall in
+    ``[call - hours, call)`` (before) or ``[call, call + hours)`` (after),
+    compared exactly in microseconds. Each call is expanded to the few hour
+    buckets its window touches and joined to connects on (game type, hour),
+    an equi-join, so no call is paired with every connect; the bucket edges
+    are then cut exactly. Calls without a game type or instant count 0.
+    """
+    span = hours * MICROS_PER_HOUR
+    keys = ["game_type", "source", "human", "author", "ad_instant"]
+    calls = instants.groupBy(*keys).agg(F.count(F.lit(1)).alias("calls"))
+    at = F.unix_micros(F.col("ad_instant"))
+    buckets = F.sequence(F.floor((at - span) / MICROS_PER_HOUR), F.floor((at + span - 1) / MICROS_PER_HOUR))
+    windows = calls.where(F.col("game_type").isNotNull()).select(
+        *keys, at.alias("_at"), F.explode(buckets).alias("_hour")
+    )
+    moments = connects.where(F.col("game_type").isNotNull()).select(
+        "game_type", F.unix_micros(calendar.utc_instant(F.col("event_time"))).alias("_us")
+    ).withColumn("_hour", F.floor(F.col("_us") / MICROS_PER_HOUR))
+    near = windows.join(moments, ["game_type", "_hour"]).where(
+        (F.col("_us") >= F.col("_at") - span) & (F.col("_us") < F.col("_at") + span)
+    )
+    counted = near.groupBy(*keys).agg(
+        F.count_if(F.col("_us") < F.col("_at")).alias("connects_before"),
+        F.count_if(F.col("_us") >= F.col("_at")).alias("connects_after"),
+    )
+    return calls.join(counted, keys, "left").select(
+        "game_type", "source", "human", "author", F.col("ad_instant").alias("call_time"), "calls",
+        F.coalesce("connects_before", F.lit(0)).alias("connects_before"),
+        F.coalesce("connects_after", F.lit(0)).alias("connects_after"),
+    )
+
+
+def call_response_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    connects = silver.clean_game_log(Sources(spark, source_dir).connect_events)
+    return call_response(instants_from_sources(spark, source_dir), connects)
+
+
 # Reference SQL (DuckDB) for tests ------------------------------------------
 
 _GROUP_EVENTS_SQL = f"""
@@ -161,3 +207,15 @@ ADVERTISEMENTS_BY_WEEKDAY_SQL = f"""
 SELECT dayname(timezone('UTC', ts)) AS weekday, source, count(*) AS ads,
        count(*) FILTER (WHERE human = 1) AS human_ads, count(*) FILTER (WHERE human = 0) AS bot_ads
 FROM ({_AD_INSTANTS_SQL}) WHERE ts IS NOT NULL GROUP BY ALL"""
+
+CALL_RESPONSE_SQL = f"""
+WITH calls AS (
+  SELECT game_type, source, human, author, ts, count(*) AS calls FROM ({_AD_INSTANTS_SQL})
+  GROUP BY game_type, source, human, author, ts),
+c AS (SELECT game_type, epoch_us(event_time) AS us FROM ({silver.CLEAN_CONNECTS_SQL}) WHERE game_type IS NOT NULL)
+SELECT k.game_type, k.source, k.human, k.author, k.ts AS call_time, k.calls,
+       count(c.us) FILTER (WHERE c.us < epoch_us(k.ts)) AS connects_before,
+       count(c.us) FILTER (WHERE c.us >= epoch_us(k.ts)) AS connects_after
+FROM calls k LEFT JOIN c ON c.game_type = k.game_type
+     AND c.us >= epoch_us(k.ts) - 7200000000 AND c.us < epoch_us(k.ts) + 7200000000
+GROUP BY k.game_type, k.source, k.human, k.author, k.ts, k.calls"""

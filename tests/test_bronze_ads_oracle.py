@@ -19,6 +19,7 @@ CASES = [
     ("advertisements", advertising.advertisements_job, advertising.ADVERTISEMENTS_SQL),
     ("advertisement_dates", advertising.advertisement_dates_job, advertising.ADVERTISEMENT_DATES_SQL),
     ("advertisements_by_weekday", advertising.advertisements_by_weekday_job, advertising.ADVERTISEMENTS_BY_WEEKDAY_SQL),
+    ("call_response", advertising.call_response_job, advertising.CALL_RESPONSE_SQL),
 ]
 
 
