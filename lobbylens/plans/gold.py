@@ -448,3 +448,55 @@ SELECT server_id, strftime(day, '%Y-%m-%d') AS date, count(*) AS active_players,
        count(*) FILTER (WHERE next_day - day <= 7) / count(*) AS return_rate,
        least(7, max(l.last_day) - day) AS follow_up_days
 FROM n, l GROUP BY server_id, day"""
+
+
+def map_rotation_dropoff(connects: DataFrame, disconnects: DataFrame, minutes: int = 5) -> DataFrame:
+    """Per server and map: how often the server switched to the map, and disconnects right after.
+
+    The map a server shows in a minute is the map with the most clean
+    connects that minute (the smallest name on a tie); a switch is a minute
+    whose map differs from the server's previous minute with connects.
+    ``disconnects_after`` counts clean disconnects on the server in the
+    switch minute and the ``minutes - 1`` minutes after it.
+
+    Both logs are first reduced to per-minute counts, so the per-server
+    ordering runs over at most one row per minute, however many events the
+    log holds, and the switch windows join minute counts on exact keys.
+    """
+    minute = F.date_trunc("minute", F.col("event_time"))
+    per_minute = connects.groupBy("server_id", minute.alias("minute"), "map").agg(F.count(F.lit(1)).alias("n"))
+    shown = per_minute.groupBy("server_id", "minute").agg(
+        F.min_by("map", F.struct((-F.col("n")).alias("k"), F.col("map").alias("m"))).alias("map")
+    )
+    previous = F.lag("map").over(Window.partitionBy("server_id").orderBy("minute"))
+    switches = shown.withColumn("_prev", previous).where(F.col("_prev").isNotNull() & (F.col("map") != F.col("_prev")))
+    leaving = disconnects.groupBy("server_id", minute.alias("minute")).agg(F.count(F.lit(1)).alias("left"))
+    after = switches.select(
+        "server_id", "map", F.col("minute").alias("switch"),
+        F.explode(F.transform(F.sequence(F.lit(0), F.lit(minutes - 1)),
+                              lambda k: F.col("minute") + F.make_dt_interval(mins=k))).alias("minute"),
+    ).join(leaving, ["server_id", "minute"], "left")
+    per_switch = after.groupBy("server_id", "map", "switch").agg(F.coalesce(F.sum("left"), F.lit(0)).alias("left"))
+    return per_switch.groupBy("server_id", "map").agg(
+        F.count(F.lit(1)).alias("switches"),
+        F.sum("left").cast("bigint").alias("disconnects_after"),
+    ).withColumn("disconnects_per_switch", F.col("disconnects_after") / F.col("switches"))
+
+
+def map_rotation_dropoff_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return map_rotation_dropoff(*_clean_logs(spark, source_dir))
+
+
+MAP_ROTATION_DROPOFF_SQL = f"""{_CLEAN},
+m AS (SELECT server_id, date_trunc('minute', event_time) AS minute, map, count(*) AS n FROM c GROUP BY ALL),
+dom AS (SELECT server_id, minute, map FROM (
+  SELECT *, row_number() OVER (PARTITION BY server_id, minute ORDER BY n DESC, map) AS r FROM m) WHERE r = 1),
+seq AS (SELECT *, lag(map) OVER (PARTITION BY server_id ORDER BY minute) AS prev FROM dom),
+sw AS (SELECT server_id, minute, map FROM seq WHERE prev IS NOT NULL AND map <> prev),
+dm AS (SELECT server_id, date_trunc('minute', event_time) AS minute, count(*) AS n FROM d GROUP BY ALL),
+per AS (SELECT sw.server_id, sw.map, sw.minute, coalesce(sum(dm.n), 0) AS n
+        FROM sw LEFT JOIN dm ON dm.server_id = sw.server_id AND dm.minute >= sw.minute
+                              AND dm.minute < sw.minute + INTERVAL 5 MINUTE
+        GROUP BY sw.server_id, sw.map, sw.minute)
+SELECT server_id, map, count(*) AS switches, sum(n)::BIGINT AS disconnects_after, sum(n) / count(*) AS disconnects_per_switch
+FROM per GROUP BY server_id, map"""

@@ -29,6 +29,7 @@ CASES = [
     ("daily_session_minutes", gold.daily_session_minutes_job, gold.DAILY_SESSION_MINUTES_SQL),
     ("player_retention", gold.player_retention_job, gold.PLAYER_RETENTION_SQL),
     ("player_names_upsert", gold.player_names_upsert_job, gold.PLAYER_NAMES_GOLD_SQL),
+    ("map_rotation_dropoff", gold.map_rotation_dropoff_job, gold.MAP_ROTATION_DROPOFF_SQL),
 ]
 
 
