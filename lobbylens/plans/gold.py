@@ -500,3 +500,40 @@ per AS (SELECT sw.server_id, sw.map, sw.minute, coalesce(sum(dm.n), 0) AS n
         GROUP BY sw.server_id, sw.map, sw.minute)
 SELECT server_id, map, count(*) AS switches, sum(n)::BIGINT AS disconnects_after, sum(n) / count(*) AS disconnects_per_switch
 FROM per GROUP BY server_id, map"""
+
+
+def server_peak_hours(connects: DataFrame) -> DataFrame:
+    """Per server, weekday (Monday = 0) and UTC hour: clean connects and their average per such weekday.
+
+    The average divides by how many dates with that weekday the log spans
+    (first to last connect day), so quiet weeks count as zero rather than
+    being left out. The date list holds one row per day of the span.
+    """
+    day = calendar.day(F.col("event_time"))
+    counts = connects.groupBy(
+        "server_id", calendar.weekday(day).alias("weekday"), F.hour("event_time").alias("hour")
+    ).agg(F.count(F.lit(1)).alias("connects"))
+    span = connects.agg(F.min(day).alias("first"), F.max(day).alias("last"))
+    weekdays = (
+        span.select(F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 DAY"))).alias("d"))
+        .groupBy(calendar.weekday(F.col("d")).alias("weekday"))
+        .agg(F.count(F.lit(1)).alias("dates"))
+    )
+    return counts.join(weekdays, "weekday").select(
+        "server_id", "weekday", "hour", "connects", "dates",
+        (F.col("connects") / F.col("dates")).alias("connects_per_date"),
+    )
+
+
+def server_peak_hours_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return server_peak_hours(silver.clean_game_log(Sources(spark, source_dir).connect_events))
+
+
+SERVER_PEAK_HOURS_SQL = f"""{_CLEAN},
+span AS (SELECT min(event_time::DATE) AS f, max(event_time::DATE) AS l FROM c),
+wd AS (SELECT (dayofweek(d) + 6) % 7 AS weekday, count(*) AS dates
+       FROM span, range(span.f, span.l + INTERVAL 1 DAY, INTERVAL 1 DAY) AS r(d) GROUP BY 1),
+k AS (SELECT server_id, (dayofweek(event_time) + 6) % 7 AS weekday, hour(event_time) AS hour, count(*) AS connects
+      FROM c GROUP BY ALL)
+SELECT k.server_id, k.weekday, k.hour, k.connects, wd.dates, k.connects / wd.dates AS connects_per_date
+FROM k JOIN wd USING (weekday)"""

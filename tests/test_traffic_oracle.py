@@ -30,6 +30,7 @@ CASES = [
     ("player_retention", gold.player_retention_job, gold.PLAYER_RETENTION_SQL),
     ("player_names_upsert", gold.player_names_upsert_job, gold.PLAYER_NAMES_GOLD_SQL),
     ("map_rotation_dropoff", gold.map_rotation_dropoff_job, gold.MAP_ROTATION_DROPOFF_SQL),
+    ("server_peak_hours", gold.server_peak_hours_job, gold.SERVER_PEAK_HOURS_SQL),
 ]
 
 
