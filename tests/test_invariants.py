@@ -70,3 +70,28 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     once = gold.map_traffic(c, d)
     again = gold.map_traffic(c.repartition(3), d.repartition(5, "player_id"))
     assert once.exceptAll(again).count() == 0 and again.exceptAll(once).count() == 0
+
+
+def test_call_response_window_edges(spark):
+    from lobbylens.plans import advertising
+
+    call = dt.datetime(2025, 9, 5, 19, 0, tzinfo=dt.timezone.utc)
+    # Made-up call to play and connects around it (naive times are UTC wall times).
+    instants = spark.createDataFrame(
+        [("BMOD", "s", 1, "ann", call), ("BMOD", "s", 1, "ann", call), (None, "s", 1, "bob", call)],
+        "game_type string, source string, human int, author string, ad_instant timestamp",
+    )
+    wall = call.replace(tzinfo=None)
+    rows = [
+        (wall - dt.timedelta(hours=2), "BMOD"),                     # first instant of "before": counts
+        (wall - dt.timedelta(microseconds=1), "BMOD"),              # last instant of "before"
+        (wall, "BMOD"),                                             # the call itself counts as "after"
+        (wall + dt.timedelta(hours=2, microseconds=-1), "BMOD"),    # last instant of "after"
+        (wall + dt.timedelta(hours=2), "BMOD"),                     # outside
+        (wall - dt.timedelta(hours=2, microseconds=1), "BMOD"),     # outside
+        (wall, "MM"),                                               # other game type
+    ]
+    connects = spark.createDataFrame(rows, "event_time timestamp_ntz, game_type string")
+    got = {r["author"]: r for r in advertising.call_response(instants, connects).collect()}
+    assert (got["ann"]["calls"], got["ann"]["connects_before"], got["ann"]["connects_after"]) == (2, 2, 2)
+    assert (got["bob"]["connects_before"], got["bob"]["connects_after"]) == (0, 0)
