@@ -99,6 +99,8 @@ def run_refresh(
             break
         done = progress.get(step.job)
         if done is None:
+            # Names the step's Spark jobs in the event log.
+            spark.sparkContext.setJobDescription(f"refresh {refresh_id}: {step.job}")
             tables, rows = {}, 0
             for name, df in step.build(layers).items():
                 stored = store.replace(df, name, list(step.partition_by) or None)
@@ -109,6 +111,7 @@ def run_refresh(
             store.write_note(note, json.dumps(progress))
         layers.committed.update(done["tables"])
         report.append((step.job, done["rows"]))
+    spark.sparkContext.setJobDescription(None)
     return spark.createDataFrame(report, "job STRING, row_count BIGINT")
 
 
