@@ -5,9 +5,10 @@ signatures differ in fewer than twice as many symbols as there are chunks, some
 pigeonhole principle). Each chunk therefore has one key for each symbol that it leaves out, and every pair within that
 distance shares a key. At a similarity of 0.8 a pair shares none about once in a million.
 
-Pairs that share a key are not all compared. Each key first links its documents to the smallest one; what is confirmed on
-the full shingle sets is joined into components. Only documents of one key that lie in different components after that are
-compared with each other, so a large family of copies costs no more than its links to one member, and no link is lost.
+Pairs that share a key are neither listed nor all compared. The documents of a key are searched from one to the next like a
+graph: each is compared only with those not reached yet, and only the links that connect them leave the task. Signatures
+that agree enough connect documents into clusters; within a cluster the same search runs on the full shingle sets. Groups
+too large for one task are dealt into blocks of which every two meet, so no link is lost.
 
 Documents with the same shingle set are one row throughout. Sets are compared by 48-bit hashes.
 
@@ -17,7 +18,7 @@ Documents with the same shingle set are one row throughout. Sets are compared by
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ CHUNKS, CHUNK_SYMBOLS = 10, 5
 SYMBOLS = CHUNKS * CHUNK_SYMBOLS
 #: Equal symbols that a pair needs before its texts are compared; at a similarity of 0.8 it has 40 of 50 on average.
 LEAST_EQUAL = 26
+#: Documents of one key, and of one cluster, that a task takes at a time.
+KEY_ROWS, CLUSTER_ROWS = 4096, 512
 _DOC_BITS = np.uint64(16)
 _ODD = mixed(np.arange(1, 2 * SYMBOLS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -81,33 +84,71 @@ def _signatures(length: int):
 def _index_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         symbols = np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint16).reshape(-1, SYMBOLS).astype(np.uint64)
-        ids, counts = batch["id"].to_numpy(), batch["n_shingles"].to_numpy()
+        ids = batch["id"]
         for chunk in range(CHUNKS):
             own = symbols[:, chunk * CHUNK_SYMBOLS : (chunk + 1) * CHUNK_SYMBOLS]
             for out in range(CHUNK_SYMBOLS):
                 key = np.full(len(own), chunk * CHUNK_SYMBOLS + out, np.uint64)
                 for k in set(range(CHUNK_SYMBOLS)) - {out}:
                     key = mixed(key + own[:, k] * _ODD[k])
-                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(ids), pa.array(counts)], ["key", "id", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), ids], ["key", "id"])
 
 
-def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs whose signatures agree in enough symbols."""
-    for batch in batches:
-        a, b = (np.frombuffer(b"".join(batch[x].to_pylist()), np.uint16).reshape(-1, SYMBOLS) for x in ("sig_a", "sig_b"))
-        near = pa.array((a == b).sum(axis=1) >= LEAST_EQUAL)
-        yield pa.RecordBatch.from_arrays([batch["a"].filter(near), batch["b"].filter(near)], ["a", "b"])
+def _equal_symbols(symbols: np.ndarray, of: int, rows: np.ndarray) -> np.ndarray:
+    return (symbols[rows] == symbols[of]).sum(axis=1)
+
+
+def _forest(count: int, near: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Links that connect rows 0 to ``count`` as ``near`` does; it gives a row's neighbours among those not reached yet."""
+    left, links = np.arange(count), []
+    while len(left):
+        todo, left = [left[0]], left[1:]
+        while todo and len(left):
+            row = todo.pop()
+            found = near(row, left)
+            links += [(row, x) for x in found]
+            todo += found.tolist()
+            left = np.setdiff1d(left, found, assume_unique=True)
+    return np.array(links, np.int64).reshape(-1, 2)
+
+
+def _symbols(table: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(-1, SYMBOLS)
+
+
+def _links_of(table: pa.Table, links: np.ndarray) -> pa.Table:
+    ids = table["id"].to_numpy()
+    return pa.table({"a": ids[links[:, 0]], "b": ids[links[:, 1]]})
+
+
+def _alike(table: pa.Table) -> pa.Table:
+    """Connect the documents of a key whose signatures agree in enough symbols."""
+    symbols = _symbols(table)
+    return _links_of(table, _forest(len(table), lambda row, left: left[_equal_symbols(symbols, row, left) >= LEAST_EQUAL]))
 
 
 def _linked(length: int, percent: int):
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (x for batch in batches for x in _slices(batch, "text_a", "text_b")):
-            (a, in_a), (b, in_b) = shingle_sets(part["text_a"], length), shingle_sets(part["text_b"], length)
-            both = np.bincount((np.intersect1d(a, b, assume_unique=True) >> np.uint64(48)).astype(np.int64), minlength=len(in_a))
-            near = pa.array(100 * both >= percent * (in_a + in_b - both))
-            yield pa.RecordBatch.from_arrays([part["a"].filter(near), part["b"].filter(near)], ["a", "b"])
+    def link(table: pa.Table) -> pa.Table:
+        symbols = _symbols(table)
+        parts = [shingle_sets(table["text"].slice(k, 1), length)[0] for k in range(len(table))]
+        sizes = np.array([len(x) for x in parts])
+
+        def near(row: int, left: np.ndarray) -> np.ndarray:
+            left = left[_equal_symbols(symbols, row, left) >= LEAST_EQUAL]
+            both = np.array([np.isin(parts[x], parts[row], assume_unique=True).sum() for x in left])
+            return left[100 * both >= percent * (sizes[left] + sizes[row] - both)] if len(left) else left
+
+        return _links_of(table, _forest(len(table), near))
+
+    return link
+
 
-    return confirm
+def _paired(rows: DataFrame, count: str, most: int) -> DataFrame:
+    """``rows`` with ``low`` and ``high``: groups of more than ``most`` rows are dealt into blocks, and every two of them meet."""
+    blocks = rows.withColumn("blocks", F.ceil(F.col(count) / most)).withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")))
+    others = F.expr("filter(sequence(0L, blocks - 1), x -> x != own OR blocks = 1)")
+    met = blocks.withColumn("other", F.explode(others))
+    return met.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}).drop("blocks", "own", "other")
 
 
 def near_duplicates(
@@ -123,34 +164,20 @@ def near_duplicates(
         _signatures(shingle_words), "id long, n_shingles long, set_a long, set_b long, signature binary"
     ))
     sets = signed.where("n_shingles > 0 AND id IS NOT NULL").groupBy("set_a", "set_b").agg(
-        F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")
+        F.min("id").alias("id"), F.first("signature").alias("signature")
     )
     sets = checkpointed(sets)
-    keys = sets.select("id", "n_shingles", "signature").mapInArrow(_index_keys, "key long, id long, n long")
-    first = keys.groupBy("key").agg(F.min("id").alias("first"), F.min_by("n", "id").alias("first_n"), F.count("*").alias("rows"))
-    shared = checkpointed(keys.join(first.where("rows > 1"), "key"))
-
-    def linked(pairs: DataFrame) -> DataFrame:
-        sides = [sets.select(F.col("id").alias(x), F.col("signature").alias(f"sig_{x}")) for x in "ab"]
-        near = checkpointed(pairs.distinct().join(sides[0], "a").join(sides[1], "b").mapInArrow(_alike, "a long, b long"))
-        needed = near.select(F.col("a").alias("id")).unionAll(near.select("b")).distinct()
-        own = texts.join(needed, "id", "left_semi")
-        sides = [own.select(F.col("id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab"]
-        return checkpointed(near.join(sides[0], "a").join(sides[1], "b").mapInArrow(_linked(shingle_words, percent), "a long, b long"))
-
-    def sized(a: str, b: str) -> str:
-        return f"100 * least({a}, {b}) >= {percent} * greatest({a}, {b})"
-
-    links = linked(shared.where("id > first").where(sized("n", "first_n")).select(F.col("first").alias("a"), F.col("id").alias("b")))
-    groups = connected(links)
-    placed = shared.where("rows > 2 AND id > first").join(groups.withColumnRenamed("node", "id"), "id", "left")
-    placed = placed.withColumn("component", F.coalesce("component", "id")).select("key", "id", "n", "component")
-    torn = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = checkpointed(placed.join(torn.select("key"), "key"))
-    others = placed.select("key", *(F.col(x).alias(f"other_{x}") for x in ("id", "n", "component")))
-    rest = placed.join(others, "key").where("component < other_component").where(sized("n", "other_n"))
-    more = linked(rest.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")))
-    groups = connected(links.unionAll(more))
+    keys = sets.select("id", "signature").mapInArrow(_index_keys, "key long, id long")
+    counts = keys.groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1")
+    shared = _paired(keys.join(counts, "key"), "rows", KEY_ROWS).join(sets.select("id", "signature"), "id")
+    alike = shared.select("key", "low", "high", "id", "signature").groupBy("key", "low", "high").applyInArrow(_alike, "a long, b long")
+
+    clusters = connected(alike).withColumnsRenamed({"node": "id", "component": "cluster"})
+    counts = clusters.groupBy("cluster").agg(F.count("*").alias("rows"))
+    members = _paired(clusters.join(counts, "cluster"), "rows", CLUSTER_ROWS).join(sets.select("id", "signature"), "id")
+    members = members.join(texts, "id")
+    members = members.select("cluster", "low", "high", "id", "signature", "text")
+    groups = connected(members.groupBy("cluster", "low", "high").applyInArrow(_linked(shingle_words, percent), "a long, b long"))
 
     of_set = sets.select("set_a", "set_b", F.col("id").alias("node")).join(groups, "node", "left")
     of_set = of_set.select("set_a", "set_b", F.coalesce("component", "node").alias("component_id"))

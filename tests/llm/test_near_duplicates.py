@@ -2,6 +2,7 @@ import random
 import re
 from itertools import combinations
 
+from lobbylens.llm import near_duplicates as near_duplicates_module
 from lobbylens.llm.components import connected
 from lobbylens.llm.near_duplicates import near_duplicates
 
@@ -25,7 +26,9 @@ def plain_groups(rows, length, percent=80):
     return {(k, len(sets[k]), find(k), find(k) == k) for k in sets}
 
 
-def test_groups_match_a_comparison_of_all_pairs(spark):
+def test_groups_match_a_comparison_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates_module, "KEY_ROWS", 9)
+    monkeypatch.setattr(near_duplicates_module, "CLUSTER_ROWS", 7)
     draw = random.Random(3)
     vocabulary = [f"w{k}" for k in range(300)] + ["É", "Ab", "aB"]
     rows = [(5000, None), (5001, ""), (5002, " \n"), (5003, "one"), (5004, "ONE"), (5005, "one two"), (5006, "one two three")]
