@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lobbylens.llm.permutation import permuted
+from lobbylens.sources.store import checkpointed
 
 WEIGHTS = (5.0, 2.0, 1.0)
 EPOCHS = 3
@@ -67,6 +68,7 @@ def mix(docs: DataFrame, key: int = 1, shards: int = SHARDS, id_col: str = "doc_
         F.col(id_col).alias("doc_id"), F.col(source_col).cast("string").alias("source"),
         F.coalesce(F.regexp_count(F.col(text_col), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"),
     ).withColumn("draw", F.xxhash64(F.lit(key), "doc_id"))
+    sized = checkpointed(sized)
     found = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("rows")).collect()
     found.sort(key=lambda r: (r.source is None, (r.source or "").encode()))
     sizes = [r["size"] for r in found]
