@@ -9,7 +9,8 @@ neighbouring pieces no merge would change, which gives the ids of byte-pair enco
 log-probabilities) it is the path with the largest sum.
 
 No piece holds a space after another character, or a line break, so all paths meet there: the text between two such
-places has its own ids, which are kept for words seen before.
+places has its own ids. Each distinct one in a stretch of text is searched once, and its ids are copied to where it stands.
+Short ones are searched side by side: all of them settle the boundary after their first character, then the next one.
 
 * Null texts have null ids; empty texts have none. Any other text decodes to itself.
 * Characters outside the vocabulary, and the sign that the vocabulary writes for a space, become one id for each UTF-8
@@ -19,25 +20,30 @@ places has its own ids, which are kept for words seen before.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
+from lobbylens.llm.textbytes import segments, text_buffer
+
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-#: Words whose ids a Python worker keeps; beyond that it starts anew.
-KEPT_WORDS = 400_000
-#: Pairs of pieces that it knows to stay apart or not, likewise.
+#: Bytes of text whose distinct words are searched together, and the longest word that is searched side by side with others.
+TEXT_BYTES = 4 << 20
+SHORT = 24
+#: Pairs of pieces that a Python worker knows to stay apart or not; beyond that it starts anew.
 KEPT_PAIRS = 1_000_000
-#: Rows handled at a time, which bounds the lists of ids in memory.
+#: Rows decoded at a time, which bounds their texts in memory.
 ROWS = 256
-_UNITS = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
+_BASE, _SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
+_POWERS = np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(SHORT, _BASE)]))
 
 
 @dataclass
@@ -133,37 +139,120 @@ def best_pieces(text: str, vocabulary: Vocabulary) -> Iterator[int]:
             last, total, done = last[meet - done :], total[meet - done :], meet
 
 
+def _unit_bounds(data: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """Where line breaks, signs for a space, and words with the spaces before them start and end in the texts at ``begins``."""
+    bounds = np.zeros(len(data) + 1, bool)
+    bounds[begins] = bounds[-1] = True
+    line, space = data == 0x0A, data == 0x20
+    bounds[:-1] |= line
+    bounds[1:] |= line
+    bounds[1:-1] |= space[1:] & ~space[:-1]
+    first, second, third = SPACE.encode()
+    sign = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
+    bounds[sign] = bounds[sign + 3] = True
+    return np.flatnonzero(bounds)
+
+
+def _prefix_hashes(texts: list[str], length: int) -> np.ndarray:
+    """Hashes of the first 0 to ``length`` characters of each text, by number of characters."""
+    codes = np.array(texts, f"<U{length}").view(np.uint32).reshape(len(texts), length).T.astype(np.uint64)
+    hashes = np.zeros((length + 1, len(texts)), np.uint64)
+    for k in range(length):
+        hashes[k + 1] = hashes[k] * _BASE + codes[k] + np.uint64(1)
+    return hashes
+
+
 class Encoder:
-    """Encodes and decodes texts, with the ids of words seen before at hand."""
+    """Encodes and decodes text columns."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.known: dict[str, tuple[int, ...]] = {}
-
-    def _unit(self, unit: str) -> tuple[int, ...]:
+        names = [x for x in vocabulary.ids if len(x) <= SHORT]
+        hashes = _prefix_hashes(names, SHORT)[[len(x) for x in names], np.arange(len(names))]
+        order = np.argsort(hashes)
+        self.hashes, self.pieces = hashes[order], np.array([vocabulary.ids[x] for x in names], np.int64)[order]
+        self.likely = np.zeros(1 << 20, bool)
+        self.likely[(hashes * _SPREAD) >> np.uint64(44)] = True
+        # An unknown character has the number -1 and so the last size.
+        self.sizes = np.ones(max(vocabulary.sizes, default=0) + 2, np.int64)
+        self.sizes[list(vocabulary.sizes)] = list(vocabulary.sizes.values())
+        texts = vocabulary.texts
+        self.texts = pa.array([texts.get(k, b"") for k in range(max(texts) + 1)], pa.large_binary())
+
+    def _unit(self, unit: str) -> list[int]:
         own: list[int] = []
-        for piece in best_pieces(unit, self.vocabulary):
+        for piece in [-1 - ord(SPACE)] if unit == SPACE else best_pieces(unit.replace(" ", SPACE), self.vocabulary):
             if piece >= 0:
                 own.append(piece)
             else:
                 own += [self.vocabulary.byte_ids[b] for b in chr(-1 - piece).encode()]
-        if len(self.known) >= KEPT_WORDS:
-            self.known.clear()
-        if len(unit) <= 64:
-            self.known[unit] = tuple(own)
-        return tuple(own)
-
-    def encode(self, text: str) -> list[int]:
-        known, out = self.known, []
-        for k, part in enumerate(text.split(SPACE)) if text else ():
-            if k:
-                out += [self.vocabulary.byte_ids[b] for b in SPACE.encode()]
-            for unit in _UNITS.findall(SPACE * (not k) + part.replace(" ", SPACE)):
-                out += known.get(unit) or self._unit(unit)
-        return out
-
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.vocabulary.texts.__getitem__, ids)).decode()[1:]
+        return own
+
+    def _fitting(self, before: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        """Whether each of ``pieces`` can follow the one before it; all can follow an unknown character or the start."""
+        pairs, places = np.unique(np.where(before < 0, -1, before << 32 | pieces), return_inverse=True)
+        known, fits = self.vocabulary.pairs, self.vocabulary.fits
+        return np.array([x < 0 or (fits(x >> 32, x & 0xFFFFFFFF) if (own := known.get(x)) is None else own) for x in pairs.tolist()], bool)[places]
+
+    def _side_by_side(self, words: list[str], lengths: np.ndarray) -> np.ndarray:
+        """The last pieces first on the best path through each word, longest words first; -1 for unknown characters, then -2."""
+        hashes, every = _prefix_hashes([x.replace(SPACE, "\0").replace(" ", SPACE) for x in words], SHORT), np.arange(len(words))
+        last = np.full((SHORT + 1, len(words)), -1, np.int64)
+        for end in range(1, lengths.max(initial=0) + 1):
+            left = every[: np.searchsorted(-lengths, -end, "right")]
+            for start in range(max(0, end - self.vocabulary.longest), end):
+                wanted = hashes[end, left] - hashes[start, left] * _POWERS[end - start]
+                likely = np.flatnonzero(self.likely[(wanted * _SPREAD) >> np.uint64(44)])
+                at = np.minimum(np.searchsorted(self.hashes, wanted[likely]), len(self.hashes) - 1)
+                found = self.hashes[at] == wanted[likely]
+                likely, piece = likely[found], self.pieces[at[found]]
+                fits = self._fitting(last[start, left[likely]], piece) if start else np.ones(len(piece), bool)
+                last[end, left[likely[fits]]] = piece[fits]
+                left = np.delete(left, likely[fits])
+        path, at = [], lengths.copy()
+        while at.any():
+            path.append(np.where(at > 0, last[at, every], -2))
+            at -= np.where(at > 0, self.sizes[path[-1]], 0)
+        return np.array(path, np.int64).reshape(len(path), len(words)).T
+
+    def _search(self, units: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of distinct ``units`` end to end, where those of each begin, and how many it has."""
+        lengths, merges = pc.utf8_length(units).to_numpy(), self.vocabulary.kind == "merges"
+        short = np.flatnonzero((lengths <= SHORT) & merges)
+        short = short[np.argsort(-lengths[short], kind="stable")]
+        path = self._side_by_side(units.take(pa.array(short)).to_pylist(), lengths[short])
+        plain = (path != -1).all(axis=1)
+        path, short = path[plain, ::-1], short[plain]
+        rest = np.setdiff1d(np.arange(len(units)), short)
+        found = [self._unit(x) for x in units.take(pa.array(rest)).to_pylist()]
+        order, counts, begins = np.concatenate([short, rest]), np.zeros(len(units), np.int64), np.zeros(len(units), np.int64)
+        counts[order] = [*(path >= 0).sum(axis=1), *map(len, found)]
+        begins[order] = np.cumsum(counts[order]) - counts[order]
+        ids = np.fromiter(chain.from_iterable(found), np.int32, counts[rest].sum())
+        return np.concatenate([path[path >= 0].astype(np.int32), ids]), begins, counts
+
+    def encode(self, texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """For a range of texts at a time: their ids end to end, and where those of each begin (one number more than texts)."""
+        texts = texts.fill_null("")
+        spaced = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
+        data, offsets = text_buffer(spaced)
+        for first, last in segments(offsets, TEXT_BYTES):
+            part, begins = data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
+            at = _unit_bounds(part, begins)
+            units = pa.Array.from_buffers(pa.large_string(), len(at) - 1, [None, pa.py_buffer(at), pa.py_buffer(part)])
+            units = units.dictionary_encode()
+            ids, starts, sizes = self._search(units.dictionary)
+            own = units.indices.to_numpy()
+            bounds = np.concatenate([[0], np.cumsum(sizes[own])])
+            shift = starts[own] - bounds[:-1]
+            yield first, last, ids[np.arange(bounds[-1]) + np.repeat(shift, sizes[own])], bounds[np.searchsorted(at, begins)]
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The text that each list of ids stands for. Ids for control have none."""
+        found = self.texts.take(ids.values)
+        ends = np.frombuffer(found.buffers()[1], np.int64)[: len(found) + 1][ids.offsets.to_numpy()]
+        texts = pa.Array.from_buffers(pa.large_string(), len(ids), [None, pa.py_buffer(ends), found.buffers()[2]])
+        return pc.if_else(ids.is_null(), None, pc.utf8_slice_codeunits(texts, 1)).cast(pa.string())
 
 
 _encoders: dict[str, Encoder] = {}
@@ -194,14 +283,11 @@ def encode_texts(docs: DataFrame, text_col: str = "text", model: str | None = No
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder()
         for batch in batches:
-            for k in range(0, batch.num_rows, ROWS):
-                part = batch.slice(k, ROWS)
-                ids = [None if x is None else own.encode(x) for x in part[text_col].to_pylist()]
-                counts = [0 if x is None else len(x) for x in ids]
-                flat = np.fromiter((i for x in ids if x for i in x), np.int32, sum(counts))
-                bounds = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
-                column = pa.ListArray.from_arrays(bounds, pa.array(flat), mask=pa.array([x is None for x in ids]))
-                yield pa.RecordBatch.from_arrays([*(part[x] for x in names), column, pa.array(counts, pa.int32())], [*names, "ids", "n_tokens"])
+            for first, last, ids, bounds in own.encode(batch[text_col]):
+                part = batch.slice(first, last - first)
+                column = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids), mask=part[text_col].is_null())
+                counts = pa.array(np.diff(bounds), pa.int32())
+                yield pa.RecordBatch.from_arrays([*(part[x] for x in names), column, counts], [*names, "ids", "n_tokens"])
 
     schema = docs.select(*names).schema.add("ids", ArrayType(IntegerType())).add("n_tokens", IntegerType())
     return docs.select(*names, text_col).mapInArrow(encode, schema)
@@ -216,8 +302,7 @@ def decode_ids(encoded: DataFrame, ids_col: str = "ids", text_col: str = "text",
         for batch in batches:
             for k in range(0, batch.num_rows, ROWS):
                 part = batch.slice(k, ROWS)
-                texts = [None if x is None else own.decode(x) for x in part[ids_col].to_pylist()]
-                yield pa.RecordBatch.from_arrays([*(part[x] for x in names), pa.array(texts, pa.string())], [*names, text_col])
+                yield pa.RecordBatch.from_arrays([*(part[x] for x in names), own.decode(part[ids_col])], [*names, text_col])
 
     names = [x for x in encoded.columns if x != text_col]
     return encoded.select(*names).mapInArrow(decode, encoded.select(*names).schema.add(text_col, "string"))

@@ -30,6 +30,8 @@ SEQUENCE = 512
 #: Sequences in a shard, which is then a file of 64 MB.
 SHARD_ROWS = 65_536
 END_ID = 2
+#: Documents cut at a time, which bounds the records of short ones in memory.
+ROWS = 4096
 
 
 def token_sequences(docs: DataFrame, length: int = SEQUENCE, id_col: str = "doc_id", text_col: str = "text", model: str | None = None) -> DataFrame:
@@ -38,22 +40,24 @@ def token_sequences(docs: DataFrame, length: int = SEQUENCE, id_col: str = "doc_
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, task, count = encoder(), TaskContext.get().partitionId(), 0
-        for rows in (batch.slice(k, 256) for batch in batches for k in range(0, batch.num_rows, 256)):
-            ids, parts, sizes, records = [], [], [], []
-            for doc_id, text in zip(rows["doc_id"].to_pylist(), rows["text"].to_pylist()):
-                tokens = np.array([*own.encode(text or ""), END_ID], "<u2")
-                for k in range(0, len(tokens), length):
-                    record = tokens[k : k + length]
-                    ids.append(doc_id)
-                    parts.append(k // length)
-                    sizes.append(len(record))
-                    records.append(np.pad(record, (0, length - len(record)), constant_values=END_ID).tobytes())
-            numbers = range(count, count := count + len(ids))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(parts, pa.int32()), pa.array(sizes, pa.int32()), pa.array(records, pa.binary()),
-                 pa.array([task] * len(ids), pa.int32()), pa.array(numbers, pa.int64())],
-                ["doc_id", "part", "n_tokens", "record", "task", "number"],
-            )
+        for rows in (batch.slice(k, ROWS) for batch in batches for k in range(0, batch.num_rows, ROWS)):
+            for first, last, ids, bounds in own.encode(rows["text"]):
+                sizes = np.diff(bounds) + 1
+                parts = -(-sizes // length)
+                begins = np.cumsum(parts) - parts
+                tokens = np.full(parts.sum() * length, END_ID, "<u2")
+                tokens[np.arange(len(ids)) + np.repeat(begins * length - bounds[:-1], sizes - 1)] = ids
+                doc = np.repeat(np.arange(first, last), parts)
+                part = np.arange(len(doc)) - np.repeat(begins, parts)
+                ends = pa.py_buffer(np.arange(len(doc) + 1, dtype=np.int32) * np.int32(2 * length))
+                yield pa.RecordBatch.from_arrays(
+                    [rows["doc_id"].take(pa.array(doc)), pa.array(part, pa.int32()),
+                     pa.array(np.minimum(length, np.repeat(sizes, parts) - part * length), pa.int32()),
+                     pa.Array.from_buffers(pa.binary(), len(doc), [None, ends, pa.py_buffer(tokens)]),
+                     pa.array(np.full(len(doc), task, np.int32)), pa.array(np.arange(count, count + len(doc)))],
+                    ["doc_id", "part", "n_tokens", "record", "task", "number"],
+                )
+                count += len(doc)
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     return texts.mapInArrow(cut, "doc_id long, part int, n_tokens int, record binary, task int, number long")

@@ -2,6 +2,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from lobbylens.llm import mixing, pieces, training_order
 from lobbylens.llm.permutation import permuted
@@ -45,8 +46,8 @@ def test_encoding_is_that_of_the_public_library_and_decodes_exactly(spark, sf001
     import sentencepiece
 
     library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE))
-    odd = ["", " ", "  a  b\n\n c ", "日本語 🎉", "a" * 3000, "<s> </s>", "th" * 900]
-    docs = spark.createDataFrame([(k, x, 1) for k, x in enumerate([*odd, "x▁y", None])], "doc_id long, text string, ids int")
+    odd = ["", " ", "  a  b\n\n c ", "日本語 🎉", "a" * 3000, "<s> </s>", "th" * 900, "a\n", "\n\n  \n"]
+    docs = spark.createDataFrame([(k, x, 1) for k, x in enumerate([*odd, "x▁y", "▁", " ▁ ▁▁ z", None])], "doc_id long, text string, ids int")
     given = spark.read.parquet(os.path.join(sf001, "documents.parquet")).where("n_chars < 3000").selectExpr("doc_id + 100 AS doc_id", "text", "1 AS ids")
     docs = docs.unionAll(given)
     encoded = pieces.encode_texts(docs)
@@ -84,4 +85,4 @@ def test_shards_hold_every_sequence_at_its_slot(spark, tmp_path):
     encoder = pieces.Encoder(pieces.Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE)))
     own = sorted((r.part, r.record, r.n_tokens) for r in rows if r.doc_id == 39)
     ids = [i for _, record, n in own for i in np.frombuffer(record, "<u2")[:n].tolist()]
-    assert ids[-1] == training_order.END_ID and encoder.decode(ids[:-1]) == "some words " * 39
+    assert ids[-1] == training_order.END_ID and encoder.decode(pa.array([ids[:-1]]))[0].as_py() == "some words " * 39
