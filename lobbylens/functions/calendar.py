@@ -62,8 +62,10 @@ def parse_instant(text: Column) -> Column:
 
     Unreadable text gives NULL.
     """
-    has_zone = text.rlike(r"(Z|[+-]\d{2}(:?\d{2})?)$")
-    return F.try_to_timestamp(F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z"))))
+    has_zone = text.rlike(r"(Z|:\d{2}\S*\s?[+-]\d{2}(:?\d{2})?)$")
+    date_only = text.rlike(r"^\s*\d{4}-\d{1,2}-\d{1,2}$")
+    zoned = F.when(has_zone, text).when(date_only, F.concat(text, F.lit("T00:00:00Z"))).otherwise(F.concat(text, F.lit("Z")))
+    return F.try_to_timestamp(zoned)
 
 
 def clock_to_seconds(clock: Column) -> Column:

@@ -2,32 +2,45 @@
 
 The ROC curve needs running totals over scores in descending order. A global
 window would pull every distinct score into one task, so running totals are
-computed the distributed way: range-partition the per-score counts by score,
-total each partition, turn the (few) partition totals into offsets, and add
-each row's running total within its partition to its partition's offset.
+computed the distributed way: cut the scores into ranges at fixed points, total
+each range, turn the (few) range totals into offsets, and add each row's running
+total within its range to the range's offset.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _PART = "_range_part"
 
 
+def _with_ranges(df: DataFrame, order_col: str, count: int) -> DataFrame:
+    """``df`` with the number of each row's range, of about ``count`` even ones; NaN comes above all."""
+    from pyspark.ml.feature import Bucketizer
+
+    shares = [k / count for k in range(1, count)]
+    cuts = {x for x in df.approxQuantile(order_col, shares, 0.25 / count) if math.isfinite(x)} if shares else {0.0}
+    splits = [-math.inf, *sorted(cuts or {0.0}), math.inf]
+    return Bucketizer(splits=splits, inputCol=order_col, outputCol=_PART, handleInvalid="keep").transform(df)
+
+
 def running_totals_desc(df: DataFrame, order_col: str, value_cols: list[str], partitions: int | None = None) -> DataFrame:
     """Add ``cum_<col>``: the sum of ``col`` over rows with ``order_col`` greater than or equal to this row's.
 
-    ``order_col`` must be unique per row (aggregate first). Equal keys always
-    land in the same range partition, and only one row per range partition is
+    ``order_col`` must be unique per row (aggregate first). The cut points are
+    found once and are part of the plan, so every pass puts a row into the same
+    range; how even the ranges are affects speed only. One row per range is
     broadcast back as an offset. ``partitions`` defaults to the session's
-    shuffle partitions, so the range cut grows with the cluster.
+    shuffle partitions, so the number of ranges grows with the cluster.
     """
     partitions = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(partitions, F.col(order_col).desc()).withColumn(_PART, F.spark_partition_id())
+    ranged = _with_ranges(df, order_col, partitions)
     totals = ranged.groupBy(_PART).agg(*[F.sum(c).alias(c) for c in value_cols])
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    # One row per range partition: a bounded, tiny table.
+    before = Window.orderBy(F.desc(_PART)).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range: a bounded, tiny table.
     offsets = totals.select(
         _PART, *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_off_{c}") for c in value_cols]
     )

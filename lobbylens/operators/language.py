@@ -43,26 +43,15 @@ def char_ngrams(padded: Column, max_n: int = 3) -> Column:
     return F.concat(*grams)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when its scan gives fewer partitions.
-
-    n-gram extraction costs CPU per character; a source written as one large
-    row group would otherwise run it in a single task. Inputs already split
-    into enough partitions are left alone (no shuffle).
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def with_ngrams(df: DataFrame, text: Column, out_col: str = "_grams") -> DataFrame:
     """Add ``out_col``, the character n-grams of ``text``.
 
-    The padded text is computed into a column of its own first, so the
-    n-gram scans of each order share it.
+    The rows are spread evenly first: n-gram extraction costs far more CPU per
+    character than a shuffle does, and a source written as one large row group
+    would run it in a single task. The padded text is a column of its own, so
+    the n-gram scans of each order share it.
     """
-    padded = spread(df).withColumn("_padded", padded_text(text))
+    padded = df.hint("rebalance").withColumn("_padded", padded_text(text))
     return padded.withColumn(out_col, char_ngrams(F.col("_padded"))).drop("_padded")
 
 
@@ -149,5 +138,26 @@ def common_word_language(value: Column, words: dict[str, tuple[str, ...]] = COMM
     return F.when(text.has_letter(value) & (best["n"] > 0), best["code"]).otherwise(F.lit(config.UNKNOWN_LANGUAGE))
 
 
+#: Words that a message without any known function word needs before the trained model may name its language.
+MODEL_WORDS = 8
+
+
+def chat_language(value: Column, by_model: Column) -> Column:
+    """The language of a chat message: by script, by function words, or else by a model that knows few languages.
+
+    A long message without a function word of any listed language, in the letters that western European languages use,
+    takes ``by_model``; a short one is ``unknown``.
+    """
+    by_words = common_word_language(value)
+    words = F.regexp_count(value, F.lit(r"\p{L}+"))
+    other_letters = value.rlike(r"[\p{L}&&[^a-zA-ZàâäæáçéèêëîïíñôöœóßùûüúÿÀÂÄÆÁÇÉÈÊËÎÏÍÑÔÖŒÓÙÛÜÚŸ]]")
+    return (
+        F.when(by_words != config.UNKNOWN_LANGUAGE, by_words)
+        .when(value.rlike(r"\p{IsCyrillic}"), "ru")
+        .when((words >= MODEL_WORDS) & ~other_letters, by_model)
+        .otherwise(config.UNKNOWN_LANGUAGE)
+    )
+
+
 def _one_of(words: tuple[str, ...]):
     return lambda t: t.isin(*words)

@@ -94,28 +94,14 @@ def invitation_bronze(messages: DataFrame, community: config.Community = config.
     return _as_bronze_messages(newest.where(text.holds_invitation(F.col("message"))))
 
 
-def write_by_channel(df: DataFrame, store: TableStore, name: str) -> DataFrame:
-    """Write a message table partitioned by channel, replacing only the channels written."""
-    path = store.table_dir(name) + "/data"
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("channel")
-        .parquet(path)
-    )
-    return df.sparkSession.read.parquet(path).select(*df.columns)
-
-
 def community_chat_bronze_job(spark: SparkSession, source_dir: str) -> DataFrame:
     df = community_chat_bronze(Sources(spark, source_dir).channel_messages)
-    stored = write_by_channel(df, TableStore.for_source(spark, source_dir), "bronze_community_chat")
-    return stored.where(F.col("channel").isin(*config.CHAT_CHANNELS))
+    return TableStore.for_source(spark, source_dir).replace(df, "bronze_community_chat", ["channel"])
 
 
 def invitation_bronze_job(spark: SparkSession, source_dir: str) -> DataFrame:
     df = invitation_bronze(Sources(spark, source_dir).channel_messages)
-    stored = write_by_channel(df, TableStore.for_source(spark, source_dir), "bronze_invitations")
-    return stored.where(F.col("channel").isin(*config.INVITATION_CHANNELS))
+    return TableStore.for_source(spark, source_dir).replace(df, "bronze_invitations", ["channel"])
 
 
 # Calendar feeds ------------------------------------------------------------

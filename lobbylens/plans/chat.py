@@ -15,9 +15,13 @@ from lobbylens.sources.store import TableStore
 from lobbylens.sources.tables import Sources
 
 
+#: A sentiment model as a column function, such as ``sentiment.score_with_model`` gives.
+Scorer = Callable[[Column], Column]
+
+
 def scored_chat(
     messages: DataFrame,
-    scorer: Callable[[Column], Column] | None = None,
+    scorer: Scorer | None = None,
     detect: Callable[[Column], Column] = language.common_word_language,
 ) -> DataFrame:
     """Non-blank messages with sentiment probabilities, language code and language name.
@@ -49,13 +53,13 @@ def store_sentiment(store: TableStore, scored: DataFrame, prefix: str) -> DataFr
     return stored
 
 
-def game_chat_sentiment_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    scored = scored_chat(silver.clean_game_chat(Sources(spark, source_dir).chat_events))
+def game_chat_sentiment_job(spark: SparkSession, source_dir: str, scorer: Scorer | None = None) -> DataFrame:
+    scored = scored_chat(silver.clean_game_chat(Sources(spark, source_dir).chat_events), scorer)
     return store_sentiment(TableStore.for_source(spark, source_dir), scored, "silver_chat")
 
 
-def community_chat_sentiment_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    scored = scored_chat(silver.clean_community_chat(Sources(spark, source_dir).channel_messages))
+def community_chat_sentiment_job(spark: SparkSession, source_dir: str, scorer: Scorer | None = None) -> DataFrame:
+    scored = scored_chat(silver.clean_community_chat(Sources(spark, source_dir).channel_messages), scorer)
     return store_sentiment(TableStore.for_source(spark, source_dir), scored, "silver_community_chat")
 
 
@@ -106,6 +110,7 @@ def chat_messages(spark: SparkSession, source_dir: str) -> DataFrame:
 def detect_chat_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     model = language.LanguageIdentifier.fit(Sources(spark, source_dir).documents)
     detected = model.detect(chat_messages(spark, source_dir), "message")
+    detected = detected.withColumn("language", language.chat_language(F.col("message"), F.col("language")))
     return detected.withColumn("language_name", lookups.language_name(F.col("language")))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lobbylens.functions import calendar, maps
 from lobbylens.operators import counting, merge
 from lobbylens.plans import silver
+from lobbylens.sources.files import CSV_WRITE_OPTIONS
 from lobbylens.sources.store import TableStore
 from lobbylens.sources.tables import Sources
 
@@ -199,7 +200,7 @@ def map_traffic_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace the gold map traffic table and export it as CSV with a header."""
     store = TableStore.for_source(spark, source_dir)
     stored = store.replace(map_traffic(*_clean_logs(spark, source_dir)), "gold_map_connections_count")
-    stored.write.mode("overwrite").option("header", True).csv(store.table_dir("exports") + "/map_connections_count_csv")
+    stored.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(store.table_dir("exports") + "/map_connections_count_csv")
     return stored
 
 

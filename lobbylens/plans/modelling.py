@@ -15,6 +15,7 @@ from lobbylens import config
 from lobbylens.functions import calendar, lookups
 from lobbylens.operators import evaluation
 from lobbylens.plans import advertising, gold, silver
+from lobbylens.sources.files import CSV_WRITE_OPTIONS
 from lobbylens.sources.store import TableStore, checkpointed
 from lobbylens.sources.tables import Sources
 
@@ -104,19 +105,13 @@ def one_hot(df: DataFrame, columns: list[str], vocabularies: dict[str, list], ke
     return df.select(*keep, *encoded)
 
 
-def observed_values(df: DataFrame, columns: list[str], max_levels: int = 100_000) -> dict[str, list]:
-    """Sorted distinct non-NULL values per column: the one-hot vocabulary.
+def observed_values(df: DataFrame, columns: list[str]) -> dict[str, list]:
+    """Sorted distinct non-NULL values per column, found in one pass: the one-hot vocabulary.
 
-    Only the vocabulary reaches the driver; a column with more than
-    ``max_levels`` values is refused rather than truncated.
+    Only the vocabulary reaches the driver, which needs it to name the encoded columns.
     """
-    vocab = {}
-    for col in columns:
-        values = df.where(F.col(col).isNotNull()).select(col).distinct().limit(max_levels + 1).collect()
-        if len(values) > max_levels:
-            raise ValueError(f"{col} has more than {max_levels} distinct values; one-hot encoding refused")
-        vocab[col] = sorted(r[0] for r in values)
-    return vocab
+    found = df.agg(*[F.collect_set(col).alias(col) for col in columns]).first()
+    return {col: sorted(found[col]) for col in columns}
 
 
 def encode_connection_features(features: DataFrame) -> DataFrame:
@@ -233,7 +228,7 @@ def connection_features_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The per-connect frame; its unlabelled columns are exported as CSV with a header."""
     store = TableStore.for_source(spark, source_dir)
     stored = store.replace(connection_features(*_inputs(spark, source_dir)), "silver_connection_features")
-    stored.drop("high_traffic").write.mode("overwrite").option("header", True).csv(
+    stored.drop("high_traffic").write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(
         store.table_dir("exports") + "/connection_features_csv"
     )
     return stored

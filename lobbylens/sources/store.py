@@ -55,6 +55,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return _FileSystem(spark, path).exists(path)
 
 
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None if there is none."""
+    return _FileSystem(spark, path).read_text(path)
+
+
 class _FileSystem:
     """Hadoop file system calls for the store's own folders."""
 
@@ -139,12 +144,16 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return bool(self.versions(name))
 
-    def read(self, name: str) -> DataFrame | None:
-        """The newest committed version of a table, or None if it was never written."""
+    def read(self, name: str, schema=None) -> DataFrame | None:
+        """The newest committed version of a table, or None if it was never written.
+
+        A partitioned table that may have no rows needs its ``schema``.
+        """
         versions = self.versions(name)
         if not versions:
             return None
-        return self.spark.read.parquet(versions[-1])
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(versions[-1])
 
     def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the table's new version, schema included, and return it as stored."""
@@ -154,7 +163,8 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         self._forget_older(name, path)
-        return self.spark.read.parquet(path).select(*df.columns)
+        # A partitioned table without rows has no file to take the schema from.
+        return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
     def _forget_older(self, name: str, keep: str) -> None:
         made = self._made_here.setdefault(name, [])

@@ -24,13 +24,15 @@ scheduled runs; ``{"processingTime": "1 minute"}`` runs continuously.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lobbylens.operators import sessions
 from lobbylens.plans import gold, silver
-from lobbylens.sources.store import TableStore, checkpointed, path_exists
+from lobbylens.sources.store import TableStore, checkpointed, path_exists, read_text
 from lobbylens.sources.tables import RAW_SCHEMAS
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -167,7 +169,8 @@ def upsert_session_days(spark: SparkSession, path: str, fresh: DataFrame, lower:
     if not path_exists(spark, path):
         fresh_days.write.partitionBy("day").parquet(path)
         return
-    stored = spark.read.parquet(path)
+    # The folder holds no file yet if no batch had a session, or if the first write was stopped.
+    stored = spark.read.schema(fresh_days.schema).parquet(path)
     days = fresh_days.select("day").distinct()
     kept = (
         stored.join(days, "day", "left_semi")
@@ -185,7 +188,7 @@ def sessions_path(store: TableStore, table: str) -> str:
 
 def read_sessions(spark: SparkSession, store: TableStore, table: str) -> DataFrame:
     """The stream's current sessions, one row per connect id."""
-    return spark.read.parquet(sessions_path(store, table)).select(*sessions.SESSION_COLUMNS)
+    return spark.read.schema(sessions.SESSION_SCHEMA).parquet(sessions_path(store, table)).select(*sessions.SESSION_COLUMNS)
 
 
 def player_sessions_stream(
@@ -199,7 +202,7 @@ def player_sessions_stream(
     """Keep player sessions current as connects and disconnects land in any order.
 
     Each batch's events are appended to ``<table>_events``, sorted by day
-    (once per batch id, so a retried batch adds nothing); then the
+    (once per checkpoint and batch id, so a retried batch adds nothing); then the
     sessions the batch can change are paired again (see
     :func:`repaired_sessions`) and only their start days are rewritten in the
     day-partitioned sessions table (see :func:`upsert_session_days`; read it
@@ -210,7 +213,9 @@ def player_sessions_stream(
     events_table = table + SESSION_EVENTS
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        tag = f"b{batch_id}"
+        # Batch ids start anew with each checkpoint, whose metadata file names the query.
+        query = hashlib.sha1((read_text(batch.sparkSession, f"{checkpoint_dir}/metadata") or "").encode()).hexdigest()[:12]
+        tag = f"{query}.b{batch_id}"
         dated = batch.withColumn("day", F.to_date("t"))
         if not any(v.endswith("-" + tag) for v in store.batches(events_table)):
             # Sorted by day, each file's row groups carry narrow day ranges that filters skip by.

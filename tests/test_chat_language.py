@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lobbylens.operators import language, sentiment
 from lobbylens.plans import chat
+from lobbylens.sources.store import TableStore
 from lobbylens.sources.tables import Sources
 
 
@@ -100,3 +101,30 @@ def test_sentiment_plan_keeps_python_to_the_model(spark):
     assert "ArrowEvalPython" not in lexicon_plan and "BatchEvalPython" not in lexicon_plan
     model_plan = sentiment.with_scores(df, "message", sentiment.score_with_model(_stub_model))._jdf.queryExecution()
     assert "ArrowEvalPython" in model_plan.executedPlan().toString()
+
+
+def test_lines_in_other_languages_never_get_one_that_the_model_knows(spark):
+    # Made-up chat lines.
+    lines = {
+        "ru": ["опять этот раунд", "привет всем на сервере"], "pl": ["nie teraz, jeszcze jest runda", "gdzie jesteś człowieku"],
+        "it": ["non ancora, grazie", "il round sempre molto bene"], "pt": ["muito obrigado, agora não", "isso foi bom"],
+        "nl": ["waarom altijd die kaart", "het is nog niet klaar"], "sv": ["varför inte igen", "vi har alltid tur, tack"],
+    }
+    df = spark.createDataFrame([(code, x) for code, own in lines.items() for x in own], "code string, message string")
+    found = df.select("code", "message", language.chat_language(F.col("message"), F.lit("es")).alias("found")).collect()
+    assert not [r for r in found if r.found not in (r.code, "unknown")]
+    long_line = spark.createDataFrame([("uno dos cuatro cinco seis siete ocho nueve",), ("uno dos",)], "message string")
+    assert [r[0] for r in long_line.select(language.chat_language(F.col("message"), F.lit("es"))).collect()] == ["es", "unknown"]
+
+
+def test_both_chat_jobs_score_with_a_given_model(spark, sf001):
+    def scorer(message):
+        return F.struct(F.lit(0.7).alias("positive"), F.lit(0.2).alias("neutral"), F.lit(0.1).alias("negative"))
+
+    for job, prefix in ((chat.game_chat_sentiment_job, "silver_chat"), (chat.community_chat_sentiment_job, "silver_community_chat")):
+        scored = job(spark, sf001, scorer)
+        assert scored.select("positive", "neutral", "negative").distinct().collect() == [(0.7, 0.2, 0.1)]
+        store = TableStore.for_source(spark, sf001)
+        english = store.read(f"{prefix}_sentiment_en")
+        assert english.count() == scored.where("language_name = 'English'").count()
+        assert store.read(f"{prefix}_language_counts").agg(F.sum("messages")).first()[0] == scored.count()
