@@ -44,3 +44,8 @@ def html_text(fragment: Column) -> Column:
         F.call_function("reflect", F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), no_tags),
     )
     return F.regexp_replace(F.regexp_replace(decoded, "\u00a0", " "), r"(?U)^\s+|\s+$", "")
+
+
+def letters_only(value: Column) -> Column:
+    """The text in one letter case, with a space for every run of characters that are no letters."""
+    return F.regexp_replace(F.lower(F.upper(value)), r"[^\p{L}\p{M}]+", " ")

@@ -82,6 +82,20 @@ class LanguageIdentifier:
                         predictionCol="_pred", probabilityCol="_prob", rawPredictionCol="_raw")
         return cls(nb.fit(features), list(indexer.labels))
 
+    def save(self, path: str) -> None:
+        """Store the model and its labels in the new folder ``path``."""
+        from pyspark.ml import PipelineModel
+        from pyspark.ml.feature import IndexToString
+
+        PipelineModel([self.nb_model, IndexToString(inputCol="_pred", outputCol="_lang", labels=self.labels)]).write().save(path)
+
+    @classmethod
+    def load(cls, path: str) -> LanguageIdentifier:
+        from pyspark.ml import PipelineModel
+
+        model, names = PipelineModel.load(path).stages
+        return cls(model, list(names.getLabels()))
+
     def detect(self, df: DataFrame, text_col: str, out_col: str = "language", allow_unknown: bool = True) -> DataFrame:
         """Add ``out_col``: the predicted language code.
 

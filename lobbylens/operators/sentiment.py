@@ -2,6 +2,7 @@
 
 :func:`score_with_model` runs a caller-supplied model in Arrow batches on the
 executors (an iterator pandas UDF, so the model loads once per task).
+:class:`SentimentModel` learns from labelled messages and runs inside Spark.
 :func:`lexicon_scores` is the offline fallback when no trained model can be
 loaded: word and emoticon hits turned into probabilities with native
 expressions only.
@@ -11,10 +12,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+from dataclasses import dataclass
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lobbylens.operators.language import char_ngrams, padded_text
+from lobbylens.sources.store import checkpointed
+
 SCORES_TYPE = "struct<positive:double,neutral:double,negative:double>"
 
 # Positive and negative chat words in the community's languages (lower case).
@@ -79,7 +85,69 @@ def score_with_model(load_model: Callable[[], Callable[[list[str]], list[dict]]]
     return scores
 
 
-def with_scores(df: DataFrame, text_col: str, scorer: Callable[[Column], Column] | None = None) -> DataFrame:
+CLASSES = ("positive", "neutral", "negative")
+
+
+@dataclass
+class SentimentModel:
+    """Logistic regression over hashed words, word pairs and character n-grams of a message in lower case."""
+
+    pipeline: object
+
+    @staticmethod
+    def _with_features(df: DataFrame, text_col: str) -> DataFrame:
+        words = F.array_remove(F.split(F.lower(F.coalesce(text_col, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
+        pairs = F.zip_with(words, F.slice(words, F.lit(2), F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat(a, F.lit(" "), b))
+        padded = df.withColumn("_padded", padded_text(F.coalesce(text_col, F.lit("")))).withColumn("_words", words)
+        grams = F.filter(char_ngrams(F.col("_padded"), 4), lambda g: F.length(g) > 1)
+        terms = F.concat(F.transform("_words", lambda w: F.concat(F.lit("w:"), w)), F.filter(pairs, lambda p: p.isNotNull()), grams)
+        return padded.withColumn("_terms", terms).drop("_padded", "_words")
+
+    @classmethod
+    def fit(cls, labelled: DataFrame, text_col: str = "message", label_col: str = "sentiment") -> SentimentModel:
+        """Learn from rows whose label is one of :data:`CLASSES`."""
+        from pyspark.ml import Pipeline
+        from pyspark.ml.classification import LogisticRegression
+        from pyspark.ml.feature import HashingTF
+
+        label = F.array_position(F.array(*map(F.lit, CLASSES)), F.col(label_col)) - 1
+        rows = cls._with_features(labelled.where(F.col(label_col).isin(*CLASSES)).withColumn("_label", label.cast("double")), text_col)
+        stages = [
+            HashingTF(inputCol="_terms", outputCol="_features", numFeatures=1 << 17, binary=True),
+            LogisticRegression(featuresCol="_features", labelCol="_label", predictionCol="_class", probabilityCol="_chances",
+                               rawPredictionCol="_raw", family="multinomial", regParam=0.02, standardization=False, maxIter=60),
+        ]
+        return cls(Pipeline(stages=stages).fit(checkpointed(rows.select("_terms", "_label"))))
+
+    def score(self, df: DataFrame, text_col: str) -> DataFrame:
+        """``df`` with the probability of each class."""
+        from pyspark.ml.functions import vector_to_array
+
+        scored = self.pipeline.transform(self._with_features(df, text_col)).withColumn("_chances", vector_to_array("_chances"))
+        # A class that no training row had has no place among the chances.
+        return scored.select(*df.columns, *[F.coalesce(F.get("_chances", F.lit(k)), F.lit(0.0)).alias(c) for k, c in enumerate(CLASSES)])
+
+    def save(self, path: str) -> None:
+        self.pipeline.write().save(path)
+
+    @classmethod
+    def load(cls, path: str) -> SentimentModel:
+        from pyspark.ml import PipelineModel
+
+        return cls(PipelineModel.load(path))
+
+
+def likeliest_class() -> Column:
+    """The class with the highest probability of a row with all three; ties go to the first of :data:`CLASSES`."""
+    best = F.greatest(*CLASSES)
+    return F.when(F.col("positive") == best, "positive").when(F.col("neutral") == best, "neutral").otherwise("negative")
+
+
+def with_scores(
+    df: DataFrame, text_col: str, scorer: Callable[[Column], Column] | SentimentModel | None = None
+) -> DataFrame:
     """Add positive, neutral and negative columns from ``scorer`` (the lexicon when None)."""
+    if isinstance(scorer, SentimentModel):
+        return scorer.score(df, text_col)
     scored = (scorer or lexicon_scores)(F.col(text_col))
     return df.withColumn("_scores", scored).select(*df.columns, "_scores.positive", "_scores.neutral", "_scores.negative")

@@ -8,32 +8,36 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lobbylens import config
-from lobbylens.functions import lookups, text
+from lobbylens.functions import calendar, lookups, text
 from lobbylens.operators import language, sentiment
 from lobbylens.plans import silver
 from lobbylens.sources.store import TableStore
 from lobbylens.sources.tables import Sources
 
 
-#: A sentiment model as a column function, such as ``sentiment.score_with_model`` gives.
-Scorer = Callable[[Column], Column]
+#: A sentiment model as a column function, such as ``sentiment.score_with_model`` gives, or a trained model.
+Scorer = Callable[[Column], Column] | sentiment.SentimentModel
+#: A function from message to language code, or a trained identifier.
+Detector = Callable[[Column], Column] | language.LanguageIdentifier
 
 
 def scored_chat(
     messages: DataFrame,
     scorer: Scorer | None = None,
-    detect: Callable[[Column], Column] = language.common_word_language,
+    detect: Detector = language.common_word_language,
 ) -> DataFrame:
     """Non-blank messages with sentiment probabilities, language code and language name.
 
-    ``scorer`` is a sentiment model column function (the offline lexicon when
-    None); ``detect`` maps the message to a language code.
+    Without a ``scorer`` the offline word lists score the messages.
     """
     kept = messages.where(text.non_blank(F.col("message")))
     scored = sentiment.with_scores(kept, "message", scorer)
-    return scored.withColumn("language", detect(F.col("message"))).withColumn(
-        "language_name", lookups.language_name(F.col("language"))
-    )
+    if isinstance(detect, language.LanguageIdentifier):
+        letters = scored.withColumn("_letters", text.letters_only(F.col("message")))
+        scored = detect.detect(letters, "_letters").drop("_letters")
+    else:
+        scored = scored.withColumn("language", detect(F.col("message")))
+    return scored.withColumn("language_name", lookups.language_name(F.col("language")))
 
 
 def language_counts(scored: DataFrame) -> DataFrame:
@@ -53,16 +57,40 @@ def store_sentiment(store: TableStore, scored: DataFrame, prefix: str) -> DataFr
     return stored
 
 
-def game_chat_sentiment_job(spark: SparkSession, source_dir: str, scorer: Scorer | None = None) -> DataFrame:
-    scored = scored_chat(silver.clean_game_chat(Sources(spark, source_dir).chat_events), scorer)
+def game_chat_sentiment_job(
+    spark: SparkSession, source_dir: str, scorer: Scorer | None = None, detect: Detector = language.common_word_language
+) -> DataFrame:
+    scored = scored_chat(silver.clean_game_chat(Sources(spark, source_dir).chat_events), scorer, detect)
     return store_sentiment(TableStore.for_source(spark, source_dir), scored, "silver_chat")
 
 
-def community_chat_sentiment_job(spark: SparkSession, source_dir: str, scorer: Scorer | None = None) -> DataFrame:
-    scored = scored_chat(silver.clean_community_chat(Sources(spark, source_dir).channel_messages), scorer)
+def community_chat_sentiment_job(
+    spark: SparkSession, source_dir: str, scorer: Scorer | None = None, detect: Detector = language.common_word_language
+) -> DataFrame:
+    scored = scored_chat(silver.clean_community_chat(Sources(spark, source_dir).channel_messages), scorer, detect)
     return store_sentiment(TableStore.for_source(spark, source_dir), scored, "silver_community_chat")
 
 
+def daily_server_mood(scored: DataFrame, connects: DataFrame) -> DataFrame:
+    """Per day and server: scored messages, their writers and mean sentiment, next to clean connects and players."""
+    keys = [calendar.day(F.col("event_time")).alias("day"), "server_id"]
+    mood = scored.groupBy(*keys).agg(
+        F.count("*").alias("messages"), F.count_distinct("player_id").alias("writers"),
+        F.avg("positive").alias("positive"), F.avg("negative").alias("negative"),
+    )
+    traffic = connects.groupBy(*keys).agg(F.count("*").alias("connects"), F.count_distinct("player_id").alias("players"))
+    return mood.join(traffic, ["day", "server_id"], "full").select(
+        "day", "server_id", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("messages", "writers")], "positive", "negative",
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("connects", "players")],
+    )
+
+
+def daily_server_mood_job(spark: SparkSession, source_dir: str, scorer: Scorer | None = None) -> DataFrame:
+    src = Sources(spark, source_dir)
+    messages = silver.clean_game_chat(src.chat_events).where(text.non_blank(F.col("message")))
+    return daily_server_mood(sentiment.with_scores(messages, "message", scorer), silver.clean_game_log(src.connect_events))
+
+
 def sentiment_lexicon_score_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Offline word-list sentiment for every non-blank in-game and community chat message."""
     src = Sources(spark, source_dir)

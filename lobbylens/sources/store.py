@@ -132,6 +132,14 @@ class TableStore:
     def _new_version(tag: str = "") -> str:
         return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}" + (f"-{tag}" if tag else "")
 
+    def new_folder(self, name: str) -> str:
+        """A path for a new version of something that is no table, such as a trained model."""
+        return f"{self.table_dir(name)}/{self._new_version()}"
+
+    def folders(self, name: str) -> list[str]:
+        """The folders of all versions of such a thing, oldest first."""
+        return [f"{self.table_dir(name)}/{v}" for v in self._fs.children(self.table_dir(name))]
+
     def versions(self, name: str) -> list[str]:
         """Committed version folders of a table, oldest first."""
         base = self.table_dir(name)

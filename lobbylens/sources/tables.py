@@ -28,6 +28,7 @@ RAW_SCHEMAS: dict[str, str] = {
     "channel_messages": "message_id BIGINT, channel STRING, author STRING, message STRING, posted_at STRING",
     "seeder_calls": "server_seeder STRING, timestamp STRING, serverType STRING",
     "group_feeds": "group_id BIGINT, year INT, month INT, fetched_at TIMESTAMP, xml STRING",
+    "labelled_messages": "sample_id BIGINT, message STRING, language STRING, sentiment STRING",
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
 }
 
