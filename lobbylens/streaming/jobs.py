@@ -9,12 +9,12 @@ checkpoint folder, so a stopped job restarts where it left off:
 * Message ingest keeps the digests of rows already seen in the state store and
   appends only unseen rows.
 * Map traffic keeps running counts per (map, day, server) in the state store
-  with no watermark, so late rows always count; every batch upserts the
-  changed day rows, with absolute counts, into the stored gold table, which
-  makes a retried batch harmless.
+  with no watermark, so late rows always count; every batch rewrites only
+  the days it changed, with absolute counts, which makes a retried batch
+  harmless.
 * Sessions append raw events, sorted by day, to a stored event table and
   re-pair, for each (player, server) a batch touched, only the events from
-  the last one before the batch onward, rewriting only the start days of
+  its last day before the batch onward, rewriting only the start days of
   the sessions that changed.
 
 ``trigger`` takes the keyword arguments of ``DataStreamWriter.trigger``; the
@@ -91,11 +91,37 @@ def channel_messages_stream(raw_messages: DataFrame, sink_dir: str, checkpoint_d
     return _append_to_files(distinct_rows, sink_dir, checkpoint_dir, trigger)
 
 
-def upsert_by_key(store: TableStore, table: str, changed: DataFrame, keys: list[str]) -> DataFrame:
-    """Replace the stored rows of the changed keys by ``changed`` and commit a new table version."""
-    stored = store.read(table)
-    merged = changed if stored is None else stored.join(changed.select(*keys), keys, "left_anti").unionByName(changed)
-    return store.replace(merged, table)
+def rewrite_days(path: str, rows: DataFrame, day_col: str) -> None:
+    """Replace the day partitions of ``path`` that ``rows`` has rows of, and no others.
+
+    The rows are stored first, as they may have been read from the partitions that they replace.
+    """
+    staged = checkpointed(rows)
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day_col).parquet(path)
+
+
+def days_path(store: TableStore, table: str) -> str:
+    return store.table_dir(table) + "/by_day"
+
+
+TRAFFIC_SCHEMA = (
+    "map string, server_id long, connections_count long, disconnections_count long, weekday int, is_weekend int, event_time string"
+)
+
+
+def read_map_traffic(spark: SparkSession, store: TableStore, table: str) -> DataFrame:
+    """The stream's current map traffic, in the batch job's columns."""
+    stored = spark.read.schema(TRAFFIC_SCHEMA).parquet(days_path(store, table))
+    return stored.select("map", "event_time", "server_id", "connections_count", "disconnections_count", "weekday", "is_weekend")
+
+
+def upsert_traffic_days(store: TableStore, table: str, changed: DataFrame) -> None:
+    """Put ``changed`` in place of the stored rows with the same map, day and server."""
+    spark, keys = changed.sparkSession, ["map", "event_time", "server_id"]
+    if path_exists(spark, days_path(store, table)):
+        stored = read_map_traffic(spark, store, table).join(changed.select("event_time").distinct(), "event_time", "left_semi")
+        changed = stored.join(changed.select(*keys), keys, "left_anti").unionByName(changed)
+    rewrite_days(days_path(store, table), changed, "event_time")
 
 
 def map_traffic_stream(
@@ -106,11 +132,14 @@ def map_traffic_stream(
     checkpoint_dir: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Keep the gold map traffic table current from both logs; late and old rows always count."""
+    """Keep gold map traffic current from both logs; late and old rows always count.
+
+    The table is split by day; read it with :func:`read_map_traffic`.
+    """
     counts = gold.daily_counts(silver.clean_game_log(raw_connects), silver.clean_game_log(raw_disconnects), "map")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(store, table, gold.map_traffic_rows(batch), ["map", "event_time", "server_id"])
+        upsert_traffic_days(store, table, checkpointed(gold.map_traffic_rows(batch)))
 
     return (
         counts.writeStream.outputMode("update")
@@ -122,6 +151,7 @@ def map_traffic_stream(
 
 
 SESSION_EVENTS = "_events"
+SESSION_DAY_ENDS = "_day_ends"
 
 
 def _as_logs(events: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -130,23 +160,26 @@ def _as_logs(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     return events.where(F.col("kind") == 0).select(*cols), events.where(F.col("kind") == 1).select(*cols)
 
 
-def repaired_sessions(history: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+def day_ends(events: DataFrame) -> DataFrame:
+    """The last event time of each player, server and day."""
+    return events.groupBy("player_id", "server_id", "day").agg(F.max("t").alias("last"))
+
+
+def repaired_sessions(history: DataFrame, ends: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Sessions that ``batch`` (already part of ``history``) can change, and where each key's change starts.
 
     Pairing looks only forward, so for each touched (player, server) only
-    events from the last one stored before the batch's earliest event onward
-    can change partners. Returns those events paired again, and per key the
-    time ``_from`` from which its stored sessions are replaced.
+    events from the last one before the batch's earliest event onward can
+    change partners. ``ends`` (see :func:`day_ends`) gives the last event of
+    an earlier day, which is that event or one before it, without a scan of
+    the history. Returns the events from there on paired again, and per key
+    the time ``_from`` from which its stored sessions are replaced.
     """
     keys = ["player_id", "server_id"]
-    earliest = batch.groupBy(*keys).agg(F.min("t").alias("_tmin"))
-    before = (
-        history.join(earliest, keys)
-        .where(F.col("t") < F.col("_tmin"))
-        .groupBy(*keys)
-        .agg(F.max("t").alias("_prev"))
-    )
-    lower = earliest.join(before, keys, "left").select(*keys, F.coalesce("_prev", "_tmin").alias("_from"))
+    earliest = batch.groupBy(*keys).agg(F.min("day").alias("_day"))
+    before = ends.join(earliest, keys).where("day < _day").groupBy(*keys).agg(F.max("last").alias("_prev"))
+    lower = earliest.join(before, keys, "left")
+    lower = checkpointed(lower.select(*keys, F.coalesce("_prev", F.col("_day").cast("timestamp_ntz")).alias("_from")))
     # Days before the earliest re-pair point cannot hold a changed session. The bound is fetched
     # as a value (one row from the batch's keys) so the scan can skip older row groups by it.
     first = lower.agg(F.min("_from")).first()[0]
@@ -178,17 +211,12 @@ def upsert_session_days(spark: SparkSession, path: str, fresh: DataFrame, lower:
         .where(F.col("_from").isNull() | (F.col("started") < F.col("_from")))
         .select(*sessions.SESSION_COLUMNS, "day")
     )
-    staged = checkpointed(kept.unionByName(fresh_days.select(*sessions.SESSION_COLUMNS, "day")))
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
-
-
-def sessions_path(store: TableStore, table: str) -> str:
-    return store.table_dir(table) + "/by_day"
+    rewrite_days(path, kept.unionByName(fresh_days.select(*sessions.SESSION_COLUMNS, "day")), "day")
 
 
 def read_sessions(spark: SparkSession, store: TableStore, table: str) -> DataFrame:
     """The stream's current sessions, one row per connect id."""
-    return spark.read.schema(sessions.SESSION_SCHEMA).parquet(sessions_path(store, table)).select(*sessions.SESSION_COLUMNS)
+    return spark.read.schema(sessions.SESSION_SCHEMA).parquet(days_path(store, table)).select(*sessions.SESSION_COLUMNS)
 
 
 def player_sessions_stream(
@@ -210,7 +238,7 @@ def player_sessions_stream(
     thus updates the session emitted without it.
     """
     events = sessions.tagged_events(raw_connects, raw_disconnects)
-    events_table = table + SESSION_EVENTS
+    events_table, ends_table = table + SESSION_EVENTS, table + SESSION_DAY_ENDS
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         # Batch ids start anew with each checkpoint, whose metadata file names the query.
@@ -220,8 +248,10 @@ def player_sessions_stream(
         if not any(v.endswith("-" + tag) for v in store.batches(events_table)):
             # Sorted by day, each file's row groups carry narrow day ranges that filters skip by.
             store.append(dated.sortWithinPartitions("day", "t"), events_table, tag=tag)
-        fresh, lower = repaired_sessions(store.read_batches(events_table), dated)
-        upsert_session_days(batch.sparkSession, sessions_path(store, table), fresh, lower)
+        if not any(v.endswith("-" + tag) for v in store.batches(ends_table)):
+            store.append(day_ends(dated), ends_table, tag=tag)
+        fresh, lower = repaired_sessions(store.read_batches(events_table), store.read_batches(ends_table), dated)
+        upsert_session_days(batch.sparkSession, days_path(store, table), fresh, lower)
 
     return (
         events.writeStream.outputMode("append")

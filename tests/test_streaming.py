@@ -1,6 +1,7 @@
 """Streaming jobs on small made-up landings: late and out-of-order rows, repeated exports, restarts."""
 
 import datetime as dt
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -63,7 +64,7 @@ def test_map_traffic_stream_counts_late_rows_once(spark):
     store = TableStore(spark, _scratch())
     lc, ld = _run_two_drops(spark, lambda c, d, ck: jobs.map_traffic_stream(c, d, store, "traffic", ck))
     want = gold.map_traffic(silver.clean_game_log(spark.read.parquet(lc)), silver.clean_game_log(spark.read.parquet(ld)))
-    got = store.read("traffic")
+    got = jobs.read_map_traffic(spark, store, "traffic")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     upward = got.where((F.col("map") == "payload.upward")).first()
     assert (upward["connections_count"], upward["disconnections_count"]) == (2, 2)
@@ -110,12 +111,48 @@ def test_session_day_upsert_is_idempotent_on_retry(spark):
         spark.createDataFrame(DISCONNECTS_2, RAW_SCHEMAS["disconnect_events"]),
     ).withColumn("day", F.to_date("t"))
     history = first.unionByName(second)
-    jobs.upsert_session_days(spark, path, *jobs.repaired_sessions(first, first))
+    jobs.upsert_session_days(spark, path, *jobs.repaired_sessions(first, jobs.day_ends(first), first))
     for _ in range(2):  # the second pass replays the same batch, as a retry after a stop would
-        jobs.upsert_session_days(spark, path, *jobs.repaired_sessions(history, second))
+        jobs.upsert_session_days(spark, path, *jobs.repaired_sessions(history, jobs.day_ends(history), second))
         got = spark.read.parquet(path).select(*sessions.SESSION_COLUMNS)
         want = sessions.pair_sessions(
             spark.createDataFrame(CONNECTS_1 + CONNECTS_2, RAW_SCHEMAS["connect_events"]),
             spark.createDataFrame(DISCONNECTS_1 + DISCONNECTS_2, RAW_SCHEMAS["disconnect_events"]),
         )
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_map_traffic_batches_leave_other_days_alone(spark):
+    store = TableStore(spark, _scratch())
+    rows = "map string, event_time string, server_id long, connections_count long, disconnections_count long, weekday int, is_weekend int"
+    first = [("a", "2025-09-01", 4, 1, 0, 0, 0), ("b", "2025-09-01", 4, 2, 0, 0, 0), ("a", "2025-09-02", 4, 3, 0, 1, 0)]
+    jobs.upsert_traffic_days(store, "traffic", spark.createDataFrame(first, rows))
+    files = {day: set(os.listdir(f"{jobs.days_path(store, 'traffic')}/event_time={day}")) for day in ("2025-09-01", "2025-09-02")}
+    jobs.upsert_traffic_days(store, "traffic", spark.createDataFrame([("a", "2025-09-01", 4, 9, 1, 0, 0)], rows))
+    assert set(os.listdir(f"{jobs.days_path(store, 'traffic')}/event_time=2025-09-02")) == files["2025-09-02"]
+    got = sorted((r["event_time"], r["map"], r["connections_count"]) for r in jobs.read_map_traffic(spark, store, "traffic").collect())
+    assert got == [("2025-09-01", "a", 9), ("2025-09-01", "b", 2), ("2025-09-02", "a", 3)]
+
+
+def test_sessions_stream_takes_disconnects_first_and_a_second_checkpoint(spark):
+    run = _scratch()
+    store, connects, disconnects = TableStore(spark, f"{run}/store"), f"{run}/c", f"{run}/d"
+    # The first batch has no connect, and an earlier first write was stopped before it held a file.
+    os.makedirs(jobs.days_path(store, "sessions") + "/_temporary")
+    os.makedirs(connects)
+    _land(spark, DISCONNECTS_1 + DISCONNECTS_2, "disconnect_events", disconnects)
+
+    def start(connects, disconnects, checkpoint):
+        streams = jobs.landing_stream(spark, connects, "connect_events"), jobs.landing_stream(spark, disconnects, "disconnect_events")
+        jobs.player_sessions_stream(*streams, store, "sessions", checkpoint).awaitTermination()
+
+    start(connects, disconnects, f"{run}/first")
+    assert jobs.read_sessions(spark, store, "sessions").count() == 0
+    _land(spark, CONNECTS_1, "connect_events", connects)
+    start(connects, disconnects, f"{run}/first")
+    # Another landing folder with its own checkpoint feeds the same table.
+    os.makedirs(f"{run}/none")
+    _land(spark, CONNECTS_2, "connect_events", f"{run}/other")
+    start(f"{run}/other", f"{run}/none", f"{run}/second")
+    ended = {r["connect_id"]: r["ended"] for r in jobs.read_sessions(spark, store, "sessions").collect()}
+    assert ended == {1: _t(1, 10, 30), 2: _t(1, 12), 3: None, 4: _t(1, 9, 30)}
