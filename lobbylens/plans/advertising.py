@@ -7,7 +7,7 @@ rather than re-parsing text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lobbylens import config
@@ -119,7 +119,7 @@ def advertisements_by_weekday_job(spark: SparkSession, source_dir: str) -> DataF
 
 # Response to calls to play ---------------------------------------------------
 
-MICROS_PER_HOUR = 3_600_000_000
+MICROS_PER_MINUTE = 60_000_000
 
 
 def call_response(instants: DataFrame, connects: DataFrame, hours: int = 2) -> DataFrame:
@@ -128,33 +128,33 @@ def call_response(instants: DataFrame, connects: DataFrame, hours: int = 2) -> D
     Identical calls (same type, source, author and instant) form one row with
     their multiplicity in ``calls``. Connects count when they fall in
     ``[call - hours, call)`` (before) or ``[call, call + hours)`` (after),
-    compared exactly in microseconds. Each call is expanded to the few hour
-    buckets its window touches and joined to connects on (game type, hour),
-    an equi-join, so no call is paired with every connect; the bucket edges
-    are then cut exactly. Calls without a game type or instant count 0.
+    compared exactly in microseconds.
+
+    No call meets a connect. A running count gives, for any moment, the connects of a game type before it; a call's two
+    numbers are differences of that count at its window's start, at the call and at the window's end. The count is
+    the total of earlier minutes plus what came before within the minute. Calls without a game type or instant count 0.
     """
-    span = hours * MICROS_PER_HOUR
     keys = ["game_type", "source", "human", "author", "ad_instant"]
     calls = instants.groupBy(*keys).agg(F.count(F.lit(1)).alias("calls"))
-    at = F.unix_micros(F.col("ad_instant"))
-    buckets = F.sequence(F.floor((at - span) / MICROS_PER_HOUR), F.floor((at + span - 1) / MICROS_PER_HOUR))
-    windows = calls.where(F.col("game_type").isNotNull()).select(
-        *keys, at.alias("_at"), F.explode(buckets).alias("_hour")
+    edges = calls.withColumn("edge", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1)))).withColumn(
+        "us", F.unix_micros("ad_instant") + F.col("edge").cast("long") * (hours * 60 * MICROS_PER_MINUTE)
     )
     moments = connects.where(F.col("game_type").isNotNull()).select(
-        "game_type", F.unix_micros(calendar.utc_instant(F.col("event_time"))).alias("_us")
-    ).withColumn("_hour", F.floor(F.col("_us") / MICROS_PER_HOUR))
-    near = windows.join(moments, ["game_type", "_hour"]).where(
-        (F.col("_us") >= F.col("_at") - span) & (F.col("_us") < F.col("_at") + span)
-    )
-    counted = near.groupBy(*keys).agg(
-        F.count_if(F.col("_us") < F.col("_at")).alias("connects_before"),
-        F.count_if(F.col("_us") >= F.col("_at")).alias("connects_after"),
-    )
-    return calls.join(counted, keys, "left").select(
-        "game_type", "source", "human", "author", F.col("ad_instant").alias("call_time"), "calls",
-        F.coalesce("connects_before", F.lit(0)).alias("connects_before"),
-        F.coalesce("connects_after", F.lit(0)).alias("connects_after"),
+        "game_type", F.unix_micros(calendar.utc_instant(F.col("event_time"))).alias("us")
+    ).groupBy("game_type", "us").agg(F.count(F.lit(1)).alias("n"))
+    both = edges.unionByName(moments, allowMissingColumns=True).withColumn("minute", F.expr(f"us div {MICROS_PER_MINUTE}"))
+
+    # One row per game type and minute, however long the logs are.
+    earlier = Window.partitionBy("game_type").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    totals = both.groupBy("game_type", "minute").agg(F.sum("n").alias("n"))
+    totals = totals.select("game_type", "minute", F.sum("n").over(earlier).alias("base"))
+    within = Window.partitionBy("game_type", "minute").orderBy("us").rangeBetween(Window.unboundedPreceding, -1)
+    counted = both.withColumn("so_far", F.sum("n").over(within)).where(F.col("edge").isNotNull())
+    counted = counted.join(totals, ["game_type", "minute"], "left")
+    upto = F.coalesce("base", F.lit(0)) + F.coalesce("so_far", F.lit(0))
+    start, call, end = (F.sum(F.when(F.col("edge") == k, upto)) for k in (-1, 0, 1))
+    return counted.groupBy(*keys, "calls").agg((call - start).alias("connects_before"), (end - call).alias("connects_after")).select(
+        "game_type", "source", "human", "author", F.col("ad_instant").alias("call_time"), "calls", "connects_before", "connects_after"
     )
 
 

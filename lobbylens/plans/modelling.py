@@ -65,21 +65,24 @@ def traffic_model_input(connects: DataFrame, disconnects: DataFrame, ad_dates: D
     return label_by_percentile(flagged, "connections_count").select(*MODEL_INPUT_COLUMNS)
 
 
-def connection_features(connects: DataFrame, disconnects: DataFrame, ad_dates: DataFrame) -> DataFrame:
+def connection_features(connects: DataFrame, disconnects: DataFrame, ad_dates: DataFrame, q: float = 0.75) -> DataFrame:
     """One row per clean connect with its day's mode traffic, calendar flags, advertisement flag and label.
 
-    The label's percentile is taken over connect rows, so busy days weigh by their connects.
+    The label's percentile is taken over connect rows, so busy days weigh by their connects. It needs only the daily
+    counts, which are therefore stored once for the label and for the join.
     """
-    mode_days = gold.game_mode_traffic_by_day(connects, disconnects).select(
+    mode_days = checkpointed(gold.game_mode_traffic_by_day(connects, disconnects).select(
         F.col("day").alias("date"), "server_id", "game_mode", "connections_count", "weekday", "is_weekend"
-    )
+    ))
+    # A count stands for as many connect rows; a day without connects has none.
+    weighed = mode_days.where("connections_count > 0 AND date IS NOT NULL AND server_id IS NOT NULL AND game_mode IS NOT NULL")
+    threshold = weighed.select(F.percentile("connections_count", F.lit(q), F.col("connections_count"))).scalar()
     rows = connects.select(
         calendar.day(F.col("event_time")).alias("date"), "server_id", "map", "game_mode", "game_type"
     ).join(mode_days, ["date", "server_id", "game_mode"], "left")
-    flagged = flag_advertised(rows, "date", ad_dates)
-    return label_by_percentile(flagged, "connections_count").select(
+    return flag_advertised(rows, "date", ad_dates).select(
         "date", "server_id", "map", "game_mode", "game_type", "connections_count", "weekday", "is_weekend",
-        "advertisement", "high_traffic",
+        "advertisement", (F.col("connections_count") >= threshold).cast("int").alias("high_traffic"),
     )
 
 
