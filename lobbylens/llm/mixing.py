@@ -61,13 +61,14 @@ def split_quotas(blocks: np.ndarray, shards: int, rng: np.random.Generator) -> n
 def mix(docs: DataFrame, key: int = 1, shards: int = SHARDS, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The mix as runs of words: ``shard``, ``place`` (the order in it), ``epoch``, ``first_word`` and ``n_words`` of a document.
 
-    Each row also has the document's ``size``, its ``source_size`` and the source's ``target``. A document of which
-    nothing is taken has one row, without a shard and with no words.
+    Each row also has the document's ``row`` number (ids may repeat), its ``size``,
+    its ``source_size`` and the source's ``target``. A document of which nothing is taken has one row, without a shard and
+    with no words.
     """
     sized = docs.select(
         F.col(id_col).alias("doc_id"), F.col(source_col).cast("string").alias("source"),
         F.coalesce(F.regexp_count(F.col(text_col), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"),
-    ).withColumn("draw", F.xxhash64(F.lit(key), "doc_id"))
+    ).withColumns({"draw": F.xxhash64(F.lit(key), "doc_id"), "row": F.monotonically_increasing_id()})
     sized = checkpointed(sized)
     found = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("rows")).collect()
     found.sort(key=lambda r: (r.source is None, (r.source or "").encode()))
@@ -97,7 +98,7 @@ def mix(docs: DataFrame, key: int = 1, shards: int = SHARDS, id_col: str = "doc_
     runs = runs.withColumn("block", F.explode_outer(F.expr(f"CASE WHEN end > at THEN sequence(at div {BLOCK_WORDS}, (end - 1) div {BLOCK_WORDS}) END")))
     runs = runs.withColumn("from", F.expr(f"greatest(at, block * {BLOCK_WORDS})"))
     runs = runs.select(
-        "doc_id", "size", "source_size", "target", "epoch", "source_no", "start", "block", F.expr("from - at").alias("first_word"),
+        "row", "doc_id", "size", "source_size", "target", "epoch", "source_no", "block", F.expr("from - at").alias("first_word"),
         F.expr(f"CASE WHEN block IS NULL THEN 0 ELSE least(end, (block + 1) * {BLOCK_WORDS}) - from END").alias("n_words"),
     )
 
@@ -117,14 +118,24 @@ def mix(docs: DataFrame, key: int = 1, shards: int = SHARDS, id_col: str = "doc_
 
 
 def mixed_documents(docs: DataFrame, key: int = 1) -> DataFrame:
-    """``docs`` as the mix has them: a document is repeated for every epoch that takes at least half of it."""
-    taken = mix(docs, key).groupBy("doc_id", "size", "epoch").agg(F.sum("n_words").alias("n_words")).where("size > 0 AND 2 * n_words >= size")
-    copies = taken.groupBy(F.col("doc_id").alias("_taken_id")).agg(F.count("*").alias("_copies"))
-    out = docs.join(copies, F.col("doc_id") == F.col("_taken_id"))
-    return out.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    """``docs`` as the mix has them: a document is repeated for every epoch that takes at least half of it.
+
+    Rows with equal ids are repeated alike. A document without an id is kept once.
+    """
+    taken = mix(docs, key).groupBy("row", "doc_id", "size", "epoch").agg(F.sum("n_words").alias("n_words"))
+    copies = taken.where("size > 0 AND 2 * n_words >= size").groupBy("row", "doc_id").agg(F.count("*").alias("copies"))
+    copies = copies.groupBy(F.col("doc_id").alias("_taken_id")).agg(F.max("copies").alias("_copies"))
+    out = docs.join(copies, F.col("doc_id") == F.col("_taken_id"), "left").where("_copies IS NOT NULL OR doc_id IS NULL")
+    times = F.coalesce(F.col("_copies"), F.lit(1).cast("long"))
+    return out.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), times))).select(*docs.columns)
+
+
+def taken_words(docs: DataFrame, key: int = 1) -> DataFrame:
+    """One row per document: how many of its words the mix takes, next to its source's size and target."""
+    keys = ["row", "doc_id", "size", "source_size", "target"]
+    return mix(docs, key).groupBy(*keys).agg(F.sum("n_words").alias("taken")).drop("row")
 
 
 def mixed_sources_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How many words of every document a mix of all sources takes, next to its source's size and target."""
-    runs = mix(spark.read.parquet(f"{source_dir}/documents.parquet"))
-    return runs.groupBy("doc_id", "start", "size", "source_size", "target").agg(F.sum("n_words").alias("taken")).drop("start")
+    """How many words of every document a mix of all sources takes."""
+    return taken_words(spark.read.parquet(f"{source_dir}/documents.parquet"))

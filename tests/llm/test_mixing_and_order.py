@@ -86,3 +86,12 @@ def test_shards_hold_every_sequence_at_its_slot(spark, tmp_path):
     own = sorted((r.part, r.record, r.n_tokens) for r in rows if r.doc_id == 39)
     ids = [i for _, record, n in own for i in np.frombuffer(record, "<u2")[:n].tolist()]
     assert ids[-1] == training_order.END_ID and encoder.decode(pa.array([ids[:-1]]))[0].as_py() == "some words " * 39
+
+
+def test_mix_keeps_repeated_rows_and_documents_without_an_id(spark):
+    rows = [(1, None, "a"), (1, None, "a"), (2, "one two", "a"), (2, "one two", "a"), (None, "", None), (None, "three", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = mixing.taken_words(docs).collect()
+    assert sorted(((r["doc_id"] or 0, r["size"]) for r in taken)) == [(0, 0), (0, 1), (1, 0), (1, 0), (2, 2), (2, 2)]
+    assert all(r["taken"] <= 3 * r["size"] for r in taken)
+    assert mixing.mixed_documents(docs).where("doc_id IS NULL").count() == 2
