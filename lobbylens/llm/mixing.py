@@ -29,7 +29,7 @@ EPOCHS = 3
 BLOCK_WORDS = 1024
 SHARDS = 64
 #: Documents whose running sizes one task adds up.
-BUCKET_ROWS = 100_000
+BUCKET_ROWS = 5_000
 
 
 def targets(sizes: Sequence[int], weights: Sequence[float], most: float = EPOCHS) -> list[float]:
