@@ -1,13 +1,11 @@
-"""Group near-duplicate embeddings with one navigable small-world graph a shard.
+"""Group near-duplicate embeddings by comparing all vectors of a label in matrix blocks.
 
-Vectors with the same label are dealt into shards of about :data:`SHARD_ROWS`. Each shard builds a hierarchical graph:
-every vector links to near ones, and fewer and fewer vectors form the levels above, from which a search descends. Every
-vector of the label searches every shard. A search keeps a beam of the best found and goes on while it finds better ones;
-if the whole beam lies within the threshold, the beam doubles. An audit compares the searches of some vectors with all
-of the shard; as long as one missed a link, every beam starts wider, up to the whole shard.
+Vectors with the same label are dealt into shards of about :data:`SHARD_ROWS`. Every two shards of a label, and every shard
+with itself, are one group of work: a matrix product gives the cosines of :data:`BLOCK_ROWS` vectors at a time with all of
+the other shard, in double precision, so no link is missed.
 
-Links are verified with the cosine in double precision, counted, and reduced to a spanning forest, whose components over all
-shards are joined. Equal vectors of a label are searched as one.
+Links are counted at both ends and reduced to a spanning forest, whose components over all shards are joined. Equal vectors
+of a label are compared as one.
 
 * Vectors without a label, null or zero ones, and those with null or non-finite components link with nothing.
 * A row without an id stays alone. Vectors of different lengths do not link.
@@ -15,8 +13,6 @@ shards are joined. Equal vectors of a label are searched as one.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,90 +23,8 @@ from lobbylens.llm.neighbours import matrix, usable
 from lobbylens.sources.store import checkpointed
 
 SHARD_ROWS = 8192
-NEIGHBOURS = 12
-BUILD_BEAM = 40
-AUDITED = 48
-
-
-class Graph:
-    """A hierarchical navigable small-world graph over the rows of a matrix of unit vectors."""
-
-    def __init__(self, vectors: np.ndarray):
-        self.vectors = vectors.astype(np.float32)
-        draws = np.random.default_rng(11).random(len(vectors))
-        self.levels = np.minimum((-np.log(draws) / math.log(NEIGHBOURS)).astype(int), 8)
-        self.links = [np.full((len(vectors), NEIGHBOURS * (2 if k == 0 else 1)), -1, np.int32) for k in range(self.levels.max(initial=0) + 1)]
-        self.entry, self.top = 0, int(self.levels[0])
-        for node in range(1, len(vectors)):
-            self._insert(node)
-
-    def _beam(self, vector: np.ndarray, starts: np.ndarray, level: int, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The up to ``width`` best nodes reached from ``starts``, best first, and their cosines."""
-        links, seen = self.links[level], np.zeros(len(self.vectors), bool)
-        nodes, seen[starts] = starts, True
-        scores, todo = self.vectors[starts] @ vector, np.ones(len(starts), bool)
-        while todo.any():
-            near = links[nodes[todo]].ravel()
-            near = near[near >= 0]
-            near = np.unique(near[~seen[near]])
-            seen[near] = True
-            todo[:] = False
-            nodes, scores = np.concatenate([nodes, near]), np.concatenate([scores, self.vectors[near] @ vector])
-            todo = np.concatenate([todo, np.ones(len(near), bool)])
-            best = np.argsort(-scores, kind="stable")[:width]
-            nodes, scores, todo = nodes[best], scores[best], todo[best]
-        return nodes, scores
-
-    def _descend(self, vector: np.ndarray, level: int) -> np.ndarray:
-        starts = np.array([self.entry])
-        for k in range(self.top, level, -1):
-            starts = self._beam(vector, starts, k, 1)[0]
-        return starts
-
-    def _spread(self, nodes: np.ndarray, scores: np.ndarray, most: int) -> np.ndarray:
-        """Up to ``most`` of ``nodes``, first those nearer to the searched vector than to any taken before."""
-        if len(nodes) <= most:
-            return nodes
-        between, taken = self.vectors[nodes] @ self.vectors[nodes].T, []
-        blocked = np.full(len(nodes), -2.0, np.float32)
-        for k in range(len(nodes)):
-            if scores[k] > blocked[k]:
-                taken.append(k)
-                np.maximum(blocked, between[k], out=blocked)
-                if len(taken) == most:
-                    break
-        rest = [k for k in range(len(nodes)) if k not in set(taken)]
-        return nodes[taken + rest[: most - len(taken)]]
-
-    def _insert(self, node: int) -> None:
-        vector, level = self.vectors[node], int(self.levels[node])
-        starts = self._descend(vector, level)
-        for k in range(min(level, self.top), -1, -1):
-            starts, scores = self._beam(vector, starts, k, BUILD_BEAM)
-            links = self.links[k]
-            chosen = self._spread(starts, scores, NEIGHBOURS)
-            links[node, : len(chosen)] = chosen
-            for other in chosen:
-                free = np.flatnonzero(links[other] < 0)
-                if len(free):
-                    links[other, free[0]] = node
-                else:
-                    own = np.append(links[other], node)
-                    near = self.vectors[own] @ self.vectors[other]
-                    order = np.argsort(-near, kind="stable")
-                    links[other] = self._spread(own[order], near[order], links.shape[1])
-        if level > self.top:
-            self.entry, self.top = node, level
-
-    def within(self, vector: np.ndarray, least: float, width: int) -> np.ndarray:
-        """The nodes whose cosine with ``vector`` is about ``least`` or more."""
-        vector = vector.astype(np.float32)
-        starts = self._descend(vector, 0)
-        while True:
-            nodes, scores = self._beam(vector, starts, 0, width)
-            if len(nodes) < width or scores[-1] < least - 1e-4 or width >= len(self.vectors):
-                return nodes[scores >= least - 1e-4]
-            starts, width = nodes, 2 * width
+#: Vectors compared at a time, which bounds the cosines held in memory.
+BLOCK_ROWS = 512
 
 
 def _links(threshold: float):
@@ -119,31 +33,27 @@ def _links(threshold: float):
         shard, ids, copies = (table[x].to_numpy() for x in ("shard", "id", "copies"))
         vectors = matrix(table["vector"])
         vectors /= np.sqrt((vectors * vectors).sum(axis=1))[:, None]
-        index, asking = np.flatnonzero(shard == high), np.flatnonzero(shard == low)
-        counts, group, forest = np.zeros(len(ids), np.int64), np.arange(len(ids)), []
-        if len(index) and len(asking):
-            graph, width = Graph(vectors[index]), 16
-            audited = asking[np.linspace(0, len(asking) - 1, min(AUDITED, len(asking))).astype(int)]
-            full = (vectors[audited] @ vectors[index].T >= threshold).sum(axis=1)
-            while width < len(index) and any(
-                (vectors[index[graph.within(vectors[q], threshold, width)]] @ vectors[q] >= threshold).sum() < n for q, n in zip(audited, full)
-            ):
-                width *= 2
-            for q in asking:
-                near = index[graph.within(vectors[q], threshold, width)]
-                near = near[((vectors[near] * vectors[q]).sum(axis=1) >= threshold) & (near != q)]
-                counts[q] += copies[near].sum()
-                if low != high:
-                    counts[near] += copies[q]
-                for other in np.unique(group[near], return_index=True)[1]:
-                    if group[near[other]] != group[q]:
-                        forest.append((ids[q], ids[near[other]]))
-                        group[group == group[near[other]]] = group[q]
+        own, others = np.flatnonzero(shard == low), np.flatnonzero(shard == high)
+        compared = vectors[others].T
+        counts, group, forest = np.zeros(len(ids)), np.arange(len(ids)), []
+        for first in range(0, len(own), BLOCK_ROWS):
+            rows = own[first : first + BLOCK_ROWS]
+            # Within a shard every pair is compared once, so both its ends count the link alike.
+            skipped = first if low == high else 0
+            near = vectors[rows] @ compared[:, skipped:] >= threshold
+            a, b = np.nonzero(np.triu(near, 1) if low == high else near)
+            a, b = rows[a], others[skipped + b]
+            counts += np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
+            starts = np.flatnonzero(np.diff(a, prepend=-1))
+            for node, found in zip(a[starts], np.split(b, starts[1:])):
+                while len(found := found[group[found] != group[node]]):
+                    forest.append((ids[node], ids[found[0]]))
+                    group[group == group[found[0]]] = group[node]
         pairs = np.array(forest, np.int64).reshape(-1, 2)
         counted = np.flatnonzero(counts)
         return pa.table({
             "a": np.concatenate([ids[counted], pairs[:, 0]]), "b": np.concatenate([ids[counted], pairs[:, 1]]),
-            "links": np.concatenate([counts[counted], np.zeros(len(pairs), np.int64)]),
+            "links": np.concatenate([counts[counted].astype(np.int64), np.zeros(len(pairs), np.int64)]),
         })
 
     return link

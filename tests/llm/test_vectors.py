@@ -67,3 +67,14 @@ def test_vector_groups_match_all_pairs(spark, monkeypatch):
     out = vector_duplicates.near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA))
     assert {tuple(r) for r in out.collect()} == {(k, len(links[k]), component[k], component[k] == k) for k in links}
     assert vector_duplicates.near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_tight_groups_among_many_others_are_found_whole(spark):
+    draw = np.random.default_rng(1)
+    centres = draw.standard_normal((60, 200))
+    rows = np.tile(centres, (30, 1)) + 0.003 * draw.standard_normal((1800, 200))
+    rows = np.concatenate([rows, centres[:1].repeat(300, 0) + 0.01 * draw.standard_normal((300, 200))])
+    group = np.concatenate([np.tile(np.arange(60), 30), np.zeros(300, int)])
+    frame = spark.createDataFrame([(k, v.tolist(), 0) for k, v in enumerate(rows)], "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in vector_duplicates.near_duplicate_vectors(frame).collect()}
+    assert found == {k: (329 if own == 0 else 29, own) for k, own in enumerate(group.tolist())}
