@@ -1,8 +1,8 @@
 """Put token sequences into training order and write them as binary shards.
 
 Every document's ids, with an end id after them, are cut into sequences of a fixed length. A keyed Feistel permutation gives
-each of the N sequences its own slot from 0 to N - 1, without sorting or storing an order. Range partitions bring the
-sequences of a shard together by slot. A shard is a file of records of equal size, so the sequence of slot s is the record
+each of the N sequences its own slot from 0 to N - 1, without sorting or storing an order. One shuffle brings the
+sequences of a shard together in a partition, which writes them by slot. A shard is a file of records of equal size, so the sequence of slot s is the record
 ``s % rows`` of shard ``s // rows``: training reads shards from front to back and can resume at any slot.
 
 * Records are little-endian 16-bit ids; the last sequence of a document is filled up with the end id.
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from lobbylens.llm.permutation import permuted
 from lobbylens.llm.pieces import shared_encoder
-from lobbylens.sources.store import shared_dir
+from lobbylens.sources.store import checkpointed, shared_dir
 
 SEQUENCE = 512
 #: Sequences in a shard, which is then a file of 64 MB.
@@ -64,7 +64,7 @@ def token_sequences(docs: DataFrame, length: int = SEQUENCE, id_col: str = "doc_
 
 
 def in_training_order(sequences: DataFrame, key: int = 1, shard_rows: int = SHARD_ROWS) -> DataFrame:
-    """``sequences`` with a ``slot`` each, its ``shard`` and ``offset`` in bytes there, sorted by slot over all partitions.
+    """``sequences`` with a ``slot`` each, its ``shard`` and ``offset`` in bytes there, sorted by slot, a shard in each partition.
 
     The sequences are stored in the shared checkpoint folder first, so that each has one lasting number.
     """
@@ -86,38 +86,57 @@ def in_training_order(sequences: DataFrame, key: int = 1, shard_rows: int = SHAR
     placed = stored.mapInArrow(place, stored.select(*names).schema.add("slot", "long"))
     placed = placed.withColumn("shard", F.expr(f"slot div {shard_rows}"))
     placed = placed.withColumn("offset", F.expr(f"(slot % {shard_rows}) * octet_length(record)"))
-    # Slots are evenly spread by construction, so equal ranges of them are equal partitions.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return placed.repartitionByRange(parts, "slot").sortWithinPartitions("slot")
+    shards = max(1, -(-total // shard_rows))
+    return placed.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("slot")
 
 
-def write_shards(ordered: DataFrame, folder: str) -> DataFrame:
-    """Write every shard of ``ordered`` to ``folder`` as ``<shard>.bin``; return each one's file, first slot and records.
+def written_sequences(ordered: DataFrame, folder: str) -> DataFrame:
+    """Write every shard of ``ordered`` to ``folder`` as ``<shard>.bin``; return the sequences with ``file`` for ``record``.
 
-    A file appears under its name once it is complete, so a task that runs again does no harm.
+    Shards are written as the result is read. A file appears under its name once it is complete, so a task that runs again
+    does no harm.
     """
+    names = [x for x in ordered.columns if x != "record"]
 
-    def write(table: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = pafs.FileSystem.from_uri(folder)
-        shard = None
-        first, count = 0, 0
-        for batch in table:
-            if shard is None:
-                shard, first = batch["shard"][0].as_py(), batch["slot"][0].as_py()
+        name = None
+        for batch in (x for x in batches if x.num_rows):
+            if name is None:
+                name = f"{batch['shard'][0].as_py():08d}.bin"
                 files.create_dir(root)
-                part = f"{root}/.{shard}-{uuid.uuid4().hex}"
+                part = f"{root}/.{name}-{uuid.uuid4().hex}"
                 out = files.open_output_stream(part)
-            for record in batch["record"]:
-                out.write(record.as_buffer())
-            count += batch.num_rows
-        out.close()
-        files.move(part, f"{root}/{shard:08d}.bin")
-        yield pa.RecordBatch.from_arrays([pa.array([shard]), pa.array([f"{shard:08d}.bin"]), pa.array([first]), pa.array([count])], ["shard", "file", "first_slot", "records"])
+            out.write(b"".join(batch["record"].to_pylist()))
+            yield pa.RecordBatch.from_arrays([*(batch[x] for x in names), pa.array([f"{folder}/{name}"] * batch.num_rows)], [*names, "file"])
+        if name is not None:
+            out.close()
+            files.move(part, f"{root}/{name}")
+
+    return ordered.mapInArrow(write, ordered.select(*names).schema.add("file", "string"))
+
+
+def write_shards(ordered: DataFrame, folder: str) -> DataFrame:
+    """Write every shard of ``ordered`` to ``folder``; return each one's file, first slot and records."""
+    return written_sequences(ordered, folder).groupBy("shard", "file").agg(F.min("slot").alias("first_slot"), F.count("*").alias("records"))
+
+
+def with_records(written: DataFrame, length: int = SEQUENCE) -> DataFrame:
+    """Sequences in the order of their files, with the ``record`` that each has there."""
+    size = 2 * length
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (x for x in batches if x.num_rows):
+            files, path = pafs.FileSystem.from_uri(batch["file"][0].as_py())
+            with files.open_input_file(path) as file:
+                data = file.read_at(size * batch.num_rows, batch["offset"][0].as_py())
+            records = pa.Array.from_buffers(pa.binary(size), batch.num_rows, [None, pa.py_buffer(data)]).cast(pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns, records], [*batch.schema.names, "record"])
 
-    by_shard = ordered.select("shard", "slot", "record").repartition("shard").sortWithinPartitions("shard", "slot")
-    return by_shard.groupBy("shard").applyInArrow(write, "shard long, file string, first_slot long, records long")
+    return written.mapInArrow(read, written.select("*").schema.add("record", "binary"))
 
 
 def training_sequences_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document's token sequences as binary records in training order."""
-    return in_training_order(token_sequences(spark.read.parquet(f"{source_dir}/documents.parquet")))
+    """Store every document's token sequences as shards in training order; return each with its record, file and offset."""
+    ordered = in_training_order(token_sequences(spark.read.parquet(f"{source_dir}/documents.parquet")))
+    return with_records(checkpointed(written_sequences(ordered, f"{shared_dir(spark)}/training-{uuid.uuid4().hex}")))

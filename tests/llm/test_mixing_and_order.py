@@ -88,6 +88,16 @@ def test_shards_hold_every_sequence_at_its_slot(spark, tmp_path):
     assert ids[-1] == training_order.END_ID and encoder.decode(pa.array([ids[:-1]]))[0].as_py() == "some words " * 39
 
 
+def test_the_job_stores_its_shards(spark, sf001, monkeypatch):
+    whole = training_order.in_training_order
+    monkeypatch.setattr(training_order, "in_training_order", lambda sequences: whole(sequences, shard_rows=300))
+    rows = training_order.training_sequences_job(spark, sf001).collect()
+    assert [r.slot for r in rows] == list(range(len(rows))) and len({r.file for r in rows}) == -(-len(rows) // 300) > 1
+    stored = {name: open(name.removeprefix("file:"), "rb").read() for name in {r.file for r in rows}}
+    assert sum(map(len, stored.values())) == 1024 * len(rows)
+    assert all(stored[r.file][r.offset : r.offset + 1024] == r.record for r in rows)
+
+
 def test_mix_keeps_repeated_rows_and_documents_without_an_id(spark):
     rows = [(1, None, "a"), (1, None, "a"), (2, "one two", "a"), (2, "one two", "a"), (None, "", None), (None, "three", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
