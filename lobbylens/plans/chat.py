@@ -1,4 +1,7 @@
-"""Chat sentiment and language jobs for in-game and community chat."""
+"""Chat sentiment and language jobs for in-game and community chat.
+
+Jobs that get no sentiment model train one on the source's labelled messages; a source without any is scored by word lists.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +13,7 @@ from pyspark.sql import functions as F
 from lobbylens import config
 from lobbylens.functions import calendar, lookups, text
 from lobbylens.operators import language, sentiment
-from lobbylens.plans import silver
+from lobbylens.plans import chat_models, silver
 from lobbylens.sources.store import TableStore
 from lobbylens.sources.tables import Sources
 
@@ -60,6 +63,7 @@ def store_sentiment(store: TableStore, scored: DataFrame, prefix: str) -> DataFr
 def game_chat_sentiment_job(
     spark: SparkSession, source_dir: str, scorer: Scorer | None = None, detect: Detector = language.common_word_language
 ) -> DataFrame:
+    scorer = scorer or chat_models.trained_sentiment(spark, source_dir)
     scored = scored_chat(silver.clean_game_chat(Sources(spark, source_dir).chat_events), scorer, detect)
     return store_sentiment(TableStore.for_source(spark, source_dir), scored, "silver_chat")
 
@@ -67,6 +71,7 @@ def game_chat_sentiment_job(
 def community_chat_sentiment_job(
     spark: SparkSession, source_dir: str, scorer: Scorer | None = None, detect: Detector = language.common_word_language
 ) -> DataFrame:
+    scorer = scorer or chat_models.trained_sentiment(spark, source_dir)
     scored = scored_chat(silver.clean_community_chat(Sources(spark, source_dir).channel_messages), scorer, detect)
     return store_sentiment(TableStore.for_source(spark, source_dir), scored, "silver_community_chat")
 
@@ -87,6 +92,7 @@ def daily_server_mood(scored: DataFrame, connects: DataFrame) -> DataFrame:
 
 def daily_server_mood_job(spark: SparkSession, source_dir: str, scorer: Scorer | None = None) -> DataFrame:
     src = Sources(spark, source_dir)
+    scorer = scorer or chat_models.trained_sentiment(spark, source_dir)
     messages = silver.clean_game_chat(src.chat_events).where(text.non_blank(F.col("message")))
     return daily_server_mood(sentiment.with_scores(messages, "message", scorer), silver.clean_game_log(src.connect_events))
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from lobbylens import config
 from lobbylens.functions import text
 from lobbylens.operators import language, sentiment
-from lobbylens.sources.store import TableStore
-from lobbylens.sources.tables import Sources
+from lobbylens.sources.store import TableStore, path_exists
+from lobbylens.sources.tables import Sources, table_path
 
 #: Languages of chat that are written in Cyrillic letters.
 CYRILLIC = ("be", "bg", "mk", "ru", "sr", "uk")
@@ -34,9 +34,22 @@ def identify(samples: DataFrame) -> tuple[language.LanguageIdentifier, DataFrame
     return model, found.select("sample_id", "language", detected.alias("detected"))
 
 
+def sentiment_samples(samples: DataFrame) -> DataFrame:
+    """Labelled messages that a sentiment model can learn from."""
+    return samples.where(text.non_blank(F.col("message")) & F.col("sentiment").isin(*sentiment.CLASSES))
+
+
+def trained_sentiment(spark: SparkSession, source_dir: str) -> sentiment.SentimentModel | None:
+    """A model trained on all labelled messages of a source, or None if it has none."""
+    if not path_exists(spark, table_path(source_dir, "labelled_messages")):
+        return None
+    samples = sentiment_samples(Sources(spark, source_dir).labelled_messages)
+    return None if samples.isEmpty() else sentiment.SentimentModel.fit(samples)
+
+
 def judge_sentiment(samples: DataFrame) -> tuple[sentiment.SentimentModel, DataFrame]:
     """A model trained on the other samples, and the held-out ones with its chances, its class and that of the word lists."""
-    samples = samples.where(text.non_blank(F.col("message")) & F.col("sentiment").isin(*sentiment.CLASSES))
+    samples = sentiment_samples(samples)
     test = held_out(F.col("sample_id"))
     model = sentiment.SentimentModel.fit(samples.where(~test))
     by_words = sentiment.with_scores(samples.where(test), "message").withColumn("fallback", sentiment.likeliest_class())

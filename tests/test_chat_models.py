@@ -35,6 +35,17 @@ def test_sentiment_model_on_held_out_messages(spark, sf001):
     assert mood.agg(F.sum("messages")).first()[0] == chat.scored_chat(chat.silver.clean_game_chat(messages)).count()
 
 
+def test_chat_jobs_learn_from_labelled_messages(spark, tmp_path):
+    # Made-up chat lines, of words that no word list has.
+    words = {"positive": "brillig", "neutral": "wabe", "negative": "frumious"}
+    samples = [(k, f"{word} {k % 7}", "en", label) for k, (label, word) in enumerate(list(words.items()) * 30)]
+    spark.createDataFrame(samples, "sample_id long, message string, language string, sentiment string").write.parquet(f"{tmp_path}/labelled_messages.parquet")
+    posts = [(k, "general", "ann", word, "2025-01-01 10:00:00") for k, word in enumerate(words.values())]
+    spark.createDataFrame(posts, "message_id long, channel string, author string, message string, posted_at string").write.parquet(f"{tmp_path}/channel_messages.parquet")
+    scored = chat.community_chat_sentiment_job(spark, str(tmp_path)).withColumn("found", sentiment.likeliest_class())
+    assert {r.found: r.message for r in scored.collect()} == words
+
+
 def test_churn_scores_rank_held_out_players(spark, sf001):
     scored = churn.player_churn_job(spark, sf001).cache()
     auc = evaluation.roc_auc(scored.select(F.col("churned").alias("label"), "score")).first()[0]
