@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -104,6 +105,7 @@ def text_blocks(page: str) -> list[tuple[str, int, float, int, int]]:
     """Text, word count, link density, place and heading flag of each block of a page that has text."""
     blocks: list[tuple[str, int, float, int, int]] = []
     stack: list[tuple[str, int]] = [("", 1)]
+    opened: Counter[str] = Counter()
     text: list[str] = []
     linked: list[str] = []
     at, in_link, heading = 0, False, 0
@@ -143,10 +145,13 @@ def text_blocks(page: str) -> list[tuple[str, int, float, int, int]]:
                 close()
             if tag not in ("span", "p") or place != stack[-1][1]:
                 stack.append((tag, place))
-        elif any(name == tag for name, _ in stack[-64:]):
+                opened[tag] += 1
+        elif opened[tag]:
             close()
-            while stack.pop()[0] != tag:
-                pass
+            name = ""
+            while name != tag:
+                name, _ = stack.pop()
+                opened[name] -= 1
     if at < len(page):
         text.append(page[at:])
     close()

@@ -27,6 +27,11 @@ def test_pages_without_an_article_element_go_by_words_and_links():
     assert main_text(page, TREE) == "\n".join(["What happened here", body.strip(), body.strip()])
 
 
+def test_a_menu_ends_however_many_elements_it_leaves_open():
+    page = "<body><nav>" + "<div>" * 200 + "Home</nav><article><p>A story.</p></article>"
+    assert main_text(page, TREE) == "A story."
+
+
 def test_broken_pages():
     assert [main_text(x, TREE) for x in (None, "", "<", "<article>a < b &am", "<article>x<p", "<article>y<!-- z", "<article><p a='>q")][:4] == ["", "", "", "a < b &am"]
     assert main_text("<article>" + "<div class='x" * 20_000, TREE) == ""
