@@ -14,6 +14,7 @@ so shards are disjoint, and each shard shuffles its own blocks.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -45,6 +46,24 @@ def targets(sizes: Sequence[int], weights: Sequence[float], most: float = EPOCHS
     return out
 
 
+def drawn(good: int, bad: int, take: int, rng: np.random.Generator) -> int:
+    """How many of ``take`` things drawn at random from ``good`` and ``bad`` ones are good, for counts of any size.
+
+    The chances around the likeliest number follow from their ratios; those left out add up to less than a double can tell.
+    """
+    low, high, total = max(0, take - bad), min(take, good), good + bad
+    if low == high:
+        return low
+    likeliest = (take + 1) * (good + 1) // (total + 2)
+    reach = 50 + int(12 * math.sqrt(take * good * bad * (total - take) / total**2 / (total - 1)))
+    first, last = max(low, likeliest - reach), min(high, likeliest + reach)
+    k = np.arange(last - first, dtype=np.float64)
+    ratios = (good - first - k) / (first + 1 + k) * ((take - first - k) / (bad - take + first + 1 + k))
+    logs = np.concatenate([[0.0], np.cumsum(np.log(ratios))])
+    upto = np.cumsum(np.exp(logs - logs.max()))
+    return first + min(int(np.searchsorted(upto, rng.random() * upto[-1], "right")), last - first)
+
+
 def split_quotas(blocks: np.ndarray, shards: int, rng: np.random.Generator) -> np.ndarray:
     """How many blocks of each source each shard gets: rows are shards, whose totals differ by one at most."""
     if shards == 1:
@@ -52,9 +71,11 @@ def split_quotas(blocks: np.ndarray, shards: int, rng: np.random.Generator) -> n
     half = shards // 2
     total = int(blocks.sum())
     take = total * half // shards
-    # The generator draws from less than a billion blocks; larger sources are drawn in groups of equal size.
-    unit = max(1, -(-total // 900_000_000))
-    left = blocks * take // max(total, 1) if unit > 1 else rng.multivariate_hypergeometric(blocks, take, method="marginals")
+    left, rest = np.zeros_like(blocks), total
+    for k, own in enumerate(blocks.tolist()):
+        rest -= own
+        left[k] = drawn(own, rest, take, rng)
+        take -= int(left[k])
     return np.concatenate([split_quotas(left, half, rng), split_quotas(blocks - left, shards - half, rng)])
 
 

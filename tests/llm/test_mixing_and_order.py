@@ -20,6 +20,15 @@ def test_targets_stop_at_three_times_the_size():
     assert mixing.targets([0, 8], [5, 2]) == [0.0, 8.0] and mixing.targets([], []) == []
 
 
+def test_shards_are_equal_for_sources_of_any_size():
+    for blocks in ([7, 0, 30, 1], [5000, 300, 20], [3_000_000_001, 1_234_567_891, 17]):
+        quotas = mixing.split_quotas(np.array(blocks), 12, np.random.default_rng(3))
+        assert quotas.sum(axis=0).tolist() == blocks and quotas.min() >= 0 and np.ptp(quotas.sum(axis=1)) <= 1
+    rng = np.random.default_rng(4)
+    found = np.bincount([mixing.drawn(4, 6, 5, rng) for _ in range(20_000)], minlength=5) / 20_000
+    assert np.abs(found - np.array([6, 60, 120, 60, 6]) / 252).max() < 0.015
+
+
 def test_mix_meets_its_targets_and_shards_share_no_words(spark):
     rows = [(k, "w " * (k % 97 * 9), [None, "a", "b", "é", "c"][0 if k % 50 == 0 else 1 + (k % 7 > 4) + (k % 11 > 7)]) for k in range(900)]
     docs = spark.createDataFrame([*rows, (9000, None, "a"), (9001, "", "only")], "doc_id long, text string, source string")
