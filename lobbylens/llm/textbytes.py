@@ -56,7 +56,7 @@ def segments(offsets: np.ndarray, most: int = SEGMENT_BYTES) -> Iterator[tuple[i
 
 
 def _power_table(base: int, length: int) -> np.ndarray:
-    if len(_powers.get(base, ())) < length:
+    if base not in _powers or len(_powers[base]) < length:
         table = np.full(max(length, SEGMENT_BYTES + 1), base, np.uint64)
         table[0] = 1
         _powers[base] = np.cumprod(table)
