@@ -193,6 +193,6 @@ def personal_data_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document: how many spans of each exact kind it holds, their SHA-256, and all spans."""
     found = find_personal_data(spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text"))
     exact = [kind.name for kind in EXACT]
-    counts = [F.size(F.filter("spans", lambda x, own=name: x["kind"] == own)).cast("long").alias(f"n_{name}") for name in exact]
+    counts = [F.expr(f"CAST(size(filter(spans, x -> x.kind = '{name}')) AS LONG) AS n_{name}") for name in exact]
     base = span_list(F.filter("spans", lambda x: x["kind"].isin(exact)))
     return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"))

@@ -1,5 +1,6 @@
 """Personal data in texts that are made up for these tests, against plain backtracking expressions."""
 
+import hashlib
 import re
 
 import pytest
@@ -72,3 +73,16 @@ def test_table_with_odd_rows(spark):
         (1, None, ()), (2, "", ()), (2, "write to é<email>!", (("email", 10, 26),)), (None, "<phone>", (("phone", 0, 17),)),
     }
     assert personal_data.find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_job_counts_exact_kinds_and_digests_them(spark, odd):
+    texts = dict(spark.read.parquet(f"{odd}/documents.parquet").select("doc_id", "text").collect())
+    total = 0
+    for row in personal_data.personal_data_job(spark, odd).collect():
+        found = [x[:3] for x in personal_data.spans(texts[row.doc_id])]
+        exact = [x for x in found if x[0] in PLAIN]
+        total += len(exact)
+        assert [row[f"n_{kind}"] for kind in PLAIN] == [sum(x[0] == kind for x in exact) for kind in PLAIN]
+        assert row.base_sha256 == hashlib.sha256(",".join("%s:%d:%d" % x for x in exact).encode()).hexdigest()
+        assert row.spans == ",".join("%s:%d:%d" % x for x in found)
+    assert total
