@@ -66,7 +66,8 @@ def seeding_fill_times(
     moments = full.withColumn("filled", F.col("at")).unionByName(
         asked.select("server_id", "at").distinct().withColumn("filled", F.lit(None).cast("bigint"))
     )
-    onward = Window.partitionBy("server_id").orderBy("at").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    # Read backwards, the earliest minute so far is a running minimum; a frame up to the end would be read anew for each row.
+    onward = Window.partitionBy("server_id").orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     fills = moments.withColumn("next", F.min("filled").over(onward)).where("filled IS NULL").drop("filled")
     out = asked.join(fills, ["server_id", "at"], "left").withColumn("filled_at", minute_time("next"))
     waited = F.floor(calendar.whole_seconds_between(F.col("called_at"), F.col("filled_at")) / 60)
