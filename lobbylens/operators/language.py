@@ -143,13 +143,21 @@ def common_word_language(value: Column, words: dict[str, tuple[str, ...]] = COMM
 
     Text without letters, or without any listed word, gives ``unknown``.
     """
+    def likeliest(tokens: Column) -> Column:
+        hits = [
+            F.struct(F.size(F.filter(tokens, _one_of(ws))).alias("n"), F.lit(-i).alias("order"), F.lit(code).alias("code"))
+            for i, (code, ws) in enumerate(words.items())
+        ]
+        return F.greatest(*hits)
+
     tokens = F.split(F.lower(F.coalesce(value, F.lit(""))), r"[^\p{L}]+")
-    hits = [
-        F.struct(F.size(F.filter(tokens, _one_of(ws))).alias("n"), F.lit(-i).alias("order"), F.lit(code).alias("code"))
-        for i, (code, ws) in enumerate(words.items())
-    ]
-    best = F.greatest(*hits)
-    return F.when(text.has_letter(value) & (best["n"] > 0), best["code"]).otherwise(F.lit(config.UNKNOWN_LANGUAGE))
+    # Inside a lambda its argument is a value: the words are split once, not anew for each language.
+    best = F.transform(F.array(tokens), likeliest)
+    return F.get(F.transform(best, lambda x: F.when(x["n"] > 0, x["code"]).otherwise(F.lit(config.UNKNOWN_LANGUAGE))), F.lit(0))
+
+
+def _one_of(words: tuple[str, ...]):
+    return lambda t: t.isin(*words)
 
 
 #: Words that a message without any known function word needs before the trained model may name its language.
@@ -157,21 +165,16 @@ MODEL_WORDS = 8
 
 
 def chat_language(value: Column, by_model: Column) -> Column:
-    """The language of a chat message: by script, by function words, or else by a model that knows few languages.
+    """The language of a chat message: by function words, by script, or else by a model that knows few languages.
 
     A long message without a function word of any listed language, in the letters that western European languages use,
     takes ``by_model``; a short one is ``unknown``.
     """
-    by_words = common_word_language(value)
     words = F.regexp_count(value, F.lit(r"\p{L}+"))
     other_letters = value.rlike(r"[\p{L}&&[^a-zA-ZàâäæáçéèêëîïíñôöœóßùûüúÿÀÂÄÆÁÇÉÈÊËÎÏÍÑÔÖŒÓÙÛÜÚŸ]]")
-    return (
-        F.when(by_words != config.UNKNOWN_LANGUAGE, by_words)
-        .when(value.rlike(r"\p{IsCyrillic}"), "ru")
+    without = (
+        F.when(value.rlike(r"\p{IsCyrillic}"), "ru")
         .when((words >= MODEL_WORDS) & ~other_letters, by_model)
         .otherwise(config.UNKNOWN_LANGUAGE)
     )
-
-
-def _one_of(words: tuple[str, ...]):
-    return lambda t: t.isin(*words)
+    return F.coalesce(F.nullif(common_word_language(value), F.lit(config.UNKNOWN_LANGUAGE)), without)

@@ -1,6 +1,7 @@
 """Chat sentiment and language jobs for in-game and community chat.
 
-Jobs that get no sentiment model train one on the source's labelled messages; a source without any is scored by word lists.
+Jobs that get no models use the newest ones stored for the source. If there are none, they train them on its labelled messages
+and store them; a source without any such message is judged by word lists.
 """
 
 from __future__ import annotations
@@ -37,7 +38,8 @@ def scored_chat(
     scored = sentiment.with_scores(kept, "message", scorer)
     if isinstance(detect, language.LanguageIdentifier):
         letters = scored.withColumn("_letters", text.letters_only(F.col("message")))
-        scored = detect.detect(letters, "_letters").drop("_letters")
+        scored = detect.detect(letters, "_letters")
+        scored = scored.withColumn("language", chat_models.known_script(F.col("_letters"), F.col("language"))).drop("_letters")
     else:
         scored = scored.withColumn("language", detect(F.col("message")))
     return scored.withColumn("language_name", lookups.language_name(F.col("language")))
@@ -61,17 +63,19 @@ def store_sentiment(store: TableStore, scored: DataFrame, prefix: str) -> DataFr
 
 
 def game_chat_sentiment_job(
-    spark: SparkSession, source_dir: str, scorer: Scorer | None = None, detect: Detector = language.common_word_language
+    spark: SparkSession, source_dir: str, scorer: Scorer | None = None, detect: Detector | None = None
 ) -> DataFrame:
     scorer = scorer or chat_models.trained_sentiment(spark, source_dir)
+    detect = detect or chat_models.trained_language(spark, source_dir) or language.common_word_language
     scored = scored_chat(silver.clean_game_chat(Sources(spark, source_dir).chat_events), scorer, detect)
     return store_sentiment(TableStore.for_source(spark, source_dir), scored, "silver_chat")
 
 
 def community_chat_sentiment_job(
-    spark: SparkSession, source_dir: str, scorer: Scorer | None = None, detect: Detector = language.common_word_language
+    spark: SparkSession, source_dir: str, scorer: Scorer | None = None, detect: Detector | None = None
 ) -> DataFrame:
     scorer = scorer or chat_models.trained_sentiment(spark, source_dir)
+    detect = detect or chat_models.trained_language(spark, source_dir) or language.common_word_language
     scored = scored_chat(silver.clean_community_chat(Sources(spark, source_dir).channel_messages), scorer, detect)
     return store_sentiment(TableStore.for_source(spark, source_dir), scored, "silver_community_chat")
 
@@ -142,7 +146,9 @@ def chat_messages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def detect_chat_languages(spark: SparkSession, source_dir: str) -> DataFrame:
-    model = language.LanguageIdentifier.fit(Sources(spark, source_dir).documents)
+    store = TableStore.for_source(spark, source_dir)
+    documents = Sources(spark, source_dir).documents
+    model = chat_models.newest(store, language.LanguageIdentifier, "models_document_language", lambda: language.LanguageIdentifier.fit(documents))
     detected = model.detect(chat_messages(spark, source_dir), "message")
     detected = detected.withColumn("language", language.chat_language(F.col("message"), F.col("language")))
     return detected.withColumn("language_name", lookups.language_name(F.col("language")))

@@ -35,7 +35,7 @@ def test_sentiment_model_on_held_out_messages(spark, sf001):
     assert mood.agg(F.sum("messages")).first()[0] == chat.scored_chat(chat.silver.clean_game_chat(messages)).count()
 
 
-def test_chat_jobs_learn_from_labelled_messages(spark, tmp_path):
+def test_chat_jobs_learn_from_labelled_messages_once(spark, tmp_path, monkeypatch):
     # Made-up chat lines, of words that no word list has.
     words = {"positive": "brillig", "neutral": "wabe", "negative": "frumious"}
     samples = [(k, f"{word} {k % 7}", "en", label) for k, (label, word) in enumerate(list(words.items()) * 30)]
@@ -44,6 +44,15 @@ def test_chat_jobs_learn_from_labelled_messages(spark, tmp_path):
     spark.createDataFrame(posts, "message_id long, channel string, author string, message string, posted_at string").write.parquet(f"{tmp_path}/channel_messages.parquet")
     scored = chat.community_chat_sentiment_job(spark, str(tmp_path)).withColumn("found", sentiment.likeliest_class())
     assert {r.found: r.message for r in scored.collect()} == words
+    assert {r.language for r in scored.collect()} == {"en"}
+
+    def untrained(*args, **kwargs):
+        raise AssertionError("a second run must use the stored models")
+
+    monkeypatch.setattr(sentiment.SentimentModel, "fit", untrained)
+    monkeypatch.setattr(language.LanguageIdentifier, "fit", untrained)
+    again = chat.community_chat_sentiment_job(spark, str(tmp_path)).withColumn("found", sentiment.likeliest_class())
+    assert {r.found: r.message for r in again.collect()} == words
 
 
 def test_churn_scores_rank_held_out_players(spark, sf001):
@@ -56,3 +65,14 @@ def test_churn_scores_rank_held_out_players(spark, sf001):
 @pytest.mark.parametrize("job", [chat_models.chat_language_identifier_job, chat_models.chat_sentiment_model_job, churn.player_churn_job, chat.daily_server_mood_job])
 def test_odd_tables(spark, odd, job):
     assert job(spark, odd).count() >= 0
+
+
+def test_detected_languages_and_their_counts_agree(spark, sf001):
+    found = chat.chat_language_detect_job(spark, sf001)
+    assert found.columns == ["source", "channel", "message", "language", "language_name"]
+    counts = {(r.source, r.language): r["count"] for r in found.groupBy("source", "language").count().collect()}
+    assert {(r.source, r.language): r.messages for r in chat.language_frequencies_job(spark, sf001).collect()} == counts
+    assert sum(counts.values()) == chat.chat_messages(spark, sf001).count()
+    # Most chat is English; calls without letters have no language.
+    assert max((n, code) for (source, code), n in counts.items() if source == "game" and code != "unknown")[1] == "en"
+    assert found.where(r"language != 'unknown' AND NOT message RLIKE '\\p{L}'").count() == 0

@@ -59,8 +59,8 @@ def test_nobody_plays_together(spark):
 def test_a_planted_effect_lies_in_its_range(spark):
     # 40 connects in any two hours of an evening, and 20 or 30 more after a call: 25 on average over the 22 days with one.
     connects, calls = [], []
-    for day in range(88):
-        called = day % 4 == 1
+    for day in range(90):
+        called = day < 88 and day % 4 == 1
         if called:
             calls += [("BMOD", "chat", 1, "ann", DAY.replace(tzinfo=dt.timezone.utc) + dt.timedelta(days=day, hours=19))] * 2
         connects += [(DAY + dt.timedelta(days=day, hours=17, minutes=3 * k), 4, "m", 1, "p", "BMOD") for k in range(120)]
