@@ -81,9 +81,10 @@ def train(labelled: DataFrame, key: Column, sample: int = SAMPLE) -> tuple[list[
     return [r.lang for r in rows], table
 
 
-def predict(docs: DataFrame, languages: list[str], table: np.ndarray, text_col: str = "text") -> DataFrame:
-    """``docs`` without its text, with ``lang_pred`` and ``score``, the model's probability of that language."""
-    names = [x for x in docs.columns if x not in (text_col, "lang_pred", "score")]
+def predict(docs: DataFrame, languages: list[str], table: np.ndarray, text_col: str = "text", keep_text: bool = False) -> DataFrame:
+    """``docs`` with ``lang_pred`` and ``score``, the model's probability of that language; without its text unless kept."""
+    dropped = {"lang_pred", "score"} if keep_text else {text_col, "lang_pred", "score"}
+    names = [x for x in docs.columns if x not in dropped]
     model = docs.sparkSession.sparkContext.broadcast(table)
     codes = np.array([*languages, UNKNOWN], object)
 
@@ -104,7 +105,7 @@ def predict(docs: DataFrame, languages: list[str], table: np.ndarray, text_col:
             )
 
     schema = docs.select(*names).schema.add("lang_pred", "string").add("score", "double")
-    return docs.select(*names, text_col).mapInArrow(score, schema)
+    return docs.select(*dict.fromkeys([*names, text_col])).mapInArrow(score, schema)
 
 
 def document_languages_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -139,16 +139,23 @@ def mix(docs: DataFrame, key: int = 1, shards: int = SHARDS, id_col: str = "doc_
 
 
 def mixed_documents(docs: DataFrame, key: int = 1) -> DataFrame:
-    """``docs`` as the mix has them: a document is repeated for every epoch that takes at least half of it.
+    """``docs`` as the mix has them, by output shard and in its order: each epoch that takes at least half of a document has it.
 
-    Rows with equal ids are repeated alike. A document without an id is kept once.
+    A source with a target always has a document: if no epoch takes half of one, the one taken most is there. A document
+    stands where the block that takes most of it does. Rows with equal ids are repeated alike. A document without an id is
+    kept once.
     """
-    taken = mix(docs, key).groupBy("row", "doc_id", "size", "epoch").agg(F.sum("n_words").alias("n_words"))
-    copies = taken.where("size > 0 AND 2 * n_words >= size").groupBy("row", "doc_id").agg(F.count("*").alias("copies"))
-    copies = copies.groupBy(F.col("doc_id").alias("_taken_id")).agg(F.max("copies").alias("_copies"))
-    out = docs.join(copies, F.col("doc_id") == F.col("_taken_id"), "left").where("_copies IS NOT NULL OR doc_id IS NULL")
-    times = F.coalesce(F.col("_copies"), F.lit(1).cast("long"))
-    return out.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), times))).select(*docs.columns)
+    where = F.max_by(F.struct("shard", "place"), "n_words").alias("where")
+    taken = mix(docs, key).where("n_words > 0").groupBy("source_no", "row", "doc_id", "size", "epoch").agg(F.sum("n_words").alias("n_words"), where)
+    taken = checkpointed(taken.withColumn("most", F.expr("2 * n_words >= size")))
+    order = F.struct(F.expr("n_words / size"), -F.col("row"), -F.col("epoch"))
+    alone = taken.groupBy("source_no").agg(F.max("most").alias("any"), F.max_by(F.struct("row", "epoch"), order).alias("only")).where("NOT any")
+    chosen = taken.where("most").unionByName(taken.join(alone, "source_no").where("row = only.row AND epoch = only.epoch").select(*taken.columns))
+    places = chosen.groupBy("row", "doc_id").agg(F.collect_list("where").alias("places"))
+    places = places.groupBy(F.col("doc_id").alias("_taken_id")).agg(F.max_by("places", F.struct(F.size("places"), "row")).alias("_places"))
+    out = docs.join(places, F.col("doc_id") == F.col("_taken_id"), "left").where("_places IS NOT NULL OR doc_id IS NULL")
+    out = out.withColumn("_at", F.explode_outer("_places"))
+    return out.repartition(F.col("_at.shard")).sortWithinPartitions("_at.shard", "_at.place").select(*docs.columns)
 
 
 def taken_words(docs: DataFrame, key: int = 1) -> DataFrame:

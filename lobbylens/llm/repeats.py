@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 from lobbylens.llm.textbytes import words
 
 WINDOW = 13
-CHUNK_BYTES = 12 << 20
+CHUNK_BYTES = 6 << 20
 #: Word positions whose hashes one task compares at a time.
-RANGE_KEYS = 4_000_000
+RANGE_KEYS = 2_000_000
 _NO_ID = np.iinfo(np.int64).max
 _PACKED = "range long, chunk long, keys binary, ids binary"
 

@@ -114,3 +114,17 @@ def test_mix_keeps_repeated_rows_and_documents_without_an_id(spark):
     assert sorted(((r["doc_id"] or 0, r["size"]) for r in taken)) == [(0, 0), (0, 1), (1, 0), (1, 0), (2, 2), (2, 2)]
     assert all(r["taken"] <= 3 * r["size"] for r in taken)
     assert mixing.mixed_documents(docs).where("doc_id IS NULL").count() == 2
+
+
+def test_every_source_with_a_target_keeps_a_document(spark):
+    rows = [(0, "long", "word " * 5000)] + [(k, "even" if k % 2 else "short", "word " * 10) for k in range(1, 1001)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    found = mixing.mixed_documents(docs).collect()
+    assert {r.source for r in found} == {"long", "even", "short"} and {tuple(r) for r in found} <= set(rows)
+    assert mixing.mixed_documents(docs.limit(0)).count() == 0
+
+
+def test_the_mix_keeps_copies_of_a_document_apart(spark):
+    rows = [(k, "small" if k < 200 else "large", "word " * 50) for k in range(4000)]
+    found = [r.doc_id for r in mixing.mixed_documents(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()]
+    assert len(found) > len(set(found)) and sum(a == b for a, b in zip(found, found[1:])) < 5
