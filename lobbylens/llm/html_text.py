@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Blocks that people judged: words, link density; the same of the block before and after; place (2 in an article, 1 open
+#: Typical blocks of article pages and of pages without an article element, made up and judged by hand: words, link density; the same of the block before and after; place (2 in an article, 1 open
 #: page, 0 in an element for something else); whether it is a heading; whether it belongs to the main text.
 LABELLED_BLOCKS = """
 1 1.0  0 0.0  1 1.0  0 0  0
@@ -61,6 +61,18 @@ LABELLED_BLOCKS = """
 26 0.05  70 0.0  3 1.0  1 0  1
 22 0.0  0 0.0  0 0.0  1 0  1
 140 0.2  3 1.0  2 1.0  1 0  1
+30 1.0  30 1.0  12 0.0  1 0  0
+28 1.0  60 0.0  30 1.0  1 0  0
+31 0.95  28 1.0  45 0.0  1 0  0
+60 0.8  40 0.0  50 0.9  1 0  0
+45 1.0  0 0.0  2 0.0  1 0  0
+2 0.0  60 0.0  45 0.0  1 0  1
+2 0.0  48 0.1  3 0.0  1 0  1
+3 0.0  2 0.0  52 0.0  1 0  1
+4 0.0  55 0.0  38 0.1  1 0  1
+1 0.0  35 0.0  70 0.0  1 0  1
+2 0.0  0 0.0  2 1.0  1 0  0
+2 0.0  4 0.0  0 0.0  1 0  0
 """
 
 _TOKEN = re.compile(
@@ -83,6 +95,8 @@ _OTHER_NAMES = re.compile(_NAMES.format(
     "|newsletter|subscribe|signup|login|social|share|sharing|related|recommend\\w*|comments?|disqus|repl(?:y|ies)|respond|popup"
     "|modal|toolbar|pagination|pager|navigation|complementary|contentinfo|search"
 ), re.I)
+#: Names that tell of something else on the page, or of a state, rather than what the element is.
+_STATES = re.compile(r"(?:has|no|with|without|is|hide|show)[-_]\S*|\S*[-_](?:open|closed|enabled|disabled|active|layout|on|off)", re.I)
 _AROUND_NAMES = re.compile(_NAMES.format("header|masthead"), re.I)
 _ATTRIBUTES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)|(?:^|\s)(hidden)(?=[\s=/]|$)""", re.I)
 
@@ -91,7 +105,8 @@ def _place(tag: str, attributes: str, outer: int) -> int:
     """The kind of place inside an element: 2 in an article, 1 open page, 0 in something else, -1 there for good."""
     if outer == -1:
         return -1
-    names = [(m[2].strip("\"'"), m[3]) for m in _ATTRIBUTES.finditer(attributes)] if attributes and tag != "body" else []
+    found = _ATTRIBUTES.finditer(attributes) if attributes and tag != "body" else ()
+    names = [(" ".join(x for x in (m[2] or "").strip("\"'").split() if not _STATES.fullmatch(x)), m[3]) for m in found]
     if tag in _OTHER or any(hidden or _OTHER_NAMES.search(name) for name, hidden in names):
         return -1
     if tag in ("article", "main"):
@@ -120,6 +135,17 @@ def text_blocks(page: str) -> list[tuple[str, int, float, int, int]]:
             text.clear()
             linked.clear()
 
+    def leave(tag: str) -> None:
+        """Close the innermost open ``tag`` and all that it holds."""
+        at = len(stack) - 1
+        while stack[at][0] != tag:
+            at -= 1
+        if stack[at - 1][1] != stack[-1][1]:
+            close()
+        for name, _ in stack[at:]:
+            opened[name] -= 1
+        del stack[at:]
+
     for token in _TOKEN.finditer(page):
         if token.start() > at:
             text.append(page[at : token.start()])
@@ -137,21 +163,17 @@ def text_blocks(page: str) -> list[tuple[str, int, float, int, int]]:
         if tag in _BLOCKS or tag in _OTHER:
             close()
             heading = int(not ends and len(tag) == 2 and tag[0] == "h" and tag[1] in "123456")
-        if tag not in _HOLDERS or tag == "p" and not token[4]:
-            continue
         if not ends:
-            place = _place(tag, token[4] or token[7] or "", stack[-1][1])
-            if place != stack[-1][1] and tag in ("span", "p"):
-                close()
-            if tag not in ("span", "p") or place != stack[-1][1]:
+            if tag in _BLOCKS and opened["p"]:
+                leave("p")
+            if tag in _HOLDERS:
+                place = _place(tag, token[4] or token[7] or "", stack[-1][1])
+                if place != stack[-1][1]:
+                    close()
                 stack.append((tag, place))
                 opened[tag] += 1
         elif opened[tag]:
-            close()
-            name = ""
-            while name != tag:
-                name, _ = stack.pop()
-                opened[name] -= 1
+            leave(tag)
     if at < len(page):
         text.append(page[at:])
     close()

@@ -32,6 +32,24 @@ def test_a_menu_ends_however_many_elements_it_leaves_open():
     assert main_text(page, TREE) == "A story."
 
 
+def test_an_advert_ends_with_its_paragraph():
+    assert main_text("<article><p>One.</p><p class='ad'>Buy <span>this</span></p><p>Two.</p>", TREE) == "One.\nTwo."
+    assert main_text("<article>One <span class='ad'>buy <span>this</span> now</span> two.<p class=ad>Buy<div>Three.", TREE) == "One\ntwo.\nThree."
+
+
+def test_names_of_a_state_are_not_what_an_element_is():
+    for name in ("wrapper has-sidebar", "no-sidebar", "with-ads"):
+        assert main_text(f"<div class='{name}'><article class='post comments-open'><p>A story.</p></article></div>", TREE) == "A story."
+    assert main_text("<div class='left sidebar'><article><p>A story.</p></article></div>", TREE) == ""
+
+
+def test_link_density_decides_on_open_pages():
+    words = "These are the words of a long paragraph that goes on and on without any link in it. " * 3
+    links = "<p><a href=x>" + "headline of another story " * 8 + "</a></p>"
+    page = f"<div><p>{words}</p><ul><li>Two words</li></ul><p>{words}</p></div><div>{links}{links}</div>"
+    assert main_text(page, TREE) == "\n".join([words.strip(), "Two words", words.strip()])
+
+
 def test_broken_pages():
     assert [main_text(x, TREE) for x in (None, "", "<", "<article>a < b &am", "<article>x<p", "<article>y<!-- z", "<article><p a='>q")][:4] == ["", "", "", "a < b &am"]
     assert main_text("<article>" + "<div class='x" * 20_000, TREE) == ""
