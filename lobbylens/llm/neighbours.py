@@ -20,11 +20,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-SHARD_ROWS = 4096
-QUERY_ROWS = 4096
+SHARD_ROWS = 16_384
+QUERY_ROWS = 1024
 PROJECTIONS = 96
-#: Windows that a vector must lie in; one at the distance of the windows' half width does with a probability of 0.999.
-COLLISIONS = 51
+#: Windows that a vector must lie in; one at the distance of the windows' half width does with a probability of 0.95, nearer
+#: ones more surely. Of vectors at a right angle to the query, one in eight does when the best found have a cosine of 0.45.
+COLLISIONS = 58
 WIDENING = 1.3
 
 
@@ -54,7 +55,7 @@ def _search(k: int):
                 norm = np.sqrt((vector * vector).sum())
                 centres = (vector / norm) @ lines
                 low = high = np.array([np.searchsorted(a, c) for a, c in zip(arrays, centres)])
-                hits, scores, half = np.zeros(len(ids), np.int32), np.full(len(ids), -np.inf), 0.02
+                hits, scores, half, needed = np.zeros(len(ids), np.int32), np.full(len(ids), -np.inf), 0.02, math.inf
                 scores[ids == query] = np.nan
                 while True:
                     wider = [np.searchsorted(a, (c - half, c + half)) for a, c in zip(arrays, centres)]
@@ -67,11 +68,13 @@ def _search(k: int):
                     known = np.flatnonzero(scores > -np.inf)
                     if len(known) >= k:
                         worst = np.partition(scores[known], len(known) - k)[len(known) - k]
-                        if half >= math.sqrt(max(0.0, 2 - 2 * worst)):
+                        needed = math.sqrt(max(0.0, 2 - 2 * worst))
+                        if half >= needed:
                             break
                     if (high - low).min() == len(ids):
                         break
-                    half *= WIDENING
+                    # Windows wider than needed would let in most of the shard.
+                    half = min(half * WIDENING, needed)
                 best = known[np.lexsort((ids[known], -scores[known]))[:k]]
                 found += [(query, int(ids[x]), float(scores[x])) for x in best]
         query_ids, vec_ids, scores = zip(*found) if found else ((), (), ())
