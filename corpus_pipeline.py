@@ -19,9 +19,14 @@ LEAST_SCORE = 0.5
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters or in no language that the labelled ones speak."""
-    model = language_id.train(docs.select("doc_id", "text", "lang"), F.col("doc_id"))
-    judged = language_id.predict(docs.withColumn("_text", F.col("text")), *model, text_col="_text")
+    """Drop documents without letters or in no language that the labelled ones speak.
+
+    If none is labelled, no language is known, and every document with a letter stays.
+    """
+    languages, table = language_id.train(docs.select("doc_id", "text", "lang"), F.col("doc_id"))
+    if not languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = language_id.predict(docs, languages, table, keep_text=True)
     return judged.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select(*docs.columns)
 
 
