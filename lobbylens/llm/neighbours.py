@@ -26,7 +26,8 @@ PROJECTIONS = 96
 #: Windows that a vector must lie in; one at the distance of the windows' half width does with a probability of 0.95, nearer
 #: ones more surely. Of vectors at a right angle to the query, one in eight does when the best found have a cosine of 0.45.
 COLLISIONS = 58
-WIDENING = 1.3
+#: Half width of the first windows on lines that unit vectors spread over by about 1, and how much each round adds.
+FIRST_HALF, WIDENING = 0.3, 1.5
 
 
 def usable(vector: Column) -> Column:
@@ -55,7 +56,7 @@ def _search(k: int):
                 norm = np.sqrt((vector * vector).sum())
                 centres = (vector / norm) @ lines
                 low = high = np.array([np.searchsorted(a, c) for a, c in zip(arrays, centres)])
-                hits, scores, half, needed = np.zeros(len(ids), np.int32), np.full(len(ids), -np.inf), 0.02, math.inf
+                hits, scores, half, needed = np.zeros(len(ids), np.int32), np.full(len(ids), -np.inf), FIRST_HALF, math.inf
                 scores[ids == query] = np.nan
                 while True:
                     wider = [np.searchsorted(a, (c - half, c + half)) for a, c in zip(arrays, centres)]
