@@ -1,4 +1,4 @@
-"""Who is online together: players per server and minute, how fast calls fill servers, and maps that share players."""
+"""Who is online together: players per server and minute, how fast calls fill servers, who starts crowds, and maps that share players."""
 
 from __future__ import annotations
 
@@ -9,9 +9,12 @@ from lobbylens import config
 from lobbylens.functions import calendar
 from lobbylens.operators import sessions
 from lobbylens.plans import gold, silver
+from lobbylens.sources.store import checkpointed
 from lobbylens.sources.tables import Sources
 
 ENOUGH_PLAYERS = 10
+#: Minutes after an arrival in which a crowd counts as its success.
+FILL_MINUTES = 60
 
 
 def minute_at_or_after(wall: Column) -> Column:
@@ -43,6 +46,15 @@ def concurrent_players(paired: DataFrame) -> DataFrame:
     return held.select("server_id", minute_time("at").alias("minute"), "players")
 
 
+def next_full_minute(asked: DataFrame, online: DataFrame, enough: int = ENOUGH_PLAYERS) -> DataFrame:
+    """``asked`` (distinct ``server_id`` and ``at``) with ``next``, the first minute from ``at`` on with ``enough`` players."""
+    full = online.where(F.col("players") >= enough).select("server_id", minute_at_or_after(F.col("minute")).alias("at"))
+    moments = full.withColumn("filled", F.col("at")).unionByName(asked.withColumn("filled", F.lit(None).cast("bigint")))
+    # Read backwards, the earliest minute so far is a running minimum; a frame up to the end would be read anew for each row.
+    onward = Window.partitionBy("server_id").orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return moments.withColumn("next", F.min("filled").over(onward)).where("filled IS NULL").drop("filled")
+
+
 def seeding_fill_times(
     calls: DataFrame, online: DataFrame, enough: int = ENOUGH_PLAYERS, servers: dict[int, str] = config.SERVERS
 ) -> DataFrame:
@@ -62,18 +74,37 @@ def seeding_fill_times(
         .select("author", "called_at", "game_type", F.col("server.id").alias("server_id"))
         .withColumn("at", minute_at_or_after(F.col("called_at")))
     )
-    full = online.where(F.col("players") >= enough).select("server_id", minute_at_or_after(F.col("minute")).alias("at"))
-    moments = full.withColumn("filled", F.col("at")).unionByName(
-        asked.select("server_id", "at").distinct().withColumn("filled", F.lit(None).cast("bigint"))
-    )
-    # Read backwards, the earliest minute so far is a running minimum; a frame up to the end would be read anew for each row.
-    onward = Window.partitionBy("server_id").orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    fills = moments.withColumn("next", F.min("filled").over(onward)).where("filled IS NULL").drop("filled")
+    fills = next_full_minute(asked.select("server_id", "at").distinct(), online, enough)
     out = asked.join(fills, ["server_id", "at"], "left").withColumn("filled_at", minute_time("next"))
     waited = F.floor(calendar.whole_seconds_between(F.col("called_at"), F.col("filled_at")) / 60)
     return out.select("author", "called_at", "game_type", "server_id", "filled_at", waited.alias("minutes"))
 
 
+def server_starters(
+    paired: DataFrame, online: DataFrame, names: DataFrame, enough: int = ENOUGH_PLAYERS, within: int = FILL_MINUTES
+) -> DataFrame:
+    """Per player: arrivals on a server without a crowd, how many a crowd followed, and how many it usually does.
+
+    An arrival is expected to fill its server as often as all such arrivals do on that server at that hour of the day, so
+    nobody gains from coming just before the evening. ``lift`` is the ratio of the two; it has no value where no such arrival
+    ever filled the server. Arrivals are counted per player and minute before they meet the crowds.
+    """
+    minute = (calendar.hour_number(F.col("started")) * 60 + F.minute("started")).alias("at")
+    came = paired.groupBy("player_id", "server_id", minute).agg(F.count("*").alias("arrivals"))
+    crowds = next_full_minute(came.select("server_id", "at").distinct(), online, enough)
+    # A minute that is full itself is its own next one.
+    quiet = came.join(crowds, ["server_id", "at"]).where("next IS NULL OR next > at")
+    filled = F.when(F.col("next") <= F.col("at") + within, F.col("arrivals")).otherwise(0)
+    hour = F.expr("pmod(at div 60, 24)").alias("hour")
+    quiet = quiet.groupBy("player_id", "server_id", hour).agg(F.sum("arrivals").alias("arrivals"), F.sum(filled).alias("filled"))
+    usual = quiet.groupBy("server_id", "hour").agg((F.sum("filled") / F.sum("arrivals")).alias("share"))
+    players = quiet.join(usual, ["server_id", "hour"]).groupBy("player_id").agg(
+        F.sum("arrivals").alias("arrivals"), F.sum("filled").alias("filled"), F.sum(F.expr("arrivals * share")).alias("expected")
+    )
+    lift = F.when(F.col("expected") > 0, F.col("filled") / F.col("expected")).alias("lift")
+    return players.join(names, "player_id", "left").select("player_id", "name", "arrivals", "filled", "expected", lift)
+
+
 def map_shared_players(connects: DataFrame) -> DataFrame:
     """Every two maps that share players, with the players of each, of both, and their Jaccard similarity.
 
@@ -106,6 +137,13 @@ def seeding_fill_times_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return seeding_fill_times(Sources(spark, source_dir).seeder_calls, concurrent_players_job(spark, source_dir))
 
 
+def server_starters_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    paired = checkpointed(sessions.pair_sessions(src.connect_events, src.disconnect_events))
+    names = gold.player_names(silver.player_aliases(src.player_names, src.player_unique_ids))
+    return server_starters(paired, concurrent_players(paired), names)
+
+
 def map_shared_players_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return map_shared_players(silver.clean_game_log(Sources(spark, source_dir).connect_events))
 
@@ -141,3 +179,17 @@ b AS (SELECT x.map AS map_a, y.map AS map_b, count(*) AS players_both
 SELECT map_a, map_b, na.players AS players_a, nb.players AS players_b, players_both,
        players_both / (na.players + nb.players - players_both) AS similarity
 FROM b JOIN n na ON na.map = map_a JOIN n nb ON nb.map = map_b"""
+
+SERVER_STARTERS_SQL = f"""
+WITH o AS (SELECT server_id, minute, players FROM ({CONCURRENT_PLAYERS_SQL}) WHERE players >= {ENOUGH_PLAYERS}),
+a AS (
+  SELECT s.player_id, s.server_id, hour(s.started) AS h,
+         EXISTS (SELECT 1 FROM o WHERE o.server_id = s.server_id AND minute > started
+                                   AND minute <= started + INTERVAL {FILL_MINUTES} MINUTE) AS fills
+  FROM ({gold.PLAYER_SESSIONS_SQL}) s
+  WHERE NOT EXISTS (SELECT 1 FROM o WHERE o.server_id = s.server_id AND minute = date_trunc('minute', started))),
+u AS (SELECT server_id, h, avg(CAST(fills AS INTEGER)) AS share FROM a GROUP BY ALL),
+p AS (SELECT player_id, count(*) AS arrivals, count(*) FILTER (WHERE fills) AS filled, sum(share) AS expected
+      FROM a JOIN u USING (server_id, h) GROUP BY player_id)
+SELECT player_id, name, arrivals, filled, expected, CASE WHEN expected > 0 THEN filled / expected END AS lift
+FROM p LEFT JOIN ({gold.PLAYER_NAMES_GOLD_SQL}) USING (player_id)"""

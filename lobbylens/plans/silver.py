@@ -17,8 +17,8 @@ from lobbylens.sources.tables import Sources
 CLEAN_EVENT_COLUMNS = ["event_time", "server_id", "map", "player_id", "game_mode", "game_type"]
 
 
-def clean_game_log(raw: DataFrame, community: config.Community = config.DEFAULT) -> DataFrame:
-    """Recognised maps only, with normalised map name, game mode and server game type.
+def clean_game_log(raw: DataFrame, community: config.Community = config.DEFAULT, also: tuple[str, ...] = ()) -> DataFrame:
+    """Recognised maps only, with normalised map name, game mode and server game type, and the raw columns ``also``.
 
     Rows whose map is NULL, empty or has no known mode prefix are dropped. No
     time filter and no deduplication: an event logged twice stays twice.
@@ -34,6 +34,7 @@ def clean_game_log(raw: DataFrame, community: config.Community = config.DEFAULT)
             F.col("playerId").alias("player_id"),
             mode.alias("game_mode"),
             lookups.server_game_type(F.col("serverId"), community.servers).alias("game_type"),
+            *also,
         )
         .where(F.col("game_mode").isNotNull())
     )
