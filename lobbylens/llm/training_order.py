@@ -1,12 +1,14 @@
 """Put token sequences into training order and write them as binary shards.
 
-Every document's ids, with an end id after them, are cut into sequences of a fixed length. A keyed Feistel permutation gives
+Documents' ids, each with an end id after them, are laid end to end and cut into sequences of a fixed length. A keyed Feistel permutation gives
 each of the N sequences its own slot from 0 to N - 1, without sorting or storing an order. One shuffle brings the
 sequences of a shard together in a partition, which writes them by slot. A shard is a file of records of equal size, so the sequence of slot s is the record
 ``s % rows`` of shard ``s // rows``: training reads shards from front to back and can resume at any slot.
 
-* Records are little-endian 16-bit ids; the last sequence of a document is filled up with the end id.
-* A null or empty text is one sequence without ids of its own. Rows with equal ids are separate documents.
+* Records are little-endian 16-bit ids. Only the last sequence of each task that reads documents is filled up, with the end id.
+* A sequence lists the documents in it: their ids, how many tokens of each, and the place of the first of these in the document.
+  That is 0 unless the document began in another sequence.
+* A null or empty text is an end id alone. Rows with equal ids are separate documents, and an id may be null.
 * The order depends on the key, the rows and how the input's files are split.
 """
 
@@ -30,37 +32,80 @@ SEQUENCE = 512
 #: Sequences in a shard, which is then a file of 64 MB.
 SHARD_ROWS = 65_536
 END_ID = 2
-#: Documents cut at a time, which bounds the records of short ones in memory.
+#: Documents cut at a time, which bounds what is held of short ones.
 ROWS = 4096
 
 
+class _Packer:
+    """Cuts a stream of documents into records. Between calls it keeps the tokens of an unfinished record and whose they are."""
+
+    def __init__(self, length: int):
+        self.length = length
+        self.tokens, self.ids = np.zeros(0, "<u2"), pa.array([], pa.int64())
+        self.begins, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def add(self, doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
+        """The columns of all records that are full once these documents have joined."""
+        sizes = np.diff(bounds) + 1
+        tokens = np.full(sizes.sum(), END_ID, "<u2")
+        tokens[np.arange(len(ids)) + np.repeat(np.arange(len(sizes)), sizes - 1)] = ids
+        self.tokens = np.concatenate([self.tokens, tokens])
+        self.ids = pa.concat_arrays([self.ids, doc_ids])
+        self.begins = np.concatenate([self.begins, np.zeros(len(sizes), np.int64)])
+        self.sizes = np.concatenate([self.sizes, sizes])
+        return self._cut(len(self.tokens) // self.length)
+
+    def rest(self) -> list[pa.Array]:
+        """The columns of the last record, filled up, or of none."""
+        missing = -len(self.tokens) % self.length
+        self.tokens = np.concatenate([self.tokens, np.full(missing, END_ID, "<u2")])
+        return self._cut(len(self.tokens) // self.length)
+
+    def _cut(self, records: int) -> list[pa.Array]:
+        ends = np.cumsum(self.sizes)
+        starts = ends - self.sizes
+        first = starts // self.length
+        parts = (ends - 1) // self.length - first + 1
+        doc = np.repeat(np.arange(len(parts)), parts)
+        record = np.arange(len(doc)) - np.repeat(np.cumsum(parts) - parts - first, parts)
+        start = np.maximum(starts[doc], record * self.length)
+        size = np.minimum(ends[doc], (record + 1) * self.length) - start
+        begin = self.begins[doc] + start - starts[doc]
+        bounds = np.searchsorted(record, np.arange(records + 1)).astype(np.int32)
+        done, data = bounds[-1], self.tokens[: records * self.length]
+        lists = [self.ids.take(pa.array(doc[:done])), pa.array(begin[:done]), pa.array(size[:done], pa.int32())]
+        places = pa.array(np.arange(records + 1, dtype=np.int32) * np.int32(2 * self.length))
+        columns = [pa.ListArray.from_arrays(pa.array(bounds), x) for x in lists]
+        columns.append(pa.Array.from_buffers(pa.binary(), records, [None, places.buffers()[1], pa.py_buffer(data.tobytes())]))
+        self.tokens, self.ids = self.tokens[len(data) :].copy(), self.ids.take(pa.array(doc[done:]))
+        self.begins, self.sizes = begin[done:], size[done:]
+        return columns
+
+
 def token_sequences(docs: DataFrame, length: int = SEQUENCE, id_col: str = "doc_id", text_col: str = "text", model: str | None = None) -> DataFrame:
-    """``doc_id``, ``part`` (from 0), ``n_tokens`` and ``record`` of every sequence, and its task and number there."""
+    """Every sequence's ``record``, the documents in it, and its task and number there.
+
+    The documents are three arrays: ``doc_ids``, ``first_tokens`` (places in the document) and ``n_tokens``, end ids included.
+    """
     encoder = shared_encoder(docs.sparkSession, model)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, task, count = encoder(), TaskContext.get().partitionId(), 0
+        own, task, count, packer = encoder(), TaskContext.get().partitionId(), 0, _Packer(length)
+
+        def numbered(columns: list[pa.Array]) -> pa.RecordBatch:
+            size = len(columns[0])
+            numbers = [pa.array(np.full(size, task, np.int32)), pa.array(np.arange(count, count + size))]
+            return pa.RecordBatch.from_arrays([*columns, *numbers], ["doc_ids", "first_tokens", "n_tokens", "record", "task", "number"])
+
         for rows in (batch.slice(k, ROWS) for batch in batches for k in range(0, batch.num_rows, ROWS)):
             for first, last, ids, bounds in own.encode(rows["text"]):
-                sizes = np.diff(bounds) + 1
-                parts = -(-sizes // length)
-                begins = np.cumsum(parts) - parts
-                tokens = np.full(parts.sum() * length, END_ID, "<u2")
-                tokens[np.arange(len(ids)) + np.repeat(begins * length - bounds[:-1], sizes - 1)] = ids
-                doc = np.repeat(np.arange(first, last), parts)
-                part = np.arange(len(doc)) - np.repeat(begins, parts)
-                ends = pa.py_buffer(np.arange(len(doc) + 1, dtype=np.int32) * np.int32(2 * length))
-                yield pa.RecordBatch.from_arrays(
-                    [rows["doc_id"].take(pa.array(doc)), pa.array(part, pa.int32()),
-                     pa.array(np.minimum(length, np.repeat(sizes, parts) - part * length), pa.int32()),
-                     pa.Array.from_buffers(pa.binary(), len(doc), [None, ends, pa.py_buffer(tokens)]),
-                     pa.array(np.full(len(doc), task, np.int32)), pa.array(np.arange(count, count + len(doc)))],
-                    ["doc_id", "part", "n_tokens", "record", "task", "number"],
-                )
-                count += len(doc)
+                out = numbered(packer.add(rows["doc_id"].slice(first, last - first), ids, bounds))
+                count += out.num_rows
+                yield out
+        yield numbered(packer.rest())
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return texts.mapInArrow(cut, "doc_id long, part int, n_tokens int, record binary, task int, number long")
+    return texts.mapInArrow(cut, "doc_ids array<long>, first_tokens array<long>, n_tokens array<int>, record binary, task int, number long")
 
 
 def in_training_order(sequences: DataFrame, key: int = 1, shard_rows: int = SHARD_ROWS) -> DataFrame:
@@ -90,8 +135,17 @@ def in_training_order(sequences: DataFrame, key: int = 1, shard_rows: int = SHAR
     return placed.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("slot")
 
 
+def shard_name(shard: int) -> str:
+    return f"{shard:08d}.bin"
+
+
+def with_files(written: DataFrame, folder: str) -> DataFrame:
+    """``written`` with the ``file`` of each one's shard."""
+    return written.withColumn("file", F.format_string(f"{folder.replace('%', '%%')}/%08d.bin", "shard"))
+
+
 def written_sequences(ordered: DataFrame, folder: str) -> DataFrame:
-    """Write every shard of ``ordered`` to ``folder`` as ``<shard>.bin``; return the sequences with ``file`` for ``record``.
+    """Write every shard of ``ordered`` to ``folder`` as ``<shard>.bin``; return the sequences without ``record``.
 
     Shards are written as the result is read. A file appears under its name once it is complete, so a task that runs again
     does no harm.
@@ -103,22 +157,22 @@ def written_sequences(ordered: DataFrame, folder: str) -> DataFrame:
         name = None
         for batch in (x for x in batches if x.num_rows):
             if name is None:
-                name = f"{batch['shard'][0].as_py():08d}.bin"
+                name = shard_name(batch["shard"][0].as_py())
                 files.create_dir(root)
                 part = f"{root}/.{name}-{uuid.uuid4().hex}"
                 out = files.open_output_stream(part)
             out.write(b"".join(batch["record"].to_pylist()))
-            yield pa.RecordBatch.from_arrays([*(batch[x] for x in names), pa.array([f"{folder}/{name}"] * batch.num_rows)], [*names, "file"])
+            yield batch.select(names)
         if name is not None:
             out.close()
             files.move(part, f"{root}/{name}")
 
-    return ordered.mapInArrow(write, ordered.select(*names).schema.add("file", "string"))
+    return ordered.mapInArrow(write, ordered.select(*names).schema)
 
 
 def write_shards(ordered: DataFrame, folder: str) -> DataFrame:
     """Write every shard of ``ordered`` to ``folder``; return each one's file, first slot and records."""
-    return written_sequences(ordered, folder).groupBy("shard", "file").agg(F.min("slot").alias("first_slot"), F.count("*").alias("records"))
+    return with_files(written_sequences(ordered, folder), folder).groupBy("shard", "file").agg(F.min("slot").alias("first_slot"), F.count("*").alias("records"))
 
 
 def with_records(written: DataFrame, length: int = SEQUENCE) -> DataFrame:
@@ -137,6 +191,7 @@ def with_records(written: DataFrame, length: int = SEQUENCE) -> DataFrame:
 
 
 def training_sequences_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store every document's token sequences as shards in training order; return each with its record, file and offset."""
+    """Store the token sequences of all documents as shards in training order; return each with its record, file and offset."""
+    folder = f"{shared_dir(spark)}/training-{uuid.uuid4().hex}"
     ordered = in_training_order(token_sequences(spark.read.parquet(f"{source_dir}/documents.parquet")))
-    return with_records(checkpointed(written_sequences(ordered, f"{shared_dir(spark)}/training-{uuid.uuid4().hex}")))
+    return with_records(with_files(checkpointed(written_sequences(ordered, folder)), folder))

@@ -92,9 +92,25 @@ def test_shards_hold_every_sequence_at_its_slot(spark, tmp_path):
             file.seek(row.offset)
             assert file.read(32) == bytes(row.record)
     encoder = pieces.Encoder(pieces.Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE)))
-    own = sorted((r.part, r.record, r.n_tokens) for r in rows if r.doc_id == 39)
-    ids = [i for _, record, n in own for i in np.frombuffer(record, "<u2")[:n].tolist()]
-    assert ids[-1] == training_order.END_ID and encoder.decode(pa.array([ids[:-1]]))[0].as_py() == "some words " * 39
+    parts = {}
+    for row in rows:
+        ids, begin = np.frombuffer(row.record, "<u2").tolist(), 0
+        for doc_id, first, size in zip(row.doc_ids, row.first_tokens, row.n_tokens, strict=True):
+            parts.setdefault(doc_id, {})[first] = ids[begin : begin + size]
+            begin += size
+        assert set(ids[begin:]) <= {training_order.END_ID}
+    whole = {doc_id: [i for first in sorted(own) for i in own[first]] for doc_id, own in parts.items()}
+    assert all(first == 0 or first - 1 in {f + len(x) - 1 for f, x in own.items()} for own in parts.values() for first in own)
+    assert {ids[-1] for ids in whole.values()} == {training_order.END_ID}
+    texts = encoder.decode(pa.array([ids[:-1] for ids in whole.values()], pa.list_(pa.int32()))).to_pylist()
+    assert dict(zip(whole, texts)) == {None: "", **{k: "some words " * (k % 40) for k in range(120)}}
+    # Only the last record of a task may hold fewer tokens than it has room for.
+    assert sum(sum(r.n_tokens) < 16 for r in rows) <= 5
+
+
+def test_an_empty_table_has_no_sequences(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    assert training_order.in_training_order(training_order.token_sequences(docs)).count() == 0
 
 
 def test_the_job_stores_its_shards(spark, sf001, monkeypatch):
