@@ -23,6 +23,8 @@ import pyarrow.fs as pafs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from lobbylens.llm.permutation import permuted
 from lobbylens.llm.pieces import shared_encoder
@@ -32,6 +34,8 @@ SEQUENCE = 512
 #: Sequences in a shard, which is then a file of 64 MB.
 SHARD_ROWS = 65_536
 END_ID = 2
+#: What a shard's index adds to the name of its file.
+INDEX = ".index"
 #: Documents cut at a time, which bounds what is held of short ones.
 ROWS = 4096
 
@@ -135,63 +139,56 @@ def in_training_order(sequences: DataFrame, key: int = 1, shard_rows: int = SHAR
     return placed.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("slot")
 
 
-def shard_name(shard: int) -> str:
-    return f"{shard:08d}.bin"
-
-
-def with_files(written: DataFrame, folder: str) -> DataFrame:
-    """``written`` with the ``file`` of each one's shard."""
-    return written.withColumn("file", F.format_string(f"{folder.replace('%', '%%')}/%08d.bin", "shard"))
-
-
-def written_sequences(ordered: DataFrame, folder: str) -> DataFrame:
-    """Write every shard of ``ordered`` to ``folder`` as ``<shard>.bin``; return the sequences without ``record``.
+def write_shards(ordered: DataFrame, folder: str) -> DataFrame:
+    """Write every shard of ``ordered`` to ``folder``; return each one's ``file``, ``first_slot`` and number of ``records``.
 
-    Shards are written as the result is read. A file appears under its name once it is complete, so a task that runs again
-    does no harm.
+    Next to a shard's records lies an index, a compressed Arrow stream of the other columns. A file appears under its name once
+    it is complete, so a task that runs again does no harm.
     """
     names = [x for x in ordered.columns if x != "record"]
+    schema = to_arrow_schema(ordered.select(*names).schema)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = (x for x in batches if x.num_rows)
+        batch = next(batches, None)
+        if batch is None:
+            return
         files, root = pafs.FileSystem.from_uri(folder)
-        name = None
-        for batch in (x for x in batches if x.num_rows):
-            if name is None:
-                name = shard_name(batch["shard"][0].as_py())
-                files.create_dir(root)
-                part = f"{root}/.{name}-{uuid.uuid4().hex}"
-                out = files.open_output_stream(part)
-            out.write(b"".join(batch["record"].to_pylist()))
-            yield batch.select(names)
-        if name is not None:
-            out.close()
-            files.move(part, f"{root}/{name}")
-
-    return ordered.mapInArrow(write, ordered.select(*names).schema)
-
-
-def write_shards(ordered: DataFrame, folder: str) -> DataFrame:
-    """Write every shard of ``ordered`` to ``folder``; return each one's file, first slot and records."""
-    return with_files(written_sequences(ordered, folder), folder).groupBy("shard", "file").agg(F.min("slot").alias("first_slot"), F.count("*").alias("records"))
-
-
-def with_records(written: DataFrame, length: int = SEQUENCE) -> DataFrame:
-    """Sequences in the order of their files, with the ``record`` that each has there."""
+        shard, first, count = batch["shard"][0].as_py(), batch["slot"][0].as_py(), 0
+        files.create_dir(root)
+        part, name = f"{root}/.{uuid.uuid4().hex}", f"{shard:08d}.bin"
+        with files.open_output_stream(part) as out, files.open_output_stream(part + INDEX) as about:
+            with pa.ipc.new_stream(about, schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as index:
+                while batch is not None:
+                    out.write(b"".join(batch["record"].to_pylist()))
+                    index.write_batch(pa.RecordBatch.from_arrays([batch[x].cast(schema.field(x).type) for x in names], schema=schema))
+                    count += batch.num_rows
+                    batch = next(batches, None)
+        files.move(part + INDEX, f"{root}/{name}{INDEX}")
+        files.move(part, f"{root}/{name}")
+        yield pa.RecordBatch.from_pylist([{"shard": shard, "file": f"{folder}/{name}", "first_slot": first, "records": count}])
+
+    return ordered.mapInArrow(write, "shard long, file string, first_slot long, records long")
+
+
+def read_shards(written: DataFrame, schema: StructType, length: int = SEQUENCE) -> DataFrame:
+    """All sequences of the shards in ``written``, in their order, with ``file`` and ``record``. ``schema`` is that of the index."""
     size = 2 * length
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (x for x in batches if x.num_rows):
-            files, path = pafs.FileSystem.from_uri(batch["file"][0].as_py())
-            with files.open_input_file(path) as file:
-                data = file.read_at(size * batch.num_rows, batch["offset"][0].as_py())
-            records = pa.Array.from_buffers(pa.binary(size), batch.num_rows, [None, pa.py_buffer(data)]).cast(pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns, records], [*batch.schema.names, "record"])
+        for name in (x for batch in batches for x in batch["file"].to_pylist()):
+            files, path = pafs.FileSystem.from_uri(name)
+            with files.open_input_stream(path) as data, files.open_input_stream(path + INDEX) as about, pa.ipc.open_stream(about) as index:
+                for batch in index:
+                    rows = batch.num_rows
+                    records = pa.Array.from_buffers(pa.binary(size), rows, [None, pa.py_buffer(data.read(size * rows))]).cast(pa.binary())
+                    yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([name] * rows), records], [*batch.schema.names, "file", "record"])
 
-    return written.mapInArrow(read, written.select("*").schema.add("record", "binary"))
+    return written.mapInArrow(read, StructType([*schema.fields, StructField("file", StringType()), StructField("record", BinaryType())]))
 
 
 def training_sequences_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the token sequences of all documents as shards in training order; return each with its record, file and offset."""
     folder = f"{shared_dir(spark)}/training-{uuid.uuid4().hex}"
     ordered = in_training_order(token_sequences(spark.read.parquet(f"{source_dir}/documents.parquet")))
-    return with_records(with_files(checkpointed(written_sequences(ordered, folder)), folder))
+    return read_shards(checkpointed(write_shards(ordered, folder)), ordered.drop("record").schema)
