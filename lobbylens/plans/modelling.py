@@ -8,6 +8,8 @@ task as a literal instead of through a join.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,20 +94,20 @@ WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturd
 def one_hot(df: DataFrame, columns: list[str], vocabularies: dict[str, list], keep: list[str]) -> DataFrame:
     """A 0/1 column ``<col>_<value>`` per vocabulary value, all zeros for NULL, in one projection.
 
-    Weekday columns are named Monday..Sunday; dots in values become underscores.
+    Weekday columns are named Monday..Sunday; dots in values become underscores. Where two values would share a name, the
+    later one gets a number: ``map_a_b`` and ``map_a_b_2``.
     """
-    encoded = []
+    encoded = {}
     for col in columns:
         for value in vocabularies[col]:
             if col == "weekday":
                 name = WEEKDAY_NAMES[int(value)]
             else:
                 name = f"{col}_{value}".replace(".", "_")
-            encoded.append(F.coalesce(F.col(col).eqNullSafe(F.lit(value)).cast("int"), F.lit(0)).alias(name))
-    names = [c._jc.toString() for c in encoded]
-    if len(set(names)) != len(names):
-        raise ValueError("one-hot column names collide after replacing dots")
-    return df.select(*keep, *encoded)
+            numbered = (name if k == 1 else f"{name}_{k}" for k in count(1))
+            free = next(x for x in numbered if x not in encoded)
+            encoded[free] = F.coalesce(F.col(col).eqNullSafe(F.lit(value)).cast("int"), F.lit(0)).alias(free)
+    return df.select(*keep, *encoded.values())
 
 
 def observed_values(df: DataFrame, columns: list[str]) -> dict[str, list]:

@@ -76,3 +76,10 @@ def test_roc_examples(spark):
     assert evaluation.roc_auc(one_class).first()["auc"] is None
     curve = {r["threshold"]: (r["fpr"], r["tpr"]) for r in evaluation.roc_curve(df, partitions=3).collect()}
     assert curve == {None: (0.0, 0.0), 0.9: (0.0, 0.5), 0.6: (0.5, 0.5), 0.5: (0.5, 1.0), 0.1: (1.0, 1.0)}
+
+
+def test_values_that_differ_in_a_dot_get_columns_of_their_own(spark):
+    rows = spark.createDataFrame([("a.b",), ("a_b",), (None,)], "map string")
+    found = modelling.one_hot(rows, ["map"], modelling.observed_values(rows, ["map"]), ["map"])
+    assert found.columns == ["map", "map_a_b", "map_a_b_2"]
+    assert {tuple(r) for r in found.collect()} == {("a.b", 1, 0), ("a_b", 0, 1), (None, 0, 0)}
