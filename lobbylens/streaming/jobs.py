@@ -94,9 +94,10 @@ def channel_messages_stream(raw_messages: DataFrame, sink_dir: str, checkpoint_d
 def rewrite_days(path: str, rows: DataFrame, day_col: str) -> None:
     """Replace the day partitions of ``path`` that ``rows`` has rows of, and no others.
 
-    The rows are stored first, as they may have been read from the partitions that they replace.
+    The rows are stored first, as they may have been read from the partitions that they replace. Each day's rows are brought
+    together before, so that a day is one file and not one from every task.
     """
-    staged = checkpointed(rows)
+    staged = checkpointed(rows.repartition(day_col))
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day_col).parquet(path)
 
 
@@ -200,7 +201,7 @@ def upsert_session_days(spark: SparkSession, path: str, fresh: DataFrame, lower:
     keys = ["player_id", "server_id"]
     fresh_days = fresh.withColumn("day", F.to_date("started"))
     if not path_exists(spark, path):
-        fresh_days.write.partitionBy("day").parquet(path)
+        fresh_days.repartition("day").write.partitionBy("day").parquet(path)
         return
     # The folder holds no file yet if no batch had a session, or if the first write was stopped.
     stored = spark.read.schema(fresh_days.schema).parquet(path)
@@ -251,7 +252,8 @@ def player_sessions_stream(
         if not any(v.endswith("-" + tag) for v in store.batches(ends_table)):
             store.append(day_ends(dated), ends_table, tag=tag)
         fresh, lower = repaired_sessions(store.read_batches(events_table), store.read_batches(ends_table), dated)
-        upsert_session_days(batch.sparkSession, days_path(store, table), fresh, lower)
+        # The store's session fits the number of tasks to the rows, which a stream's own one can't.
+        upsert_session_days(store.spark, days_path(store, table), fresh, lower)
 
     return (
         events.writeStream.outputMode("append")

@@ -156,3 +156,10 @@ def test_sessions_stream_takes_disconnects_first_and_a_second_checkpoint(spark):
     start(f"{run}/other", f"{run}/none", f"{run}/second")
     ended = {r["connect_id"]: r["ended"] for r in jobs.read_sessions(spark, store, "sessions").collect()}
     assert ended == {1: _t(1, 10, 30), 2: _t(1, 12), 3: None, 4: _t(1, 9, 30)}
+
+
+def test_a_rewritten_day_is_one_file(spark, tmp_path):
+    rows = spark.range(0, 1000, 1, 8).select("id", F.expr("date_add(DATE'2025-09-01', CAST(id % 5 AS INT))").alias("day"))
+    jobs.rewrite_days(f"{tmp_path}/days", rows, "day")
+    assert len(list(tmp_path.glob("days/day=*/*.parquet"))) == 5
+    assert spark.read.parquet(f"{tmp_path}/days").count() == 1000
