@@ -117,8 +117,11 @@ def read_map_traffic(spark: SparkSession, store: TableStore, table: str) -> Data
 
 
 def upsert_traffic_days(store: TableStore, table: str, changed: DataFrame) -> None:
-    """Put ``changed`` in place of the stored rows with the same map, day and server."""
-    spark, keys = changed.sparkSession, ["map", "event_time", "server_id"]
+    """Put ``changed`` in place of the stored rows with the same map, day and server.
+
+    The store's session plans the work: a stream's own one can't fit the number of tasks to the rows.
+    """
+    spark, keys = store.spark, ["map", "event_time", "server_id"]
     if path_exists(spark, days_path(store, table)):
         stored = read_map_traffic(spark, store, table).join(changed.select("event_time").distinct(), "event_time", "left_semi")
         changed = stored.join(changed.select(*keys), keys, "left_anti").unionByName(changed)
