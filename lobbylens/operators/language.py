@@ -4,9 +4,10 @@ Two detectors:
 
 * :class:`LanguageIdentifier` learns from labelled documents: character 1- to
   3-grams of the whole text, hashed into a fixed number of features, feed
-  MLlib's multinomial naive Bayes. Training is one distributed aggregation;
-  the model's size is classes x features whatever the corpus size, and
-  scoring is a per-row product with no join.
+  MLlib's multinomial naive Bayes. Each task counts the n-grams of its texts
+  in arrays, so no n-gram ever becomes a string of its own; the model's size
+  is classes x features whatever the corpus size, and scoring is a per-row
+  sum with no join.
 * :func:`common_word_language` needs no training data: it counts each
   language's most common function words in a message. It serves chat jobs
   that read no labelled corpus.
@@ -16,15 +17,22 @@ Both give ``unknown`` for text without letters, where detection fails.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lobbylens import config
 from lobbylens.functions import text
+from lobbylens.llm.textbytes import segments, text_buffer
 
 NUM_FEATURES = 1 << 18
+#: Characters of the longest n-grams that the identifier counts.
+LONGEST = 3
 
 
 def padded_text(value: Column) -> Column:
@@ -44,15 +52,90 @@ def char_ngrams(padded: Column, max_n: int = 3) -> Column:
 
 
 def with_ngrams(df: DataFrame, text: Column, out_col: str = "_grams") -> DataFrame:
-    """Add ``out_col``, the character n-grams of ``text``.
+    """Add ``out_col``, the character n-grams of ``text`` that :class:`LanguageIdentifier` counts, to look at them."""
+    padded = df.withColumn("_padded", padded_text(text))
+    return padded.withColumn(out_col, char_ngrams(F.col("_padded"), LONGEST)).drop("_padded")
 
-    The rows are spread evenly first: n-gram extraction costs far more CPU per
-    character than a shuffle does, and a source written as one large row group
-    would run it in a single task. The padded text is a column of its own, so
-    the n-gram scans of each order share it.
+
+def _hashed(words: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The feature of each stretch of bytes, as MLlib's ``HashingTF`` numbers strings (32-bit Murmur3).
+
+    ``words`` holds the four bytes from each position on as one number.
+    """
+    code = np.full(len(begins), 42, np.uint32)
+    for done in range(0, int(sizes.max(initial=0)), 4):
+        left = np.clip(sizes - done, 0, 4)
+        word = words[np.minimum(begins + done, len(words) - 1)] & _FIRST_BYTES[left]
+        word *= np.uint32(0xCC9E2D51)
+        word = (word << np.uint32(15)) | (word >> np.uint32(17))
+        code ^= word * np.uint32(0x1B873593)
+        whole = np.flatnonzero(left == 4)
+        if len(whole):
+            own = code[whole]
+            code[whole] = ((own << np.uint32(13)) | (own >> np.uint32(19))) * np.uint32(5) + np.uint32(0xE6546B64)
+    code ^= sizes.astype(np.uint32)
+    code ^= code >> np.uint32(16)
+    code *= np.uint32(0x85EBCA6B)
+    code ^= code >> np.uint32(13)
+    code *= np.uint32(0xC2B2AE35)
+    code ^= code >> np.uint32(16)
+    return code & np.uint32(NUM_FEATURES - 1)
+
+
+_FIRST_BYTES = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
+
+
+@cache
+def _ascii_features(length: int) -> np.ndarray:
+    """The features of all n-grams of ASCII characters, seven bits of the place for each, the last character first."""
+    place = np.arange(1 << 7 * length, dtype=np.uint32)
+    words = sum(((place >> np.uint32(7 * (length - 1 - k))) & np.uint32(127)) << np.uint32(8 * k) for k in range(length))
+    return _hashed(words, np.arange(len(place)), np.full(len(place), length))
+
+
+def ngram_features(padded: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """For a range of padded texts at a time: the features of their n-grams of one length, and where each text begins.
+
+    There is an entry for every character; where too few follow for an n-gram it is :data:`NUM_FEATURES`.
     """
-    padded = df.hint("rebalance").withColumn("_padded", padded_text(text))
-    return padded.withColumn(out_col, char_ngrams(F.col("_padded"))).drop("_padded")
+    data, offsets = text_buffer(padded)
+    for first, last in segments(offsets):
+        part = data[offsets[first] : offsets[last]]
+        wide = np.append(part, np.zeros(4, np.uint8)).astype(np.uint32)
+        words = wide[:-3] | wide[1:-2] << np.uint32(8) | wide[2:-1] << np.uint32(16) | wide[3:] << np.uint32(24)
+        chars = np.append(np.flatnonzero((part & 0xC0) != 0x80), len(part))
+        bounds = np.searchsorted(chars, offsets[first : last + 1] - offsets[first])
+        begins, ends = bounds[:-1], bounds[1:]
+        leads = part[chars[:-1]]
+        place, wider = np.zeros(len(leads), np.uint32), np.zeros(len(leads), bool)
+        for length in range(1, LONGEST + 1):
+            whole = max(len(leads) - length + 1, 0)
+            last_char = leads[length - 1 :]
+            place = (place[:whole] << np.uint32(7)) | (last_char & 127)
+            wider = wider[:whole] | (last_char > 127)
+            features = np.full(len(leads), NUM_FEATURES, np.uint32)
+            features[:whole] = _ascii_features(length)[place]
+            others = np.flatnonzero(wider)
+            features[others] = _hashed(words, chars[others], chars[others + length] - chars[others])
+            for k in range(1, length):
+                features[np.maximum(ends - k, begins)] = NUM_FEATURES
+            yield first, last, begins, features
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each language of a task: its texts and how often each n-gram occurs in one of them on average."""
+    texts, counts = {}, {}
+    for batch in batches:
+        languages = batch["_lang"].to_numpy(zero_copy_only=False)
+        for name in set(languages):
+            own = batch["_padded"].filter(pa.array(languages == name))
+            texts[name] = texts.get(name, 0) + len(own)
+            total = counts.setdefault(name, np.zeros(NUM_FEATURES + 1))
+            for *_, features in ngram_features(own):
+                total += np.bincount(features, minlength=NUM_FEATURES + 1)
+    for name, total in counts.items():
+        mean = pa.array([total[:NUM_FEATURES] / texts[name]], pa.list_(pa.float64()))
+        yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([float(texts[name])]), mean], ["_lang", "_texts", "_mean"])
 
 
 @dataclass
@@ -62,23 +145,24 @@ class LanguageIdentifier:
     nb_model: object
     labels: list[str]
 
-    @staticmethod
-    def _hashing():
-        from pyspark.ml.feature import HashingTF
-
-        return HashingTF(inputCol="_grams", outputCol="_features", numFeatures=NUM_FEATURES)
-
     @classmethod
     def fit(cls, docs: DataFrame, text_col: str = "text", lang_col: str = "lang", smoothing: float = 1.0):
-        """Learn from ``docs`` rows with non-NULL text and language."""
+        """Learn from ``docs`` rows with non-NULL text and language.
+
+        Texts are spread evenly first, as a source written as one large row group would be counted in a single task.
+        """
         from pyspark.ml.classification import NaiveBayes
         from pyspark.ml.feature import StringIndexer
+        from pyspark.ml.functions import array_to_vector
 
         usable = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-        labelled = with_ngrams(usable.select(F.col(text_col), F.col(lang_col).alias("_lang")), F.col(text_col))
-        indexer = StringIndexer(inputCol="_lang", outputCol="_label", stringOrderType="alphabetAsc").fit(labelled)
-        features = cls._hashing().transform(indexer.transform(labelled))
-        nb = NaiveBayes(featuresCol="_features", labelCol="_label", smoothing=smoothing, modelType="multinomial",
+        labelled = usable.select(F.col(text_col).alias("_text"), F.col(lang_col).alias("_lang"))
+        indexer = StringIndexer(inputCol="_lang", outputCol="_label", stringOrderType="alphabetAsc").fit(labelled.select("_lang"))
+        padded = labelled.hint("rebalance").select(padded_text(F.col("_text")).alias("_padded"), "_lang")
+        counted = padded.mapInArrow(_counted, "_lang string, _texts double, _mean array<double>")
+        # A row stands for all texts of a language in a task: their mean, weighed by their number, adds up to their sum.
+        features = indexer.transform(counted).select("_label", "_texts", array_to_vector("_mean").alias("_features"))
+        nb = NaiveBayes(featuresCol="_features", labelCol="_label", weightCol="_texts", smoothing=smoothing, modelType="multinomial",
                         predictionCol="_pred", probabilityCol="_prob", rawPredictionCol="_raw")
         return cls(nb.fit(features), list(indexer.labels))
 
@@ -102,15 +186,30 @@ class LanguageIdentifier:
         With ``allow_unknown``, text without letters gives ``unknown`` instead
         of the model's guess.
         """
-        from pyspark.ml.feature import IndexToString
-
-        grams = with_ngrams(df, F.coalesce(F.col(text_col), F.lit("")))
-        scored = self.nb_model.transform(self._hashing().transform(grams))
-        named = IndexToString(inputCol="_pred", outputCol="_predicted_lang", labels=self.labels).transform(scored)
-        language = F.col("_predicted_lang")
+        language = self._likeliest(df.sparkSession)(F.col("_padded"))
         if allow_unknown:
             language = F.when(text.has_letter(F.col(text_col)), language).otherwise(F.lit(config.UNKNOWN_LANGUAGE))
-        return named.select(*df.columns, language.alias(out_col))
+        padded = df.hint("rebalance").withColumn("_padded", padded_text(F.coalesce(F.col(text_col), F.lit(""))))
+        return padded.withColumn("_language", language).select(*df.columns, F.col("_language").alias(out_col))
+
+    def _likeliest(self, spark: SparkSession):
+        """A column function from padded text to the likeliest language."""
+        chances = np.zeros((len(self.labels), NUM_FEATURES + 1))
+        chances[:, :NUM_FEATURES] = self.nb_model.theta.toArray()
+        model = spark.sparkContext.broadcast((self.nb_model.pi.toArray(), chances))
+        names = np.array(self.labels, object)
+
+        @F.arrow_udf("string")
+        def likeliest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            first_odds, table = model.value
+            for texts in batches:
+                odds = np.repeat(first_odds[:, None], len(texts), axis=1)
+                for first, last, begins, features in ngram_features(texts):
+                    for own, row in zip(odds, table):
+                        own[first:last] += np.add.reduceat(row[features], begins)
+                yield pa.array(names[odds.argmax(axis=0)], pa.string())
+
+        return likeliest
 
 
 # Function words per language (lower case), for detection without a corpus.

@@ -1,6 +1,9 @@
 """Chat sentiment and language identification: score laws, held-out quality and name lookups."""
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
 from lobbylens.operators import language, sentiment
@@ -68,6 +71,30 @@ def test_ngrams_cover_whole_long_texts(spark):
     assert "zq " in grams
 
 
+def test_hashed_ngrams_are_those_of_the_text(spark):
+    # Made-up texts: characters of one to three bytes, one of a single letter, an empty one, and one longer than a batch of bytes.
+    texts = ["The cat, the hat", "привет всем", "w górę 漢字 año", "x", "", "ab ção " * 90_000]
+    df = spark.createDataFrame([(k, x) for k, x in enumerate(texts)], "id int, text string")
+    hashing = HashingTF(inputCol="_grams", outputCol="features", numFeatures=language.NUM_FEATURES)
+    want = [r.features for r in hashing.transform(language.with_ngrams(df, F.col("text"))).orderBy("id").collect()]
+    padded = [r.padded for r in df.select("id", language.padded_text(F.col("text")).alias("padded")).orderBy("id").collect()]
+    found = np.zeros((len(texts), language.NUM_FEATURES + 1))
+    for first, last, begins, features in language.ngram_features(pa.array(padded)):
+        for k, own in zip(range(first, last), np.split(features, begins[1:])):
+            found[k] += np.bincount(own, minlength=language.NUM_FEATURES + 1)
+    for row, vector in zip(found, want):
+        assert (row[:-1] == vector.toArray()).all()
+
+
+def test_no_ngram_becomes_a_string(spark):
+    # Made-up texts. A string for each n-gram costs many times what counting it does.
+    df = spark.createDataFrame([("the cat is here", "en"), ("die Katze ist hier", "de")] * 5, "text string, lang string")
+    model = language.LanguageIdentifier.fit(df)
+    found = model.detect(df, "text", "found")
+    assert "regexp_extract_all" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert found.where("found != lang").count() == 0
+
+
 def test_language_names(spark, sf001):
     names = {r["code"]: r["name"] for r in chat.language_names_job(spark, sf001).collect()}
     langs = set(pq.read_table(f"{sf001}/documents.parquet", columns=["lang"]).column("lang").to_pylist()) - {None}
