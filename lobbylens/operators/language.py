@@ -87,7 +87,7 @@ _FIRST_BYTES = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
 
 @cache
 def _ascii_features(length: int) -> np.ndarray:
-    """The features of all n-grams of ASCII characters, seven bits of the place for each, the last character first."""
+    """The features of all n-grams of ASCII characters, numbered by seven bits a character."""
     place = np.arange(1 << 7 * length, dtype=np.uint32)
     words = sum(((place >> np.uint32(7 * (length - 1 - k))) & np.uint32(127)) << np.uint32(8 * k) for k in range(length))
     return _hashed(words, np.arange(len(place)), np.full(len(place), length))
@@ -152,7 +152,7 @@ class LanguageIdentifier:
         Texts are spread evenly first, as a source written as one large row group would be counted in a single task.
         """
         from pyspark.ml.classification import NaiveBayes
-        from pyspark.ml.feature import StringIndexer
+        from pyspark.ml.feature import StringIndexer, VectorSizeHint
         from pyspark.ml.functions import array_to_vector
 
         usable = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
@@ -162,6 +162,8 @@ class LanguageIdentifier:
         counted = padded.mapInArrow(_counted, "_lang string, _texts double, _mean array<double>")
         # A row stands for all texts of a language in a task: their mean, weighed by their number, adds up to their sum.
         features = indexer.transform(counted).select("_label", "_texts", array_to_vector("_mean").alias("_features"))
+        # Without the hint, training would count the texts once more to see how long a vector is.
+        features = VectorSizeHint(inputCol="_features", size=NUM_FEATURES, handleInvalid="optimistic").transform(features)
         nb = NaiveBayes(featuresCol="_features", labelCol="_label", weightCol="_texts", smoothing=smoothing, modelType="multinomial",
                         predictionCol="_pred", probabilityCol="_prob", rawPredictionCol="_raw")
         return cls(nb.fit(features), list(indexer.labels))
