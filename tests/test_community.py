@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from lobbylens.operators import sessions
+from lobbylens.operators import meetings, sessions
 from lobbylens.plans import effects, play_groups, recommend, trends
 from lobbylens.sources.tables import RAW_SCHEMAS
 from tests.oracle import assert_same, duck
@@ -36,6 +36,18 @@ def test_ties_match_a_comparison_of_all_sessions(spark):
     assert found == pytest.approx({p: s for p, s in want.items() if s >= 0.05}) and found
 
 
+def test_ties_are_found_across_blocks_without_moving_a_meeting(spark):
+    draw, rows = random.Random(2), []
+    for _ in range(900):
+        start = meetings.DAY * draw.randrange(5) + draw.randrange(48) * meetings.DAY // 48
+        rows.append((draw.randrange(40), draw.choice([1, 2, None]), start, start + draw.choice([1, 10**9, 10**11])))
+    spans = spark.createDataFrame(rows, "player_id long, server_id long, started long, ended long")
+    whole = meetings.tied_players(spans, 3, 0.05)
+    parts = meetings.tied_players(spans, 3, 0.05, block=150, most=100)
+    assert sorted(map(tuple, parts.collect())) == sorted(map(tuple, whole.collect())) != []
+    assert "Exchange" not in parts._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("bridge", [(1, 6), (5, 10), (3, 6), None])
 def test_two_circles_of_friends_are_two_groups(spark, bridge):
     rows = []
