@@ -57,10 +57,10 @@ def with_ngrams(df: DataFrame, text: Column, out_col: str = "_grams") -> DataFra
     return padded.withColumn(out_col, char_ngrams(F.col("_padded"), LONGEST)).drop("_padded")
 
 
-def _hashed(words: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def hashed_features(words: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The feature of each stretch of bytes, as MLlib's ``HashingTF`` numbers strings (32-bit Murmur3).
 
-    ``words`` holds the four bytes from each position on as one number.
+    ``words`` is what :func:`four_bytes` gives for the bytes.
     """
     code = np.full(len(begins), 42, np.uint32)
     for done in range(0, int(sizes.max(initial=0)), 4):
@@ -82,6 +82,12 @@ def _hashed(words: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndar
     return code & np.uint32(NUM_FEATURES - 1)
 
 
+def four_bytes(data: np.ndarray) -> np.ndarray:
+    """The four bytes from each position on as one number, the first one lowest."""
+    wide = np.append(data, np.zeros(4, np.uint8)).astype(np.uint32)
+    return wide[:-3] | wide[1:-2] << np.uint32(8) | wide[2:-1] << np.uint32(16) | wide[3:] << np.uint32(24)
+
+
 _FIRST_BYTES = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
 
 
@@ -90,7 +96,7 @@ def _ascii_features(length: int) -> np.ndarray:
     """The features of all n-grams of ASCII characters, numbered by seven bits a character."""
     place = np.arange(1 << 7 * length, dtype=np.uint32)
     words = sum(((place >> np.uint32(7 * (length - 1 - k))) & np.uint32(127)) << np.uint32(8 * k) for k in range(length))
-    return _hashed(words, np.arange(len(place)), np.full(len(place), length))
+    return hashed_features(words, np.arange(len(place)), np.full(len(place), length))
 
 
 def ngram_features(padded: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -101,8 +107,7 @@ def ngram_features(padded: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.
     data, offsets = text_buffer(padded)
     for first, last in segments(offsets):
         part = data[offsets[first] : offsets[last]]
-        wide = np.append(part, np.zeros(4, np.uint8)).astype(np.uint32)
-        words = wide[:-3] | wide[1:-2] << np.uint32(8) | wide[2:-1] << np.uint32(16) | wide[3:] << np.uint32(24)
+        words = four_bytes(part)
         chars = np.append(np.flatnonzero((part & 0xC0) != 0x80), len(part))
         bounds = np.searchsorted(chars, offsets[first : last + 1] - offsets[first])
         begins, ends = bounds[:-1], bounds[1:]
@@ -116,7 +121,7 @@ def ngram_features(padded: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.
             features = np.full(len(leads), NUM_FEATURES, np.uint32)
             features[:whole] = _ascii_features(length)[place]
             others = np.flatnonzero(wider)
-            features[others] = _hashed(words, chars[others], chars[others + length] - chars[others])
+            features[others] = hashed_features(words, chars[others], chars[others + length] - chars[others])
             for k in range(1, length):
                 features[np.maximum(ends - k, begins)] = NUM_FEATURES
             yield first, last, begins, features

@@ -1,6 +1,9 @@
 """Trained chat models and the churn forest: held-out quality, storage and odd tables."""
 
+import random
+
 import pytest
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
 from lobbylens.operators import evaluation, language, sentiment
@@ -35,6 +38,34 @@ def test_sentiment_model_on_held_out_messages(spark, sf001):
     assert mood.agg(F.sum("messages")).first()[0] == chat.scored_chat(chat.silver.clean_game_chat(messages)).count()
 
 
+def test_message_features_are_those_of_the_terms_as_strings(spark):
+    # Made-up chat lines: random characters of one to four bytes, a word longer than any n-gram, and texts without words.
+    draw = random.Random(5)
+    lines = ["".join(draw.choice("aB1 \t,!éжł漢😀🙂'") for _ in range(draw.randrange(30))) for _ in range(300)]
+    rows = [(k, line) for k, line in enumerate([*lines, None, "", " ", "?!", "x" * 5000, "GG " * 400, "😀"])]
+    df = spark.createDataFrame(rows, "k int, message string").repartition(3)
+    words = F.array_remove(F.split(F.lower(F.coalesce("message", F.lit(""))), r"[^\p{L}\p{N}]+"), "")
+    pairs = F.zip_with("words", F.slice("words", F.lit(2), F.greatest(F.size("words"), F.lit(1))), lambda a, b: F.concat(a, F.lit(" "), b))
+    grams = F.filter(language.char_ngrams(language.padded_text(F.coalesce("message", F.lit(""))), 4), lambda g: F.length(g) > 1)
+    marked = F.transform("words", lambda w: F.concat(F.lit("w:"), w))
+    terms = df.withColumn("words", words).select("k", F.concat(marked, F.filter(pairs, lambda p: p.isNotNull()), grams).alias("terms"))
+    want = HashingTF(inputCol="terms", outputCol="features", numFeatures=sentiment.NUM_FEATURES, binary=True).transform(terms)
+    found = sentiment.SentimentModel.with_features(df, "message")
+    assert {r.k: r._features for r in found.collect()} == {r.k: r.features for r in want.collect()}
+
+
+@pytest.mark.parametrize("labels", [sentiment.CLASSES, ["neutral"]])
+def test_message_scores_are_those_of_the_regression(spark, labels):
+    # Made-up chat lines.
+    rows = [(f"{label} word {k} 🙂", label) for k in range(6) for label in labels]
+    df = spark.createDataFrame([*rows, (None, None), ("", None)], "message string, sentiment string")
+    model = sentiment.SentimentModel.fit(df)
+    want = model.regression.transform(model.with_features(df, "message")).collect()
+    for row, own in zip(model.score(df, "message").collect(), want, strict=True):
+        chances = [*own._chances, 0.0, 0.0, 0.0][:3]
+        assert row.message == own.message and [row[c] for c in sentiment.CLASSES] == pytest.approx(chances, abs=1e-12)
+
+
 def test_chat_jobs_learn_from_labelled_messages_once(spark, tmp_path, monkeypatch):
     # Made-up chat lines, of words that no word list has.
     words = {"positive": "brillig", "neutral": "wabe", "negative": "frumious"}
