@@ -101,6 +101,11 @@ def rewrite_days(path: str, rows: DataFrame, day_col: str) -> None:
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day_col).parquet(path)
 
 
+def distinct_days(rows: DataFrame, day_col: str) -> list:
+    """The days that ``rows`` has, as values: a filter by them reads only these partitions of a table split by day."""
+    return [r[0] for r in rows.select(day_col).distinct().collect()]
+
+
 def days_path(store: TableStore, table: str) -> str:
     return store.table_dir(table) + "/by_day"
 
@@ -174,15 +179,16 @@ def repaired_sessions(history: DataFrame, ends: DataFrame, batch: DataFrame) ->
 
     Pairing looks only forward, so for each touched (player, server) only
     events from the last one before the batch's earliest event onward can
-    change partners. ``ends`` (see :func:`day_ends`) gives the last event of
-    an earlier day, which is that event or one before it, without a scan of
-    the history. Returns the events from there on paired again, and per key
+    change partners. ``ends`` (see :func:`day_ends`) covers the batch, too, and
+    gives the last event of an earlier day, which is that event or one before
+    it, without a scan of the history. Of ``batch`` only the players, servers
+    and days are used. Returns the events from there on paired again, and per key
     the time ``_from`` from which its stored sessions are replaced.
     """
     keys = ["player_id", "server_id"]
     earliest = batch.groupBy(*keys).agg(F.min("day").alias("_day"))
-    before = ends.join(earliest, keys).where("day < _day").groupBy(*keys).agg(F.max("last").alias("_prev"))
-    lower = earliest.join(before, keys, "left")
+    before = F.max(F.when(F.col("day") < F.col("_day"), F.col("last")))
+    lower = ends.join(earliest, keys).groupBy(*keys, "_day").agg(before.alias("_prev"))
     lower = checkpointed(lower.select(*keys, F.coalesce("_prev", F.col("_day").cast("timestamp_ntz")).alias("_from")))
     # Days before the earliest re-pair point cannot hold a changed session. The bound is fetched
     # as a value (one row from the batch's keys) so the scan can skip older row groups by it.
@@ -206,11 +212,11 @@ def upsert_session_days(spark: SparkSession, path: str, fresh: DataFrame, lower:
     if not path_exists(spark, path):
         fresh_days.repartition("day").write.partitionBy("day").parquet(path)
         return
+    fresh_days = checkpointed(fresh_days)
     # The folder holds no file yet if no batch had a session, or if the first write was stopped.
     stored = spark.read.schema(fresh_days.schema).parquet(path)
-    days = fresh_days.select("day").distinct()
     kept = (
-        stored.join(days, "day", "left_semi")
+        stored.where(F.col("day").isin(distinct_days(fresh_days, "day")))
         .join(lower, keys, "left")
         .where(F.col("_from").isNull() | (F.col("started") < F.col("_from")))
         .select(*sessions.SESSION_COLUMNS, "day")
@@ -254,7 +260,9 @@ def player_sessions_stream(
             store.append(dated.sortWithinPartitions("day", "t"), events_table, tag=tag)
         if not any(v.endswith("-" + tag) for v in store.batches(ends_table)):
             store.append(day_ends(dated), ends_table, tag=tag)
-        fresh, lower = repaired_sessions(store.read_batches(events_table), store.read_batches(ends_table), dated)
+        # The batch's days are read back from its stored day ends, which are fewer and narrower than the landed rows.
+        own_ends = store.spark.read.parquet(next(v for v in store.batches(ends_table) if v.endswith("-" + tag)))
+        fresh, lower = repaired_sessions(store.read_batches(events_table), store.read_batches(ends_table), own_ends)
         # The store's session fits the number of tasks to the rows, which a stream's own one can't.
         upsert_session_days(store.spark, days_path(store, table), fresh, lower)
 

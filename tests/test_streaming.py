@@ -163,3 +163,40 @@ def test_a_rewritten_day_is_one_file(spark, tmp_path):
     jobs.rewrite_days(f"{tmp_path}/days", rows, "day")
     assert len(list(tmp_path.glob("days/day=*/*.parquet"))) == 5
     assert spark.read.parquet(f"{tmp_path}/days").count() == 1000
+
+
+def _spoil(folder):
+    # Made-up damage: whoever reads this folder fails.
+    with open(f"{folder}/part-spoiled.parquet", "w") as file:
+        file.write("made up for the test, no Parquet file")
+
+
+def _tagged(spark, connects, disconnects):
+    raw = spark.createDataFrame(connects, RAW_SCHEMAS["connect_events"]), spark.createDataFrame(disconnects, RAW_SCHEMAS["disconnect_events"])
+    return sessions.tagged_events(*raw).withColumn("day", F.to_date("t"))
+
+
+def test_new_sessions_read_only_the_stored_days_they_start_on(spark, tmp_path):
+    path = f"{tmp_path}/sessions"
+    first, second = _tagged(spark, CONNECTS_1, DISCONNECTS_1), _tagged(spark, CONNECTS_2, DISCONNECTS_2)
+    late = [(5, _t(9, 9), 4, "pl_upward", 9, "1.1.1.3", "h", "g")]
+    third = _tagged(spark, late, [])
+    jobs.upsert_session_days(spark, path, *jobs.repaired_sessions(first, jobs.day_ends(first), first))
+    _spoil(f"{path}/day=2025-09-03")
+    history = first.unionByName(second).unionByName(third)
+    jobs.upsert_session_days(spark, path, *jobs.repaired_sessions(history, jobs.day_ends(history), second.unionByName(third)))
+    got = spark.read.parquet(f"{path}/day=2025-09-01", f"{path}/day=2025-09-09").collect()
+    assert {r["connect_id"]: r["ended"] for r in got} == {1: _t(1, 10, 30), 2: _t(1, 12), 4: _t(1, 9, 30), 5: None}
+
+
+def test_sessions_stream_keeps_repeated_connects_and_leaves_out_nameless_ones(spark):
+    run = _scratch()
+    store, connects, disconnects = TableStore(spark, f"{run}/store"), f"{run}/c", f"{run}/d"
+    nameless = (6, _t(2, 10), 4, "pl_upward", None, "1.1.1.1", "h", "g")
+    for c_rows, d_rows in (([*CONNECTS_1, CONNECTS_1[0], nameless], DISCONNECTS_1), ([*CONNECTS_2, nameless], DISCONNECTS_2)):
+        _land(spark, c_rows, "connect_events", connects)
+        _land(spark, d_rows, "disconnect_events", disconnects)
+        streams = jobs.landing_stream(spark, connects, "connect_events"), jobs.landing_stream(spark, disconnects, "disconnect_events")
+        jobs.player_sessions_stream(*streams, store, "sessions", f"{run}/checkpoint").awaitTermination()
+    got = sorted((r["connect_id"], str(r["ended"] or "")) for r in jobs.read_sessions(spark, store, "sessions").collect())
+    assert got == [(1, ""), (1, str(_t(1, 10, 30))), (2, str(_t(1, 12))), (3, ""), (4, str(_t(1, 9, 30)))]
