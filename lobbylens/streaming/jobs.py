@@ -128,7 +128,7 @@ def upsert_traffic_days(store: TableStore, table: str, changed: DataFrame) -> No
     """
     spark, keys = store.spark, ["map", "event_time", "server_id"]
     if path_exists(spark, days_path(store, table)):
-        stored = read_map_traffic(spark, store, table).join(changed.select("event_time").distinct(), "event_time", "left_semi")
+        stored = read_map_traffic(spark, store, table).where(F.col("event_time").isin(distinct_days(changed, "event_time")))
         changed = stored.join(changed.select(*keys), keys, "left_anti").unionByName(changed)
     rewrite_days(days_path(store, table), changed, "event_time")
 

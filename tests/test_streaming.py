@@ -200,3 +200,14 @@ def test_sessions_stream_keeps_repeated_connects_and_leaves_out_nameless_ones(sp
         jobs.player_sessions_stream(*streams, store, "sessions", f"{run}/checkpoint").awaitTermination()
     got = sorted((r["connect_id"], str(r["ended"] or "")) for r in jobs.read_sessions(spark, store, "sessions").collect())
     assert got == [(1, ""), (1, str(_t(1, 10, 30))), (2, str(_t(1, 12))), (3, ""), (4, str(_t(1, 9, 30)))]
+
+
+def test_map_traffic_reads_only_the_stored_days_of_a_batch(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    rows = "map string, event_time string, server_id long, connections_count long, disconnections_count long, weekday int, is_weekend int"
+    first = [("a", "2025-09-01", 4, 1, 0, 0, 0), (None, "2025-09-01", 4, 2, 0, 0, 0), ("a", "2025-09-02", 4, 3, 0, 1, 0)]
+    jobs.upsert_traffic_days(store, "traffic", spark.createDataFrame(first, rows))
+    _spoil(f"{jobs.days_path(store, 'traffic')}/event_time=2025-09-02")
+    jobs.upsert_traffic_days(store, "traffic", spark.createDataFrame([("a", "2025-09-01", 4, 9, 1, 0, 0)], rows))
+    stored = spark.read.parquet(f"{jobs.days_path(store, 'traffic')}/event_time=2025-09-01").collect()
+    assert sorted((r["map"] or "", r["connections_count"]) for r in stored) == [("", 2), ("a", 9)]
