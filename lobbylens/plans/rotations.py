map_sequences: find visits from one row per hour before joining their connects

Symptom: The arrays of connects were built twice and shuffled through several joins only to find where visits begin and which hold more than one map.
Evidence: With 152,000 connects, 55 MB of shuffle were written and 66 MB read.
Fix: Sum up each hour's first and last connect and its maps straight from the log, find visits from these rows, and join the arrays once.
Effect: at 1 GB of input CPU 1216 -> 1065 s, shuffle 4.39 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.43 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 503 -> 336 MB; at 6 GB of input CPU 3873 -> 3622 s, shuffle 25.34 -> 17.03 GB, spill 0.00 -> 0.00 GB, read 2.79 -> 2.57 GB, longest task 34 -> 40 s, peak JVM execution memory of a task 436 -> 403 MB; with hot keys, at 1 GB of input CPU 1033 -> 1135 s, shuffle 4.18 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.42 GB, longest task 19 -> 25 s, peak JVM execution memory of a task 503 -> 336 MB.

@@ -26,15 +26,19 @@ def visited_maps(connects: DataFrame) -> DataFrame:
     A visit is a player's connects to a server, cut at pauses. Pauses are looked for between the hours in which a player came, so
     that an account with a large share of the log is spread over its hours.
     """
-    at = F.struct(F.col("event_time").alias("t"), "id")
-    hours = connects.groupBy("player_id", "server_id", calendar.hour_number(F.col("event_time")).alias("hour"), "map").agg(F.sort_array(F.collect_set(at)).alias("ats"))
-    spans = hours.groupBy("player_id", "server_id", "hour").agg(F.min(F.col("ats")[0].t).alias("first"), F.max(F.element_at("ats", -1).t).alias("last"))
+    by_hour = ["player_id", "server_id", "hour"]
+    connects = connects.withColumn("hour", calendar.hour_number(F.col("event_time")))
+    # Visits are found from one row for each hour, so that the arrays of connects are only shuffled to where they are joined.
+    time, name = F.col("event_time"), F.col("map")
+    spans = connects.groupBy(*by_hour).agg(F.min(time).alias("first"), F.max(time).alias("last"), F.min(name).alias("a"), F.max(name).alias("b"))
     in_time = Window.partitionBy("player_id", "server_id").orderBy("hour")
     paused = F.col("first") > F.lag("last").over(in_time) + F.expr(f"INTERVAL '{PAUSE_HOURS}' HOUR")
     spans = spans.withColumn("begins", F.when(paused, F.col("hour"))).withColumn("visit", F.coalesce(F.last("begins", True).over(in_time), F.lit(0)))
-    placed = hours.join(spans.select("player_id", "server_id", "hour", "visit"), ["player_id", "server_id", "hour"])
-    several = placed.groupBy(*VISIT).agg(F.max(F.element_at("ats", -1).t).alias("last"), F.min("map").alias("a"), F.max("map").alias("b")).where("a != b")
-    return placed.join(several.select(*VISIT, "last"), VISIT)
+    whole = Window.partitionBy(*VISIT)
+    spans = spans.select(*by_hour, "visit", F.max("last").over(whole).alias("last"), F.min("a").over(whole).alias("a"), F.max("b").over(whole).alias("b"))
+    at = F.struct(F.col("event_time").alias("t"), "id")
+    hours = connects.groupBy(*by_hour, "map").agg(F.sort_array(F.collect_set(at)).alias("ats"))
+    return hours.join(spans.where("a != b").drop("a", "b"), by_hour)
 
 
 def map_sequences(connects: DataFrame, least_players: int = LEAST_PLAYERS, one_in: int = ONE_IN) -> DataFrame:

@@ -115,3 +115,15 @@ def test_a_word_trends_by_players_not_by_messages(spark):
     found = trending.chat_trending_words(spark.createDataFrame([*rows, (week[1], 1, None)], "event_time timestamp_ntz, player_id long, message string")).collect()
     assert [(r.week, r.word, r.players, r.players_before) for r in found] == [(week[1].date(), "jump", 3, 0)]
     assert found[0].score == pytest.approx(6 * math.log(2))
+
+
+def test_visits_collect_and_shuffle_their_connects_once(spark):
+    plan = rotations.visited_maps(spark.createDataFrame([], LOG))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("functions=[partial_collect_set(") == 1
+
+
+def test_map_sequences_take_repeated_connects_once_and_leave_out_nameless_players(spark):
+    rows = [(4 * p + k, START + dt.timedelta(minutes=k), 1, name, p) for p in range(3) for k, name in enumerate("ABC")]
+    nameless = [(100 + k, START + dt.timedelta(minutes=k), 1, name, None) for k, name in enumerate("CBA")]
+    found = {r.sequence: (r.players, r.stayed) for r in rotations.map_sequences(spark.createDataFrame(rows * 2 + nameless * 3, LOG)).collect()}
+    assert found == {"A > B": (3, 3), "A > C": (3, 0), "B > C": (3, 0), "A > B > C": (3, 0)}
